@@ -319,7 +319,7 @@ def windowed_backfill(spark: SparkSession, location: str) -> DataFrame:
     seed = spark.createDataFrame([("movies", s, start) for s in ("film_work", "person", "genre")],
                                  "index string, source string, cursor timestamp")
     store = IndexStore(spark, new_work_folder(spark, "backfill")).initialise(seed)
-    backfill(spark, cat, store, datetime(2020, 1, 1, tzinfo=timezone.utc), datetime(2026, 12, 1, tzinfo=timezone.utc))
+    backfill(spark, cat, store, datetime(2020, 1, 1, tzinfo=timezone.utc), datetime(2026, 12, 31, tzinfo=timezone.utc))
     return store.documents("movies").select(*FIELDS["movies"])
 
 

@@ -31,7 +31,8 @@ def valid(df: DataFrame, errors: str = "errors") -> DataFrame:
     return df.where(F.size(errors) == 0).drop(errors)
 
 
-def rejects(df: DataFrame, index: str, key: str = "id", errors: str = "errors") -> DataFrame:
-    """One (index, id, error) row per broken rule."""
+def rejects(df: DataFrame, index: str, key: str = "id", errors: str = "errors",
+            carry: tuple[str, ...] = ()) -> DataFrame:
+    """One (index, id, error) row per broken rule, plus any `carry` columns."""
     return (df.where(F.size(errors) > 0)
-            .select(F.lit(index).alias("index"), F.col(key).alias("id"), F.explode(errors).alias("error")))
+            .select(F.lit(index).alias("index"), F.col(key).alias("id"), F.explode(errors).alias("error"), *carry))

@@ -51,10 +51,15 @@ class IndexStore:
                 return None
             raise
 
-    def _write_run(self, df: DataFrame, run: int, *parts: str) -> None:
-        """Write (or rewrite) partition run=N of a table; other runs are untouched."""
-        (df.withColumn("run", F.lit(run).cast("bigint")).write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def _write_run(self, df: DataFrame, run: int | None, *parts: str) -> None:
+        """Write (or rewrite) partition run=N of a table; other runs are untouched.
+
+        With run=None the rows carry their own `run` column and each run they
+        name is rewritten.
+        """
+        if run is not None:
+            df = df.withColumn("run", F.lit(run).cast("bigint"))
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run").parquet(self.path(*parts)))
 
     # -- cursors -------------------------------------------------------------
@@ -89,8 +94,14 @@ class IndexStore:
     def next_run(self) -> int:
         return self.last_run() + 1
 
-    def save_cursors(self, cursors: DataFrame, run: int, through=None) -> None:
-        """Commit run N by saving its cursors; pairs not given keep their value."""
+    def save_cursors(self, cursors: DataFrame, run: int | None, through=None) -> None:
+        """Commit run N by saving its cursors; pairs not given keep their value.
+
+        With run=None, `cursors` carries `run` and `through` columns and commits several runs.
+        """
+        if run is None:
+            self._write_run(cursors.select("index", "source", "cursor", "through", "run"), None, "cursors")
+            return
         rows = cursors.select("index", "source", "cursor",
                               (F.lit(through) if through is not None else F.lit(None)).cast("timestamp")
                               .alias("through"))
@@ -103,12 +114,20 @@ class IndexStore:
         return self.spark.read.parquet(self.path("changes", f"run={run}"))
 
     # -- documents and rejects ----------------------------------------------
-    def write_documents(self, index: str, docs: DataFrame, run: int) -> None:
-        """Upsert: append run N's documents; ids must be unique within the run."""
-        self._write_run(assert_unique(docs, "id"), run, "documents", index)
-
-    def write_rejects(self, rejects: DataFrame, run: int) -> None:
-        self._write_run(rejects.select("index", "id", "error"), run, "rejects")
+    def write_documents(self, index: str, docs: DataFrame, run: int | None) -> None:
+        """Upsert: append run N's documents; ids must be unique within a run.
+
+        With run=None the documents carry a `run` column naming the run of each.
+        """
+        if run is None:
+            checked = assert_unique(docs.withColumn("_key", F.concat_ws("/", F.col("run").cast("string"), "id")), "_key")
+            self._write_run(checked.drop("_key"), None, "documents", index)
+        else:
+            self._write_run(assert_unique(docs, "id"), run, "documents", index)
+
+    def write_rejects(self, rejects: DataFrame, run: int | None) -> None:
+        columns = ["index", "id", "error"] + (["run"] if run is None else [])
+        self._write_run(rejects.select(*columns), run, "rejects")
 
     def run_documents(self, index: str, run: int) -> DataFrame | None:
         return self._read("documents", index, f"run={run}")

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from nestsync.operators.changes import after_cursor, propagate, union_keys
 from nestsync.operators.cursors import advance_cursors, cursor_frame
@@ -172,25 +173,74 @@ def micros(ts: datetime) -> int:
 
 
 def windowed_backfill(spark: SparkSession, cat: Catalog, store: IndexStore, first: datetime, last: datetime,
-                      index: str = "movies") -> list[RunResult]:
-    """Run the incremental sync once per calendar month of edits, saving cursors after each.
-
-    Each run sees only edits up to the end of its month. A restarted backfill
-    resumes at the first month after the last committed window.
+                      index: str = "movies") -> int:
+    """Backfill an index window by window, one window per calendar month of edits.
+
+    Window k is the incremental run that sees edits up to the end of month k:
+    it rebuilds the documents its edits affect, and its cursors are saved as
+    run k. Rather than rescanning the tables once per month, one plan tags
+    every changed row with the window that picks it up (its month, or the
+    first pending window for older rows), finds the affected documents of all
+    windows at once and rebuilds each document once, in the last window that
+    touches it; earlier versions would be superseded by it anyway. Documents
+    and rejects of all windows are written first, then the cursors of every
+    window, each with the window's end as `through`. A restarted backfill
+    resumes at the first window whose cursors were not saved.
+
+    Returns the number of windows run.
     """
-    done = store.cursor_table().agg(F.max(F.unix_micros("through"))).first()[0]
-    results = []
-    for end in month_ends(first, last):
-        bound = micros(end)
-        if done is not None and bound <= done:
-            continue
-        result = sync(spark, cat, store, (index,), through_micros=bound)
-        if not result.changed:
-            cursors = store.cursor_table().select("index", "source", "cursor")
-            store.save_cursors(cursors.where(F.col("index") == index), result.run,
-                               datetime.fromtimestamp(bound / 1e6, timezone.utc))
-        results.append(result)
-    return results
+    done = store.cursor_table().where(F.col("index") == index).agg(F.max(F.unix_micros("through"))).first()[0]
+    ends = [end for end in month_ends(first, last) if done is None or micros(end) > done]
+    if not ends:
+        return 0
+    cursors = store.cursors()
+    base = store.next_run()
+    pairs = index_pairs((index,))
+    start_year, start_month = ends[0].year, ends[0].month
+    window = F.greatest(F.lit(0), (F.year("updated_at") - start_year) * 12 + F.month("updated_at") - start_month)
+    pending = change_set(cat, cursors, pairs, through_micros=micros(ends[-1])).withColumn("window", window)
+    changes = store.write_changes(pending, base)
+
+    # Affected documents per window, and the last window that touches each.
+    affected = affected_windows(cat, changes, index)
+    last_touch = affected.groupBy("id").agg(F.max("window").alias("window"))
+    cand = candidates(cat, index, last_touch.select("id")).join(last_touch, "id")
+    cand = cand.withColumn("run", (F.lit(base) + F.col("window")).cast("bigint")).persist(StorageLevel.MEMORY_AND_DISK)
+    store.write_documents(index, cand.where(F.size("errors") == 0).select(*FIELDS[index], "run"), None)
+    store.write_rejects(reject_rows(cand, index, carry=("run",)), None)
+    cand.unpersist()
+
+    # Cursors of every window: the newest edit seen up to it, carried forward.
+    grid = spark.createDataFrame(
+        [(i, s, w, micros(end), cursors.get((i, s))) for w, end in enumerate(ends) for i, s in pairs],
+        "index string, source string, window int, through_micros long, start_micros long")
+    newest = changes.groupBy("index", "source", "window").agg(F.max("updated_at").alias("_newest"))
+    upto = Window.partitionBy("index", "source").orderBy("window").rowsBetween(Window.unboundedPreceding, 0)
+    saved = (grid.join(newest, ["index", "source", "window"], "left")
+             .withColumn("_seen", F.max("_newest").over(upto))
+             .select("index", "source",
+                     F.greatest(F.timestamp_micros("start_micros"), F.col("_seen")).alias("cursor"),
+                     F.timestamp_micros("through_micros").alias("through"),
+                     (F.lit(base) + F.col("window")).cast("bigint").alias("run")))
+    store.save_cursors(saved, None)
+    return len(ends)
+
+
+def affected_windows(cat: Catalog, changes: DataFrame, index: str = "movies") -> DataFrame:
+    """(id, window) for every document a window's edits force to be rebuilt."""
+    def tagged(source: str) -> DataFrame:
+        return changes.where((F.col("index") == index) & (F.col("source") == source)).select("id", "window")
+    if index != "movies":
+        return tagged(INDEX_SOURCES[index][0]).distinct()
+    films = tagged("film_work")
+    parts = [films]
+    for source, links, key in (("person", cat.person_film_work, "person_id"),
+                               ("genre", cat.genre_film_work, "genre_id")):
+        changed = tagged(source).distinct().withColumnRenamed("id", key)
+        linked = links.select(key, "film_work_id").distinct().join(changed, key)
+        parts.append(linked.select(F.col("film_work_id").alias("id"), "window")
+                     .join(cat.film_work.select("id"), "id", "left_semi"))
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def as_of_cursors(cat: Catalog, cursors: dict[tuple[str, str], int | None], index: str = "movies") -> Catalog:
