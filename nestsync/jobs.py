@@ -26,7 +26,7 @@ from nestsync.plans.store import IndexStore
 from nestsync.plans.sync import (
     INDEXES, RunResult, affected_ids, as_of_cursors, change_set, document_drift, full_reindex as reindex_all,
     legacy_documents, reindex_ids, sync, windowed_backfill as backfill, written_json)
-from nestsync.session import ensure_job_conf, new_work_folder
+from nestsync.session import ensure_job_conf, materialise, new_work_folder
 from nestsync.sources.tables import ENTITY_SOURCES, Catalog, read_change_feed, read_cursor_table
 from nestsync.streaming import feed as streams
 
@@ -264,15 +264,13 @@ def change_fanout(spark: SparkSession, location: str) -> DataFrame:
 def movies_to_reindex(spark: SparkSession, location: str) -> DataFrame:
     """Valid movie documents, as JSON, of every film affected since the stored cursors; nothing written."""
     cat, cursors = _catalog(spark, location), _cursors(spark, location)
-    return as_json(documents(cat, "movies", affected_ids(cat, _movie_changes(cat, cursors), "movies")), "movies")
+    ids = materialise(affected_ids(cat, _movie_changes(cat, cursors), "movies"))
+    return as_json(documents(cat, "movies", ids), "movies")
 
 
 def legacy_movie_documents(spark: SparkSession, location: str) -> DataFrame:
     cat, cursors = _catalog(spark, location), _cursors(spark, location)
-    ids = affected_ids(cat, _movie_changes(cat, cursors), "movies")
-    folder = new_work_folder(spark, "affected")
-    ids.write.parquet(folder)
-    ids = spark.read.parquet(folder)
+    ids = materialise(affected_ids(cat, _movie_changes(cat, cursors), "movies"))
     docs = legacy_documents(cat, ids)
     # A single affected film made the old service's id list invalid SQL, so it produced nothing.
     return docs.limit(0) if ids.limit(2).count() == 1 else docs

@@ -23,6 +23,7 @@ from nestsync.operators.cursors import advance_cursors, cursor_frame
 from nestsync.operators.validate import rejects as reject_rows
 from nestsync.plans.documents import FIELDS, as_json, candidates, movie_candidates
 from nestsync.plans.store import IndexStore
+from nestsync.session import materialise
 from nestsync.sources.tables import ENTITY_SOURCES, Catalog
 
 # Sources whose edits change each index's documents.
@@ -90,6 +91,8 @@ def rebuild(spark: SparkSession, cat: Catalog, store: IndexStore, run: int,
     """Rebuild and upsert the documents of the given ids, writing their rejects; returns the written documents."""
     all_rejects = []
     for index, index_ids in ids.items():
+        if index_ids is not None:
+            index_ids = materialise(index_ids)
         cand = candidates(cat, index, index_ids).persist(StorageLevel.MEMORY_AND_DISK)
         store.write_documents(index, cand.where(F.size("errors") == 0).select(*FIELDS[index]), run)
         all_rejects.append(reject_rows(cand, index).persist(StorageLevel.MEMORY_AND_DISK))

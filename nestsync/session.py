@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC timestamps and adaptive execution, which
 # coalesces small shuffles and splits skewed join partitions at run time.
@@ -49,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
@@ -61,3 +63,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, name: str) -> str:
     """A folder under the checkpoint root that no earlier run used."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once and cut its lineage with a reliable checkpoint.
+
+    Used for small key sets that several branches of a plan read (affected
+    ids), so they are computed once instead of once per branch, and a lost
+    executor does not force recomputing them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
