@@ -28,7 +28,8 @@ def bounded_count(df: DataFrame, bound: int) -> int:
 
 def lookup_join(facts: DataFrame, keyed: DataFrame, key: str, how: str = "left",
                 max_broadcast_rows: int = MAX_BROADCAST_ROWS, hot_key_rows: int | None = HOT_KEY_ROWS,
-                max_hot_keys: int = MAX_HOT_KEYS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                max_hot_keys: int = MAX_HOT_KEYS, salt_buckets: int = SALT_BUCKETS,
+                keyed_rows: int | None = None) -> DataFrame:
     """Join link rows `facts` to `keyed`, a table with at most one row per `key`.
 
     1. If `keyed` has at most `max_broadcast_rows` rows it is broadcast (its
@@ -41,8 +42,12 @@ def lookup_join(facts: DataFrame, keyed: DataFrame, key: str, how: str = "left",
        most `max_hot_keys` entries.
     3. Otherwise a plain shuffle join, which adaptive execution splits where a
        partition is skewed.
+
+    `keyed_rows`, when the caller already knows it, saves counting `keyed`.
     """
-    if bounded_count(keyed, max_broadcast_rows) <= max_broadcast_rows:
+    if keyed_rows is None:
+        keyed_rows = bounded_count(keyed, max_broadcast_rows)
+    if keyed_rows <= max_broadcast_rows:
         return facts.join(F.broadcast(keyed), key, how)
     if hot_key_rows is None:
         return facts.join(keyed, key, how)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from nestsync.functions.columns import or_empty, to_document_json
 from nestsync.operators.changes import restrict
-from nestsync.operators.nest import collect_distinct, collect_records, has_null, lookup_join
+from nestsync.operators.nest import MAX_BROADCAST_ROWS, collect_distinct, collect_records, has_null, lookup_join
 from nestsync.operators.validate import check
 from nestsync.sources.tables import Catalog
 
@@ -62,6 +62,12 @@ def _known(df: DataFrame, key: str, **columns: str) -> DataFrame:
                      F.lit(True).alias("_present"))
 
 
+def lookup(cat: Catalog, facts: DataFrame, source: str, key: str, how: str = "left", **columns: str) -> DataFrame:
+    """Join link rows to an entity table of the catalogue (see `lookup_join`)."""
+    keyed = _known(cat.entity(source), key, **columns)
+    return lookup_join(facts, keyed, key, how, keyed_rows=cat.rows_up_to(source, MAX_BROADCAST_ROWS))
+
+
 def _is(role: str) -> Column:
     return F.col("role") == F.lit(role)
 
@@ -76,7 +82,7 @@ def credits(cat: Catalog, film_ids: DataFrame | None = None, roles: tuple[str, .
         links = links.where(F.col("role").isin(*roles))
     if film_ids is not None:
         links = restrict(links, film_ids, "film_work_id", "id")
-    return lookup_join(links, _known(cat.person, "person_id", full_name="full_name"), "person_id")
+    return lookup(cat, links, "person", "person_id", full_name="full_name")
 
 
 def credit_aggregates(cat: Catalog, film_ids: DataFrame | None = None) -> DataFrame:
@@ -102,7 +108,7 @@ def genre_aggregates(cat: Catalog, film_ids: DataFrame | None = None) -> DataFra
     links = cat.genre_film_work
     if film_ids is not None:
         links = restrict(links, film_ids, "film_work_id", "id")
-    rows = lookup_join(links, _known(cat.genre, "genre_id", name="name"), "genre_id")
+    rows = lookup(cat, links, "genre", "genre_id", name="name")
     return rows.groupBy("film_work_id").agg(
         collect_distinct("name").alias("genre"),
         F.bool_or(F.col("_present").isNull() | F.col("name").isNull()).alias("_bad_genre"),
@@ -154,8 +160,7 @@ def film_records(cat: Catalog, links: DataFrame, owner: str, keep_unmatched: boo
     A NULL title becomes ''. With `keep_unmatched`, links to missing films stay
     with `_film` NULL (their other columns still count).
     """
-    films = _known(cat.film_work, "film_work_id", _title="title")
-    joined = lookup_join(links, films, "film_work_id", "left" if keep_unmatched else "inner")
+    joined = lookup(cat, links, "film_work", "film_work_id", "left" if keep_unmatched else "inner", _title="title")
     return joined.withColumn("_title", F.coalesce("_title", F.lit("")))
 
 

@@ -16,11 +16,11 @@ from pyspark.sql.window import Window
 from nestsync.functions.columns import or_empty, pack_pair, unpack_pairs
 from nestsync.operators.changes import after_cursor, propagate
 from nestsync.operators.cursors import cursor_frame
-from nestsync.operators.nest import collect_distinct, lookup_join
+from nestsync.operators.nest import MAX_BROADCAST_ROWS, collect_distinct, lookup_join
 from nestsync.operators.validate import rejects as reject_rows
 from nestsync.plans.documents import (
-    FIELDS, FILM_RECORD, PERSON_RECORD, STRINGS, _known, candidates, credit_aggregates, credits,
-    genre_aggregates, genre_aggregates_films, person_aggregates)
+    FIELDS, FILM_RECORD, PERSON_RECORD, STRINGS, candidates, credit_aggregates, credits,
+    genre_aggregates, genre_aggregates_films, lookup, person_aggregates)
 from nestsync.sources.tables import ENTITY_SOURCES, Catalog
 
 ENTITY_LABEL = {"film_work": "title", "person": "full_name", "genre": "name"}
@@ -86,15 +86,14 @@ def dangling_links(cat: Catalog) -> DataFrame:
     """Distinct link rows whose film or target row does not exist, with their repeat count."""
     def report(links: DataFrame, link: str, target_key: str, targets: DataFrame) -> DataFrame:
         grouped = links.groupBy("film_work_id", target_key).agg(F.count(F.lit(1)).alias("rows"))
-        films = _known(cat.film_work, "film_work_id").withColumnRenamed("_present", "_film")
-        with_film = lookup_join(grouped, films, "film_work_id")
-        with_target = lookup_join(with_film, _known(targets, target_key), target_key)
+        with_film = lookup(cat, grouped, "film_work", "film_work_id").withColumnRenamed("_present", "_film")
+        with_target = lookup(cat, with_film, targets, target_key)
         return (with_target.where(F.col("_film").isNull() | F.col("_present").isNull())
                 .select(F.lit(link).alias("link"), "film_work_id", F.col(target_key).alias("target_id"),
                         F.col("_film").isNull().alias("film_missing"),
                         F.col("_present").isNull().alias("target_missing"), "rows"))
-    return report(cat.person_film_work, "person_film_work", "person_id", cat.person).unionByName(
-        report(cat.genre_film_work, "genre_film_work", "genre_id", cat.genre))
+    return report(cat.person_film_work, "person_film_work", "person_id", "person").unionByName(
+        report(cat.genre_film_work, "genre_film_work", "genre_id", "genre"))
 
 
 def distinct_credits(cat: Catalog) -> DataFrame:
@@ -141,10 +140,8 @@ def largest_documents(cat: Catalog, k: int = 10) -> DataFrame:
 
 def change_fanout(cat: Catalog) -> DataFrame:
     """Per person and genre: distinct existing films an edit would rebuild, and link rows."""
-    films = _known(cat.film_work, "film_work_id")
-
     def fanout(entity: str, table: DataFrame, links: DataFrame, key: str) -> DataFrame:
-        joined = lookup_join(links, films, "film_work_id")
+        joined = lookup(cat, links, "film_work", "film_work_id")
         agg = joined.groupBy(key).agg(
             F.count_distinct(F.when(F.col("_present"), F.col("film_work_id"))).alias("films"),
             F.count(F.lit(1)).alias("links")).withColumnRenamed(key, "id")
@@ -252,7 +249,7 @@ def filmographies(cat: Catalog) -> DataFrame:
 
 def packed_credits(cat: Catalog) -> DataFrame:
     """Every credit row with `person_id,full_name` packed into one text (NULL name as '')."""
-    rows = lookup_join(cat.person_film_work, _known(cat.person, "person_id", full_name="full_name"), "person_id")
+    rows = lookup(cat, cat.person_film_work, "person", "person_id", full_name="full_name")
     return rows.select("film_work_id", "person_id", "role", pack_pair("person_id", "full_name").alias("packed"))
 
 
@@ -262,16 +259,16 @@ def unpacked_credits(cat: Catalog, truncate: bool = False) -> DataFrame:
     return packed_credits(cat).select("packed", record["id"].alias("id"), record["name"].alias("name"))
 
 
-def entity_link_join(entities: DataFrame, links: DataFrame, key: str, cat: Catalog,
+def entity_link_join(cat: Catalog, source: str, links: DataFrame, key: str,
                      entity_columns: dict[str, str], link_columns: dict[str, str]) -> DataFrame:
     """Each entity row with each of its link rows and the linked film's title; entities without links once.
 
     Links are the fact side of the joins, so a key holding many links is split
     by the lookup join rather than landing in one task.
     """
-    keyed = entities.select(F.col("id").alias(key), *[F.col(c).alias(f"_e_{c}") for c in entity_columns])
-    linked = lookup_join(links, keyed.withColumn("_entity", F.lit(True)), key, "inner")
-    with_title = lookup_join(linked, _known(cat.film_work, "film_work_id", _title="title"), "film_work_id")
+    keyed = cat.entity(source).select(F.col("id").alias(key), *[F.col(c).alias(f"_e_{c}") for c in entity_columns])
+    linked = lookup_join(links, keyed, key, "inner", keyed_rows=cat.rows_up_to(source, MAX_BROADCAST_ROWS))
+    with_title = lookup(cat, linked, "film_work", "film_work_id", _title="title")
     out_entity = [F.col(f"_e_{c}").alias(a) for c, a in entity_columns.items()]
     out_link = [F.col(c).alias(a) for c, a in link_columns.items()]
     credited = with_title.select(F.col(key).alias(f"{key}_out"), *out_entity, *out_link,
@@ -284,14 +281,14 @@ def entity_link_join(entities: DataFrame, links: DataFrame, key: str, cat: Catal
 
 def person_film_join(cat: Catalog) -> DataFrame:
     """(person_id, full_name, role, film_id, title) per person and credit row; uncredited persons once."""
-    out = entity_link_join(cat.person, cat.person_film_work, "person_id", cat, {"full_name": "full_name"},
+    out = entity_link_join(cat, "person", cat.person_film_work, "person_id", {"full_name": "full_name"},
                            {"role": "role"})
     return out.select(F.col("person_id_out").alias("person_id"), "full_name", "role", "film_id", "title")
 
 
 def genre_film_join(cat: Catalog) -> DataFrame:
     """(genre_id, name, description, film_id, title) per genre and film link; unlinked genres once."""
-    out = entity_link_join(cat.genre, cat.genre_film_work, "genre_id", cat,
+    out = entity_link_join(cat, "genre", cat.genre_film_work, "genre_id",
                            {"name": "name", "description": "description"}, {})
     return out.select(F.col("genre_id_out").alias("genre_id"), "name", "description", "film_id", "title")
 

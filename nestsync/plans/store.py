@@ -7,7 +7,7 @@ Layout under one root folder, every table partitioned by `run`:
   documents only; it never rewrites or deletes earlier runs, so a job never
   overwrites a location it reads, and rewriting run N again (a retried run or
   a replayed micro-batch) replaces exactly what that run wrote.
-- `rejects/run=N/`: (index, id, error) of the documents run N rejected.
+- `rejects/run=N/index=I/`: (id, error) of the documents of index I run N rejected.
 - `changes/run=N/`: the change set run N read, written once so the documents
   and the new cursors come from the same rows.
 - `cursors/run=N/`: (index, source, cursor, through) saved as the last step of
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
-from nestsync.operators.cursors import read_cursors
+from nestsync.operators.cursors import MAX_CURSOR_ROWS
 from nestsync.operators.sinks import assert_unique
 
 CURSOR_LOG = T.StructType([
@@ -51,16 +51,16 @@ class IndexStore:
                 return None
             raise
 
-    def _write_run(self, df: DataFrame, run: int | None, *parts: str) -> None:
+    def _write_run(self, df: DataFrame, run: int | None, *parts: str, by: tuple[str, ...] = ()) -> None:
         """Write (or rewrite) partition run=N of a table; other runs are untouched.
 
         With run=None the rows carry their own `run` column and each run they
-        name is rewritten.
+        name is rewritten. `by` adds partition columns below `run`.
         """
         if run is not None:
             df = df.withColumn("run", F.lit(run).cast("bigint"))
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run").parquet(self.path(*parts)))
+         .partitionBy("run", *by).parquet(self.path(*parts)))
 
     # -- cursors -------------------------------------------------------------
     def initialise(self, cursors: DataFrame) -> "IndexStore":
@@ -71,25 +71,41 @@ class IndexStore:
             self._write_run(seed, 0, "cursors")
         return self
 
-    def cursor_table(self) -> DataFrame:
-        """Latest committed (index, source, cursor, through) per pair."""
+    def _latest_cursors(self) -> DataFrame | None:
         log = self._read("cursors")
         if log is None:
-            return self.spark.createDataFrame([], CURSOR_LOG)
+            return None
         latest = F.max_by(F.struct("cursor", "through"), "run")
-        return (log.groupBy("index", "source").agg(latest.alias("_latest"))
-                .select("index", "source", "_latest.cursor", "_latest.through"))
+        return (log.groupBy("index", "source").agg(latest.alias("_latest"), F.max("run").alias("_run"))
+                .select("index", "source", "_latest.cursor", "_latest.through", "_run"))
+
+    def cursor_table(self) -> DataFrame:
+        """Latest committed (index, source, cursor, through) per pair."""
+        latest = self._latest_cursors()
+        if latest is None:
+            return self.spark.createDataFrame([], CURSOR_LOG)
+        return latest.drop("_run")
+
+    def state(self) -> tuple[dict[tuple[str, str], int | None], int]:
+        """Latest committed cursors, as {(index, source): microseconds or None}, and the last committed run.
+
+        Both come from one read of the cursor log, which holds one row per pair and run.
+        """
+        latest = self._latest_cursors()
+        if latest is None:
+            return {}, -1
+        rows = (latest.select("index", "source", F.unix_micros("cursor").alias("micros"), "_run")
+                .limit(MAX_CURSOR_ROWS + 1).collect())
+        if len(rows) > MAX_CURSOR_ROWS:
+            raise ValueError(f"cursor log holds more than {MAX_CURSOR_ROWS} pairs")
+        return {(r["index"], r["source"]): r["micros"] for r in rows}, max(r["_run"] for r in rows)
 
     def cursors(self) -> dict[tuple[str, str], int | None]:
         """Latest committed cursors as {(index, source): microseconds or None}."""
-        return read_cursors(self.cursor_table())
+        return self.state()[0]
 
     def last_run(self) -> int:
-        log = self._read("cursors")
-        if log is None:
-            return -1
-        value = log.agg(F.max("run")).first()[0]
-        return -1 if value is None else int(value)
+        return self.state()[1]
 
     def next_run(self) -> int:
         return self.last_run() + 1
@@ -108,10 +124,10 @@ class IndexStore:
         self._write_run(rows, run, "cursors")
 
     # -- change sets ---------------------------------------------------------
-    def write_changes(self, changes: DataFrame, run: int) -> DataFrame:
-        """Materialise a run's change set and return it read back."""
+    def write_changes(self, changes: DataFrame, run: int) -> DataFrame | None:
+        """Materialise a run's change set and return it read back (None when it is empty)."""
         self._write_run(changes, run, "changes")
-        return self.spark.read.parquet(self.path("changes", f"run={run}"))
+        return self._read("changes", f"run={run}")
 
     # -- documents and rejects ----------------------------------------------
     def write_documents(self, index: str, docs: DataFrame, run: int | None) -> None:
@@ -126,8 +142,9 @@ class IndexStore:
             self._write_run(assert_unique(docs, "id"), run, "documents", index)
 
     def write_rejects(self, rejects: DataFrame, run: int | None) -> None:
+        """Write (index, id, error) rows; each (run, index) partition is replaced as a whole."""
         columns = ["index", "id", "error"] + (["run"] if run is None else [])
-        self._write_run(rejects.select(*columns), run, "rejects")
+        self._write_run(rejects.select(*columns), run, "rejects", by=("index",))
 
     def run_documents(self, index: str, run: int) -> DataFrame | None:
         return self._read("documents", index, f"run={run}")

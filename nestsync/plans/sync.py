@@ -88,21 +88,19 @@ class RunResult:
 
 def rebuild(spark: SparkSession, cat: Catalog, store: IndexStore, run: int,
             ids: dict[str, DataFrame | None]) -> dict[str, DataFrame]:
-    """Rebuild and upsert the documents of the given ids, writing their rejects; returns the written documents."""
-    all_rejects = []
+    """Rebuild and upsert the documents of the given ids, writing their rejects; returns the written documents.
+
+    Per index, the affected ids are materialised once, the candidates are kept
+    for the two writes (documents, then rejects) and released.
+    """
+    written = {}
     for index, index_ids in ids.items():
         if index_ids is not None:
             index_ids = materialise(index_ids)
         cand = candidates(cat, index, index_ids).persist(StorageLevel.MEMORY_AND_DISK)
         store.write_documents(index, cand.where(F.size("errors") == 0).select(*FIELDS[index]), run)
-        all_rejects.append(reject_rows(cand, index).persist(StorageLevel.MEMORY_AND_DISK))
-        all_rejects[-1].count()
+        store.write_rejects(reject_rows(cand, index), run)
         cand.unpersist()
-    store.write_rejects(reduce(DataFrame.unionByName, all_rejects), run)
-    for frame in all_rejects:
-        frame.unpersist()
-    written = {}
-    for index in ids:
         docs = store.run_documents(index, run)
         written[index] = docs.drop("run") if docs is not None else None
     return written
@@ -111,13 +109,12 @@ def rebuild(spark: SparkSession, cat: Catalog, store: IndexStore, run: int,
 def sync(spark: SparkSession, cat: Catalog, store: IndexStore, indexes=INDEXES,
          lookback_micros: int = 0, through_micros: int | None = None) -> RunResult:
     """One synchronisation run of the given indexes from their stored cursors."""
-    cursors = store.cursors()
+    cursors, last = store.state()
     pairs = index_pairs(indexes)
-    run = store.next_run()
-    pending = change_set(cat, cursors, pairs, lookback_micros, through_micros)
-    if pending.limit(1).count() == 0:
+    run = last + 1
+    changes = store.write_changes(change_set(cat, cursors, pairs, lookback_micros, through_micros), run)
+    if changes is None:
         return RunResult(run, False, {})
-    changes = store.write_changes(pending, run)
     written = rebuild(spark, cat, store, run, {index: affected_ids(cat, changes, index) for index in indexes})
     old = cursor_frame(spark, {pair: cursors.get(pair) for pair in pairs})
     through = None if through_micros is None else datetime.fromtimestamp(through_micros / 1e6, timezone.utc)
@@ -196,28 +193,32 @@ def windowed_backfill(spark: SparkSession, cat: Catalog, store: IndexStore, firs
     ends = [end for end in month_ends(first, last) if done is None or micros(end) > done]
     if not ends:
         return 0
-    cursors = store.cursors()
-    base = store.next_run()
+    cursors, last = store.state()
+    base = last + 1
     pairs = index_pairs((index,))
     start_year, start_month = ends[0].year, ends[0].month
     window = F.greatest(F.lit(0), (F.year("updated_at") - start_year) * 12 + F.month("updated_at") - start_month)
     pending = change_set(cat, cursors, pairs, through_micros=micros(ends[-1])).withColumn("window", window)
     changes = store.write_changes(pending, base)
-
-    # Affected documents per window, and the last window that touches each.
-    affected = affected_windows(cat, changes, index)
-    last_touch = affected.groupBy("id").agg(F.max("window").alias("window"))
-    cand = candidates(cat, index, last_touch.select("id")).join(last_touch, "id")
-    cand = cand.withColumn("run", (F.lit(base) + F.col("window")).cast("bigint")).persist(StorageLevel.MEMORY_AND_DISK)
-    store.write_documents(index, cand.where(F.size("errors") == 0).select(*FIELDS[index], "run"), None)
-    store.write_rejects(reject_rows(cand, index, carry=("run",)), None)
-    cand.unpersist()
+    if changes is not None:
+        # Affected documents per window, and the last window that touches each.
+        affected = affected_windows(cat, changes, index)
+        last_touch = affected.groupBy("id").agg(F.max("window").alias("window"))
+        cand = candidates(cat, index, materialise(last_touch.select("id"))).join(last_touch, "id")
+        cand = (cand.withColumn("run", (F.lit(base) + F.col("window")).cast("bigint"))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+        store.write_documents(index, cand.where(F.size("errors") == 0).select(*FIELDS[index], "run"), None)
+        store.write_rejects(reject_rows(cand, index, carry=("run",)), None)
+        cand.unpersist()
 
     # Cursors of every window: the newest edit seen up to it, carried forward.
     grid = spark.createDataFrame(
         [(i, s, w, micros(end), cursors.get((i, s))) for w, end in enumerate(ends) for i, s in pairs],
         "index string, source string, window int, through_micros long, start_micros long")
-    newest = changes.groupBy("index", "source", "window").agg(F.max("updated_at").alias("_newest"))
+    if changes is None:
+        newest = spark.createDataFrame([], "index string, source string, window int, _newest timestamp")
+    else:
+        newest = changes.groupBy("index", "source", "window").agg(F.max("updated_at").alias("_newest"))
     upto = Window.partitionBy("index", "source").orderBy("window").rowsBetween(Window.unboundedPreceding, 0)
     saved = (grid.join(newest, ["index", "source", "window"], "left")
              .withColumn("_seen", F.max("_newest").over(upto))

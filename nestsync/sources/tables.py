@@ -8,7 +8,7 @@ that Spark reads works; parquet is the default.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,6 +118,14 @@ class Catalog:
     genre: DataFrame
     person_film_work: DataFrame
     genre_film_work: DataFrame
+    _row_bounds: dict = field(default_factory=dict, compare=False, repr=False)
+
+    def rows_up_to(self, source: str, bound: int) -> int:
+        """Rows of an entity table, counted at most to `bound` + 1; counted once per catalogue."""
+        key = (source, bound)
+        if key not in self._row_bounds:
+            self._row_bounds[key] = self.entity(source).limit(bound + 1).count()
+        return self._row_bounds[key]
 
     @classmethod
     def load(cls, spark: SparkSession, location: str, fmt: str = "parquet",
