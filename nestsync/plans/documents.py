@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from nestsync.functions.columns import or_empty, to_document_json
 from nestsync.operators.changes import restrict
-from nestsync.operators.nest import MAX_BROADCAST_ROWS, collect_distinct, collect_records, has_null, lookup_join
+from nestsync.operators.nest import collect_distinct, collect_records, has_null, lookup_join
 from nestsync.operators.validate import check
 from nestsync.sources.tables import Catalog
 
@@ -65,7 +65,7 @@ def _known(df: DataFrame, key: str, **columns: str) -> DataFrame:
 def lookup(cat: Catalog, facts: DataFrame, source: str, key: str, how: str = "left", **columns: str) -> DataFrame:
     """Join link rows to an entity table of the catalogue (see `lookup_join`)."""
     keyed = _known(cat.entity(source), key, **columns)
-    return lookup_join(facts, keyed, key, how, keyed_rows=cat.rows_up_to(source, MAX_BROADCAST_ROWS))
+    return lookup_join(facts, keyed, key, how, keyed_rows=cat.rows(source))
 
 
 def _is(role: str) -> Column:

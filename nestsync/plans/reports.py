@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from nestsync.functions.columns import or_empty, pack_pair, unpack_pairs
 from nestsync.operators.changes import after_cursor, propagate
 from nestsync.operators.cursors import cursor_frame
-from nestsync.operators.nest import MAX_BROADCAST_ROWS, collect_distinct, lookup_join
+from nestsync.operators.nest import collect_distinct, lookup_join
 from nestsync.operators.validate import rejects as reject_rows
 from nestsync.plans.documents import (
     FIELDS, FILM_RECORD, PERSON_RECORD, STRINGS, candidates, credit_aggregates, credits,
@@ -267,7 +267,7 @@ def entity_link_join(cat: Catalog, source: str, links: DataFrame, key: str,
     by the lookup join rather than landing in one task.
     """
     keyed = cat.entity(source).select(F.col("id").alias(key), *[F.col(c).alias(f"_e_{c}") for c in entity_columns])
-    linked = lookup_join(links, keyed, key, "inner", keyed_rows=cat.rows_up_to(source, MAX_BROADCAST_ROWS))
+    linked = lookup_join(links, keyed, key, "inner", keyed_rows=cat.rows(source))
     with_title = lookup(cat, linked, "film_work", "film_work_id", _title="title")
     out_entity = [F.col(f"_e_{c}").alias(a) for c, a in entity_columns.items()]
     out_link = [F.col(c).alias(a) for c, a in link_columns.items()]

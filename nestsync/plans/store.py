@@ -7,6 +7,10 @@ Layout under one root folder, every table partitioned by `run`:
   documents only; it never rewrites or deletes earlier runs, so a job never
   overwrites a location it reads, and rewriting run N again (a retried run or
   a replayed micro-batch) replaces exactly what that run wrote.
+- `snapshots/<index>/upto=N/`: the current index as of run N, written by
+  `compact`. Reading the current index then combines the newest snapshot with
+  the runs after it only, so the cost of a read stays bounded by the index
+  size plus recent changes rather than growing with every run ever made.
 - `rejects/run=N/index=I/`: (id, error) of the documents of index I run N rejected.
 - `changes/run=N/`: the change set run N read, written once so the documents
   and the new cursors come from the same rows.
@@ -24,7 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 from nestsync.operators.cursors import MAX_CURSOR_ROWS
-from nestsync.operators.sinks import assert_unique
+from nestsync.operators.sinks import assert_unique, upsert
 
 CURSOR_LOG = T.StructType([
     T.StructField("index", T.StringType()), T.StructField("source", T.StringType()),
@@ -150,12 +154,43 @@ class IndexStore:
         return self._read("documents", index, f"run={run}")
 
     def documents(self, index: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """Current documents of an index: per id, the row of its latest run."""
+        """Current documents of an index: the newest snapshot upserted with each id's latest later run."""
+        base, snapshot = self._snapshot(index)
         log = self._read("documents", index)
-        if log is None:
+        if log is not None and base is not None:
+            log = log.where(F.col("run") > base)
+        if log is None and snapshot is None:
             return None if schema is None else self.spark.createDataFrame([], schema)
+        if log is None:
+            return snapshot
         latest = F.row_number().over(Window.partitionBy("id").orderBy(F.col("run").desc()))
-        return log.withColumn("_latest", latest).where(F.col("_latest") == 1).drop("_latest", "run")
+        recent = log.withColumn("_latest", latest).where(F.col("_latest") == 1).drop("_latest", "run")
+        if snapshot is None:
+            return recent
+        return upsert(snapshot, recent.select(*snapshot.columns))
+
+    def _snapshot(self, index: str) -> tuple[int | None, DataFrame | None]:
+        snapshots = self._read("snapshots", index)
+        if snapshots is None:
+            return None, None
+        base = snapshots.agg(F.max("upto")).first()[0]
+        return base, self._read("snapshots", index, f"upto={base}")
+
+    def compact(self, index: str) -> int | None:
+        """Write the current index as a snapshot at the last committed run; returns that run.
+
+        The snapshot goes to a new folder, so nothing being read is overwritten;
+        later reads skip every run at or before it.
+        """
+        run = self.last_run()
+        current = self.documents(index)
+        if current is None or run < 0:
+            return None
+        base, _ = self._snapshot(index)
+        if base is not None and base >= run:
+            return base
+        current.write.parquet(self.path("snapshots", index, f"upto={run}"))
+        return run
 
     def rejects(self) -> DataFrame | None:
         return self._read("rejects")

@@ -65,12 +65,15 @@ def new_work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Compute a DataFrame once and cut its lineage with a reliable checkpoint.
+def materialise(df: DataFrame, name: str = "materialised") -> DataFrame:
+    """Compute a DataFrame once, write it under the checkpoint root and read it back.
 
-    Used for small key sets that several branches of a plan read (affected
-    ids), so they are computed once instead of once per branch, and a lost
-    executor does not force recomputing them.
+    Used for key sets that several branches of a plan read (affected ids), so
+    they are computed once instead of once per branch, and a lost executor does
+    not force recomputing them. Writing a table computes the plan once, where
+    a reliable RDD checkpoint would compute it a second time to save it.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = new_work_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)

@@ -120,12 +120,15 @@ class Catalog:
     genre_film_work: DataFrame
     _row_bounds: dict = field(default_factory=dict, compare=False, repr=False)
 
-    def rows_up_to(self, source: str, bound: int) -> int:
-        """Rows of an entity table, counted at most to `bound` + 1; counted once per catalogue."""
-        key = (source, bound)
-        if key not in self._row_bounds:
-            self._row_bounds[key] = self.entity(source).limit(bound + 1).count()
-        return self._row_bounds[key]
+    def rows(self, source: str) -> int:
+        """Row count of an entity table, counted once per catalogue.
+
+        Parquet answers it from row-group metadata and JDBC with one COUNT, so
+        it costs no scan of the data.
+        """
+        if source not in self._row_bounds:
+            self._row_bounds[source] = self.entity(source).count()
+        return self._row_bounds[source]
 
     @classmethod
     def load(cls, spark: SparkSession, location: str, fmt: str = "parquet",
