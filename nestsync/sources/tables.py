@@ -86,10 +86,13 @@ def read_table(spark: SparkSession, location: str | None, name: str, fmt: str =
 
     For file formats, `location` is the folder holding `<name>.<fmt>`. For JDBC,
     pass `fmt="jdbc"` and the connection in `options` (url, dbtable, and for
-    parallel reads partitionColumn/lowerBound/upperBound/numPartitions).
+    parallel reads partitionColumn/lowerBound/upperBound/numPartitions); a
+    `{name}` in an option value is replaced by the table name, so one set of
+    options serves every table of a catalogue.
     """
     declared = schema or SCHEMAS[name]
-    reader = spark.read.format(fmt).options(**(options or {}))
+    resolved = {key: str(value).replace("{name}", name) for key, value in (options or {}).items()}
+    reader = spark.read.format(fmt).options(**resolved)
     if fmt == "jdbc":
         df = reader.load()
     else:
