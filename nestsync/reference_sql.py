@@ -348,6 +348,36 @@ touched AS (
   UNION SELECT t.film_work_id FROM genre_film_work t JOIN genre g ON g.id = t.genre_id WHERE g.updated_at IS NOT NULL)
 SELECT {_MOVIE_FIELDS} FROM movie_candidates WHERE len(errors) = 0 AND id IN (SELECT id FROM touched)"""
 
+_AS_OF = """
+film_as_of AS (SELECT * FROM film_work WHERE updated_at <= (SELECT max(cursor) FROM sync_state
+  WHERE "index" = 'movies' AND source = 'film_work')),
+person_as_of AS (SELECT * FROM person WHERE updated_at <= (SELECT max(cursor) FROM sync_state
+  WHERE "index" = 'movies' AND source = 'person')),
+genre_as_of AS (SELECT * FROM genre WHERE updated_at <= (SELECT max(cursor) FROM sync_state
+  WHERE "index" = 'movies' AND source = 'genre'))
+"""
+
+# The movie candidates over the entity rows an index at the stored cursors has seen.
+_MOVIE_CANDIDATES_AS_OF = (_MOVIE_CANDIDATES
+                           .replace("movie_candidates AS", "movie_candidates_as_of AS")
+                           .replace("credit AS", "credit_as_of AS").replace("FROM credit GROUP", "FROM credit_as_of GROUP")
+                           .replace("credit_agg", "credit_agg_as_of").replace("genre_agg", "genre_agg_as_of")
+                           .replace("LEFT JOIN person p", "LEFT JOIN person_as_of p")
+                           .replace("LEFT JOIN genre g", "LEFT JOIN genre_as_of g")
+                           .replace("FROM film_work f", "FROM film_as_of f"))
+
+INDEX_DRIFT = f"""WITH {_MOVIE_CANDIDATES}, {_AS_OF}, {_MOVIE_CANDIDATES_AS_OF},
+rebuilt AS (SELECT id, CAST(to_json({{'a': imdb_rating, 'b': genre, 'c': title, 'd': description, 'e': director,
+  'f': actors_names, 'g': writers_names, 'h': actors, 'i': writers}}) AS VARCHAR) AS body
+  FROM movie_candidates WHERE len(errors) = 0),
+indexed AS (SELECT id, CAST(to_json({{'a': imdb_rating, 'b': genre, 'c': title, 'd': description, 'e': director,
+  'f': actors_names, 'g': writers_names, 'h': actors, 'i': writers}}) AS VARCHAR) AS body
+  FROM movie_candidates_as_of WHERE len(errors) = 0)
+SELECT coalesce(r.id, i.id) AS id,
+  CASE WHEN i.id IS NULL THEN 'missing' WHEN r.id IS NULL THEN 'extra' ELSE 'changed' END AS status
+FROM rebuilt r FULL JOIN indexed i ON i.id = r.id
+WHERE i.id IS NULL OR r.id IS NULL OR i.body <> r.body"""
+
 SOURCE_SCAN = "SELECT id, title, description, rating, updated_at FROM film_work"
 
 # Query name -> reference SQL.
@@ -392,6 +422,7 @@ BY_QUERY = {
     "latest_changes": LATEST_CHANGES,
     "bulk_actions": BULK_ACTIONS,
     "windowed_backfill": WINDOWED_BACKFILL,
+    "index_drift": INDEX_DRIFT,
     "legacy_movie_documents": LEGACY_MOVIE_DOCUMENTS,
     "stream_change_keys": STREAM_CHANGE_KEYS,
     "stream_affected_films": STREAM_AFFECTED_FILMS,
