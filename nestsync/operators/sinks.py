@@ -88,3 +88,32 @@ def read_bulk_export(spark: SparkSession, folder: str) -> DataFrame:
     docs = (lines.where(F.get_json_object("value", "$.index._id").isNull())
             .select("_file", F.get_json_object("value", "$.id").alias("_id"), F.col("value").alias("_source")))
     return actions.join(docs, ["_file", "_id"], "inner").select("_index", "_id", "_source")
+
+
+def send_bulk(actions: DataFrame, send) -> None:
+    """Deliver documents to a live index as bulk requests through a caller-supplied client.
+
+    `actions` holds (_index, _id, _source, batch), as `bulk_batches` gives it.
+    `send(index, lines)` is called on the executors once per request with the
+    request's newline-delimited lines (action, then document, per document);
+    it should raise on failure so that Spark retries the task. Each request
+    lands in exactly one task, and requests are keyed by id, so a retried task
+    resends whole requests and the index is unchanged by the repeat.
+    """
+    action = F.to_json(F.struct(F.struct(F.col("_index"), F.col("_id")).alias("index")))
+    rows = (actions.select("_index", "batch", action.alias("_action"), "_source")
+            .repartition("_index", "batch").sortWithinPartitions("_index", "batch"))
+
+    def deliver(partition) -> None:
+        current, lines = None, []
+        for row in partition:
+            key = (row["_index"], row["batch"])
+            if key != current and lines:
+                send(current[0], lines)
+                lines = []
+            current = key
+            lines += [row["_action"], row["_source"]]
+        if lines:
+            send(current[0], lines)
+
+    rows.foreachPartition(deliver)

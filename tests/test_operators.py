@@ -151,3 +151,32 @@ def test_affected_films_estimate_within_five_percent(spark):
     exact = jobs.affected_films(spark, location).count()
     assert abs(row["estimate"] - exact) <= 0.05 * exact
     assert row["exact_changed"] == jobs.changed_films(spark, location).count()
+
+
+def test_send_bulk_calls_the_client_once_per_request(spark):
+    from nestsync.operators.sinks import send_bulk
+    outbox = tempfile.mkdtemp(prefix="outbox-")
+
+    def send(index, lines):
+        # A stand-in client: each request becomes one file.
+        import uuid
+        with open(os.path.join(outbox, f"{index}-{uuid.uuid4().hex}.ndjson"), "w", encoding="utf-8") as out:
+            out.write("\n".join(lines) + "\n")
+
+    docs = [("movies", f"m{i}", json.dumps({"id": f"m{i}"})) for i in range(230)]
+    docs += [("genres", f"g{i}", json.dumps({"id": f"g{i}"})) for i in range(7)]
+    actions = spark.createDataFrame(docs, "_index string, _id string, _source string")
+    send_bulk(bulk_batches(actions, {"movies": 100, "genres": None}, rows_per_bucket=100), send)
+    seen, requests = [], {"movies": 0, "genres": 0}
+    for name in os.listdir(outbox):
+        lines = open(os.path.join(outbox, name), encoding="utf-8").read().splitlines()
+        index = name.split("-")[0]
+        requests[index] += 1
+        pairs = list(zip(lines[::2], lines[1::2]))
+        assert 1 <= len(pairs) <= (100 if index == "movies" else 7)
+        for action, doc in pairs:
+            assert json.loads(action)["index"]["_index"] == index
+            assert json.loads(action)["index"]["_id"] == json.loads(doc)["id"]
+            seen.append((index, json.loads(doc)["id"]))
+    assert sorted(seen) == sorted((i, k) for i, k, _ in docs)
+    assert requests["genres"] == 1
