@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nestsync.functions.columns import coerce, format_cursor, parse_cursor
-from nestsync.operators.changes import after_cursor, changed_since, rank_changes, restrict, union_keys
+from nestsync.operators.changes import changed_since, rank_changes, restrict
 from nestsync.operators.cursors import advance_cursors, read_cursors
 from nestsync.operators.sinks import bulk_actions, bulk_batches, bulk_export as write_bulk_files, read_bulk_export
 from nestsync.plans import reports

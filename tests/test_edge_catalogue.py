@@ -11,7 +11,7 @@ from nestsync.plans.store import IndexStore
 from nestsync.plans.sync import sync, written_json
 from nestsync.streaming.feed import current_documents_json
 from tests.catalogue import (
-    CREDITS, EXPECTED, EXPECTED_REJECTS, FILMS, GENRES, PEOPLE, catalogue, cursors, day)
+    EXPECTED, EXPECTED_REJECTS, FILMS, GENRES, PEOPLE, catalogue, cursors, day)
 
 
 def fresh_store(spark, at="2021-06-01"):
@@ -124,3 +124,25 @@ def test_change_sets_of_size_zero_one_and_two(spark):
         result = sync(spark, catalogue(spark, films=films, people=people, genres=genres), store)
         got = set() if not result.changed else {r["id"] for r in result.documents["movies"].collect()}
         assert got == set(touched)
+
+
+def test_windowed_backfill_resumes_at_the_first_unfinished_month(spark):
+    from nestsync.plans.sync import windowed_backfill
+    cat = catalogue(spark)
+    seed = cursors(spark, "2021-04-30")
+    whole = IndexStore(spark, tempfile.mkdtemp(prefix="store-")).initialise(seed)
+    assert windowed_backfill(spark, cat, whole, day("2021-05-01"), day("2021-06-30")) == 2
+    stopped = IndexStore(spark, tempfile.mkdtemp(prefix="store-")).initialise(seed)
+    assert windowed_backfill(spark, cat, stopped, day("2021-05-01"), day("2021-05-31")) == 1
+    assert windowed_backfill(spark, cat, stopped, day("2021-05-01"), day("2021-06-30")) == 1
+    assert windowed_backfill(spark, cat, stopped, day("2021-05-01"), day("2021-06-30")) == 0
+
+    def docs(store):
+        return sorted((r["id"], json.loads(r["doc"])) for r in
+                      current_documents_json(store).where("index = 'movies'").collect())
+    assert docs(stopped) == docs(whole)
+    assert {i for i, _ in docs(whole)} == {"f1", "f2", "f4", "f6"}
+    saved = {(r["source"], r["through"].month): r["cursor"] for r in
+             spark.read.parquet(f"{stopped.root}/cursors").where("index = 'movies' AND through IS NOT NULL").collect()}
+    assert saved[("film_work", 5)] == datetime(2021, 5, 1) and saved[("film_work", 6)] == datetime(2021, 6, 2)
+    assert saved[("genre", 6)] == datetime(2021, 6, 4)

@@ -9,7 +9,6 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from nestsync.functions.columns import format_cursor, pack_pair, parse_cursor, unpack_pairs
 from nestsync.operators.changes import rank_changes

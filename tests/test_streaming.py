@@ -1,12 +1,9 @@
 """Streaming over a landed change feed: equal to the batch result, resumable, copies counted once."""
 
 import json
-import os
 import tempfile
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
-
 from nestsync.plans.documents import as_json, documents
 from nestsync.plans.store import IndexStore
 from nestsync.sources.tables import CHANGE_FEED
