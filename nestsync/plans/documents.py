@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from nestsync.functions.columns import or_empty, to_document_json
 from nestsync.operators.changes import restrict
-from nestsync.operators.nest import collect_distinct, collect_records, has_null, lookup_join
+from nestsync.operators.nest import (
+    collect_distinct, collect_records, collect_records_split, has_null, lookup_join)
 from nestsync.operators.validate import check
 from nestsync.sources.tables import Catalog
 
@@ -165,16 +166,20 @@ def film_records(cat: Catalog, links: DataFrame, owner: str, keep_unmatched: boo
 
 
 def person_aggregates(cat: Catalog, person_ids: DataFrame | None = None) -> DataFrame:
-    """Per credited person: distinct roles, NULL-role flag and filmography."""
+    """Per credited person: distinct roles, NULL-role flag and filmography.
+
+    Roles come from every credit row; the filmography only from credits of
+    existing films, collected with the work split so a person credited on a
+    large share of all films is not sorted in one task.
+    """
     links = cat.person_film_work
     if person_ids is not None:
         links = restrict(links, person_ids, "person_id", "id")
-    rows = film_records(cat, links, "person_id", keep_unmatched=True)
-    return rows.groupBy("person_id").agg(
-        collect_distinct("role").alias("roles"),
-        has_null("role").alias("_null_role"),
-        collect_records({"id": "film_work_id", "title": "_title"}, F.col("_present")).alias("films"),
-    )
+    roles = links.groupBy("person_id").agg(
+        collect_distinct("role").alias("roles"), has_null("role").alias("_null_role"))
+    films = collect_records_split(film_records(cat, links, "person_id", keep_unmatched=False), "person_id",
+                                  {"id": "film_work_id", "title": "_title"}, "films")
+    return roles.join(films, "person_id", "left")
 
 
 def person_candidates(cat: Catalog, person_ids: DataFrame | None = None) -> DataFrame:
@@ -191,13 +196,12 @@ def person_candidates(cat: Catalog, person_ids: DataFrame | None = None) -> Data
 
 
 def genre_aggregates_films(cat: Catalog, genre_ids: DataFrame | None = None) -> DataFrame:
-    """Per genre with an existing linked film: its distinct (id, title) films."""
+    """Per genre with an existing linked film: its distinct (id, title) films, the work split by film id."""
     links = cat.genre_film_work
     if genre_ids is not None:
         links = restrict(links, genre_ids, "genre_id", "id")
     rows = film_records(cat, links, "genre_id", keep_unmatched=False)
-    return rows.groupBy("genre_id").agg(
-        collect_records({"id": "film_work_id", "title": "_title"}).alias("films"))
+    return collect_records_split(rows, "genre_id", {"id": "film_work_id", "title": "_title"}, "films")
 
 
 def genre_candidates(cat: Catalog, genre_ids: DataFrame | None = None) -> DataFrame:

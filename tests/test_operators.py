@@ -179,3 +179,15 @@ def test_send_bulk_calls_the_client_once_per_request(spark):
             seen.append((index, json.loads(doc)["id"]))
     assert sorted(seen) == sorted((i, k) for i, k, _ in docs)
     assert requests["genres"] == 1
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["g1", "g2"]), st.text("aZé€😀,", max_size=3),
+                               st.one_of(st.none(), st.text("ab ", max_size=2))), max_size=60))
+def test_split_collection_equals_one_sort(spark, rows):
+    from nestsync.operators.nest import collect_records, collect_records_split
+    df = spark.createDataFrame(rows, "g string, id string, title string").repartition(3)
+    fields = {"id": "id", "title": "title"}
+    plain = {r["g"]: r["films"] for r in df.groupBy("g").agg(collect_records(fields).alias("films")).collect()}
+    split = {r["g"]: r["films"] for r in collect_records_split(df, "g", fields, "films").collect()}
+    assert split == plain
