@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from nestsync.functions.columns import or_empty, pack_pair, unpack_pairs
 from nestsync.operators.changes import after_cursor, propagate
 from nestsync.operators.cursors import cursor_frame
-from nestsync.operators.nest import collect_distinct, lookup_join
+from nestsync.operators.nest import collect_distinct, collect_records_split, lookup_join
 from nestsync.operators.validate import rejects as reject_rows
 from nestsync.plans.documents import (
     FIELDS, FILM_RECORD, PERSON_RECORD, STRINGS, candidates, credit_aggregates, credits,
@@ -112,9 +112,15 @@ def multi_director_films(cat: Catalog) -> DataFrame:
 
 
 def namesakes(cat: Catalog) -> DataFrame:
-    """Names held by two or more persons, compared exactly, with their sorted ids."""
-    return (cat.person.where(F.col("full_name").isNotNull()).groupBy("full_name")
-            .agg(F.array_sort(F.collect_list("id")).alias("person_ids"), F.count(F.lit(1)).alias("persons"))
+    """Names held by two or more persons, compared exactly, with their sorted ids.
+
+    The ids of one name are collected with the work split, so a name shared
+    by very many persons is not sorted in one task.
+    """
+    named = cat.person.where(F.col("full_name").isNotNull())
+    ids = collect_records_split(named, "full_name", {"id": "id"}, "_ids")
+    return (ids.select("full_name", F.transform("_ids", lambda r: r["id"]).alias("person_ids"))
+            .withColumn("persons", F.size("person_ids").cast("bigint"))
             .where(F.col("persons") >= 2))
 
 
