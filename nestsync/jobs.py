@@ -406,3 +406,16 @@ def namesakes(spark: SparkSession, location: str) -> DataFrame:
 
 def largest_documents(spark: SparkSession, location: str) -> DataFrame:
     return reports.largest_documents(_catalog(spark, location))
+
+
+def role_variants(spark: SparkSession, location: str) -> DataFrame:
+    return reports.role_variants(_catalog(spark, location))
+
+
+def genre_name_variants(spark: SparkSession, location: str) -> DataFrame:
+    return reports.genre_name_variants(_catalog(spark, location))
+
+
+def feed_lag(spark: SparkSession, location: str) -> DataFrame:
+    ensure_job_conf(spark)
+    return reports.feed_lag(read_change_feed(spark, location))

@@ -304,3 +304,48 @@ def films_of_changed(cat: Catalog, source: str, cursor_micros: int | None) -> Da
     changed = cat.entity(source).where(after_cursor("updated_at", cursor_micros)).select("id")
     links, key = ((cat.person_film_work, "person_id") if source == "person" else (cat.genre_film_work, "genre_id"))
     return propagate(changed, links, key, "film_work_id", cat.film_work)
+
+
+def role_variants(cat: Catalog) -> DataFrame:
+    """Credit roles that match a document role only after trimming blanks and case.
+
+    Movie documents take roles exactly, so such credits ('Actor', 'director ')
+    are ignored; the report counts them and their films so they can be fixed at
+    the source.
+    """
+    from nestsync.plans.documents import MOVIE_ROLES
+    canonical = F.lower(F.trim("role"))
+    return (cat.person_film_work
+            .where(canonical.isin(*MOVIE_ROLES) & ~F.col("role").isin(*MOVIE_ROLES))
+            .groupBy("role").agg(F.first(canonical).alias("meant"), F.count(F.lit(1)).alias("rows"),
+                                 F.count_distinct("film_work_id").alias("films")))
+
+
+def genre_name_variants(cat: Catalog) -> DataFrame:
+    """Genre names that collide once case and surrounding blanks are ignored, with their genre ids.
+
+    Each variant is a separate entry in a film's genre array ('Comedy' and
+    'comedy '), so these are candidates for merging at the source.
+    """
+    key = F.lower(F.trim("name"))
+    named = cat.genre.where(F.col("name").isNotNull()).select(key.alias("key"), "name", "id")
+    return (named.groupBy("key")
+            .agg(F.array_sort(F.collect_set("name")).alias("names"), F.array_sort(F.collect_list("id")).alias("genre_ids"))
+            .where(F.size("names") >= 2))
+
+
+def feed_lag(feed: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per source: distinct change records, and how long after their edit they arrived (seconds).
+
+    Percentiles are approximate (a mergeable sketch, relative rank error about
+    1/accuracy); the maximum is exact. Records without an edit time are not
+    counted. The tail tells how large a cursor look-back must be to catch late
+    commits.
+    """
+    records = feed.where(F.col("updated_at").isNotNull()).dropDuplicates(["change_id"])
+    lag = (F.unix_micros("ingested_at") - F.unix_micros("updated_at")) / F.lit(1_000_000.0)
+    quantiles = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
+    return (records.groupBy("source").agg(F.count(F.lit(1)).alias("records"), quantiles.alias("_q"),
+                                          F.max(lag).alias("max_seconds"))
+            .select("source", "records", F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p95_seconds"),
+                    F.col("_q")[2].alias("p99_seconds"), "max_seconds"))

@@ -380,6 +380,15 @@ WHERE i.id IS NULL OR r.id IS NULL OR i.body <> r.body"""
 
 SOURCE_SCAN = "SELECT id, title, description, rating, updated_at FROM film_work"
 
+ROLE_VARIANTS = """SELECT role, any_value(lower(trim(role))) AS meant, count(*) AS rows,
+  count(DISTINCT film_work_id) AS films
+FROM person_film_work
+WHERE lower(trim(role)) IN ('director', 'actor', 'writer') AND role NOT IN ('director', 'actor', 'writer')
+GROUP BY role"""
+
+GENRE_NAME_VARIANTS = """SELECT lower(trim(name)) AS key, list_sort(list(DISTINCT name)) AS names, list_sort(list(id)) AS genre_ids
+FROM genre WHERE name IS NOT NULL GROUP BY lower(trim(name)) HAVING count(DISTINCT name) >= 2"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "source_scan": SOURCE_SCAN,
@@ -439,4 +448,6 @@ BY_QUERY = {
     "continuous_sync": CONTINUOUS_SYNC,
     "movies_to_reindex": MOVIES_TO_REINDEX,
     "bulk_export": BULK_EXPORT,
+    "role_variants": ROLE_VARIANTS,
+    "genre_name_variants": GENRE_NAME_VARIANTS,
 }

@@ -191,3 +191,20 @@ def test_split_collection_equals_one_sort(spark, rows):
     plain = {r["g"]: r["films"] for r in df.groupBy("g").agg(collect_records(fields).alias("films")).collect()}
     split = {r["g"]: r["films"] for r in collect_records_split(df, "g", fields, "films").collect()}
     assert split == plain
+
+
+def test_feed_lag_against_exact_quantiles(spark):
+    import numpy as np
+    from nestsync import jobs
+    location = data_dir("sf0.01")
+    got = {r["source"]: r for r in jobs.feed_lag(spark, location).collect()}
+    feed = spark.read.parquet(os.path.join(location, "content_changes.parquet")).where("updated_at IS NOT NULL") \
+        .dropDuplicates(["change_id"]).select("source", ((F.unix_micros("ingested_at") - F.unix_micros("updated_at"))
+                                                         / 1e6).alias("lag")).toPandas()
+    for source, group in feed.groupby("source"):
+        lags = np.sort(group["lag"].to_numpy())
+        row = got[source]
+        assert row["records"] == len(lags) and row["max_seconds"] == pytest.approx(lags[-1])
+        for q, name in ((0.5, "p50_seconds"), (0.95, "p95_seconds"), (0.99, "p99_seconds")):
+            rank = np.searchsorted(lags, row[name], side="right") / len(lags)
+            assert abs(rank - q) <= 0.01 + 1 / len(lags)

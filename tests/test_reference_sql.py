@@ -35,6 +35,7 @@ JOBS = {
     "sync_persons": jobs.sync_persons, "sync_genres": jobs.sync_genres, "sync_all": jobs.sync_all,
     "full_reindex": jobs.full_reindex, "continuous_sync": jobs.continuous_sync,
     "movies_to_reindex": jobs.movies_to_reindex, "bulk_export": jobs.bulk_export,
+    "role_variants": jobs.role_variants, "genre_name_variants": jobs.genre_name_variants,
 }
 
 
