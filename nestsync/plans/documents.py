@@ -155,8 +155,8 @@ def movie_candidates(cat: Catalog, film_ids: DataFrame | None = None, legacy: bo
     ]).drop("_has_genre", "_bad_genre", "_bad_actor", "_bad_writer")
 
 
-def film_records(cat: Catalog, links: DataFrame, owner: str, keep_unmatched: bool) -> DataFrame:
-    """Links (owner, film_work_id, ...) joined to existing films as (id, title) records.
+def film_records(cat: Catalog, links: DataFrame, keep_unmatched: bool) -> DataFrame:
+    """Links (film_work_id, ...) joined to existing films as (id, title) records.
 
     A NULL title becomes ''. With `keep_unmatched`, links to missing films stay
     with `_film` NULL (their other columns still count).
@@ -177,7 +177,7 @@ def person_aggregates(cat: Catalog, person_ids: DataFrame | None = None) -> Data
         links = restrict(links, person_ids, "person_id", "id")
     roles = links.groupBy("person_id").agg(
         collect_distinct("role").alias("roles"), has_null("role").alias("_null_role"))
-    films = collect_records_split(film_records(cat, links, "person_id", keep_unmatched=False), "person_id",
+    films = collect_records_split(film_records(cat, links, keep_unmatched=False), "person_id",
                                   {"id": "film_work_id", "title": "_title"}, "films")
     return roles.join(films, "person_id", "left")
 
@@ -200,7 +200,7 @@ def genre_aggregates_films(cat: Catalog, genre_ids: DataFrame | None = None) ->
     links = cat.genre_film_work
     if genre_ids is not None:
         links = restrict(links, genre_ids, "genre_id", "id")
-    rows = film_records(cat, links, "genre_id", keep_unmatched=False)
+    rows = film_records(cat, links, keep_unmatched=False)
     return collect_records_split(rows, "genre_id", {"id": "film_work_id", "title": "_title"}, "films")
 
 
