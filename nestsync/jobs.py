@@ -77,35 +77,42 @@ def source_scan(spark: SparkSession, location: str) -> DataFrame:
 
 
 def changed_films(spark: SparkSession, location: str) -> DataFrame:
+    """Films edited since the (movies, film_work) cursor: id and updated_at."""
     cat, cursors = _catalog(spark, location), _cursors(spark, location)
     return changed_since(cat.film_work, cursors.get(("movies", "film_work")))
 
 
 def changed_persons(spark: SparkSession, location: str) -> DataFrame:
+    """Persons edited since the (movies, person) cursor: id and updated_at."""
     cat, cursors = _catalog(spark, location), _cursors(spark, location)
     return changed_since(cat.person, cursors.get(("movies", "person")))
 
 
 def changed_genres(spark: SparkSession, location: str) -> DataFrame:
+    """Genres edited since the (movies, genre) cursor: id and updated_at."""
     cat, cursors = _catalog(spark, location), _cursors(spark, location)
     return changed_since(cat.genre, cursors.get(("movies", "genre")))
 
 
 def changes_in_order(spark: SparkSession, location: str) -> DataFrame:
+    """Changed films numbered oldest edit first (ties by id, NULL times last)."""
     return rank_changes(changed_films(spark, location))
 
 
 def changed_with_lookback(spark: SparkSession, location: str, lookback_micros: int = DAY_MICROS) -> DataFrame:
+    """Changed films with the cursor moved back by a margin (one day), re-reading ties and late commits."""
     cat, cursors = _catalog(spark, location), _cursors(spark, location)
     return changed_since(cat.film_work, cursors.get(("movies", "film_work")), lookback_micros=lookback_micros)
 
 
 def resume_from_cursor(spark: SparkSession, location: str) -> DataFrame:
+    """Every stored (index, source) pair with the rows changed since its own cursor."""
     cat, cursors = _catalog(spark, location), _cursors(spark, location)
     return change_set(cat, cursors, _entity_pairs(cursors))
 
 
 def advance_cursor(spark: SparkSession, location: str) -> DataFrame:
+    """The cursor each pair would move to after this run: newest edit read, or unchanged."""
     cat, cursors = _catalog(spark, location), _cursors(spark, location)
     changes = change_set(cat, cursors, _entity_pairs(cursors))
     stored = read_cursor_table(spark, location).dropDuplicates(["index", "source"])
@@ -113,6 +120,7 @@ def advance_cursor(spark: SparkSession, location: str) -> DataFrame:
 
 
 def format_cursors(spark: SparkSession, location: str) -> DataFrame:
+    """Stored cursors as whole-second text and that text read back."""
     ensure_job_conf(spark)
     text = format_cursor("cursor")
     return (read_cursor_table(spark, location).dropDuplicates(["index", "source"])
@@ -120,37 +128,45 @@ def format_cursors(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sync_backlog(spark: SparkSession, location: str) -> DataFrame:
+    """Per pair: rows waiting beyond the cursor, the newest of them, and rows no cursor scan can see."""
     return reports.sync_backlog(spark, _catalog(spark, location), _cursors(spark, location))
 
 
 def unsyncable_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Entity rows without updated_at, which only a full load indexes."""
     return reports.unsyncable_rows(_catalog(spark, location))
 
 
 def late_arrivals(spark: SparkSession, location: str) -> DataFrame:
+    """Change records that arrived after a cursor had passed their edit time."""
     ensure_job_conf(spark)
     return reports.late_arrivals(spark, read_change_feed(spark, location), _cursors(spark, location))
 
 
 def latest_changes(spark: SparkSession, location: str) -> DataFrame:
+    """The change feed reduced to the latest edit, record count and first arrival per row."""
     ensure_job_conf(spark)
     return reports.latest_changes(read_change_feed(spark, location))
 
 
 # -- documents -------------------------------------------------------------------
 def movie_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Valid movie documents of the whole catalogue."""
     return documents(_catalog(spark, location), "movies")
 
 
 def person_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Valid person documents of the whole catalogue."""
     return documents(_catalog(spark, location), "persons")
 
 
 def genre_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Valid genre documents of the whole catalogue."""
     return documents(_catalog(spark, location), "genres")
 
 
 def validate_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every candidate document of the three indexes with the rules it breaks."""
     return reports.validation(_catalog(spark, location))
 
 
@@ -162,14 +178,17 @@ def rejected_documents(spark: SparkSession, location: str) -> DataFrame:
 
 
 def reject_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Rejected documents per index and error, and their share of the index."""
     return reports.reject_counts(spark, _catalog(spark, location))
 
 
 def documents_to_json(spark: SparkSession, location: str) -> DataFrame:
+    """Every valid document of the three indexes as JSON."""
     return _all_json(_catalog(spark, location))
 
 
 def coerce_types(spark: SparkSession, location: str) -> DataFrame:
+    """Film fields cast to the movie document's types, flagging values that do not fit."""
     films = _catalog(spark, location).film_work
     rating, failed = coerce("rating", T.DoubleType())
     return films.select(F.col("id").cast("string").alias("id"), rating.alias("imdb_rating"),
@@ -178,62 +197,76 @@ def coerce_types(spark: SparkSession, location: str) -> DataFrame:
 
 
 def pick_director(spark: SparkSession, location: str) -> DataFrame:
+    """The one director name a movie document shows, per film."""
     return reports.film_credit_arrays(_catalog(spark, location)).select("id", "director")
 
 
 def default_empty_arrays(spark: SparkSession, location: str) -> DataFrame:
+    """Per film, actor and writer names and records, [] rather than NULL."""
     return reports.film_credit_arrays(_catalog(spark, location)).select(
         "id", "actors_names", "writers_names", "actors", "writers")
 
 
 def names_by_role(spark: SparkSession, location: str) -> DataFrame:
+    """Per film, director, actor and writer names (namesakes collapsed)."""
     return reports.film_credit_arrays(_catalog(spark, location)).select(
         "id", "director_names", "actors_names", "writers_names")
 
 
 def people_by_role(spark: SparkSession, location: str) -> DataFrame:
+    """Per film, actor and writer (id, name) records (namesakes kept apart)."""
     return reports.film_credit_arrays(_catalog(spark, location)).select("id", "actors", "writers")
 
 
 def person_film_join(spark: SparkSession, location: str) -> DataFrame:
+    """Each person with each credit row and its film title; uncredited persons once."""
     return reports.person_film_join(_catalog(spark, location))
 
 
 def genre_film_join(spark: SparkSession, location: str) -> DataFrame:
+    """Each genre with each film link and its title; unlinked genres once."""
     return reports.genre_film_join(_catalog(spark, location))
 
 
 def collect_distinct(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct genre names per film and roles per person, with a NULL-or-missing flag."""
     return reports.collected_values(_catalog(spark, location))
 
 
 def filmography(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct (id, title) films of every person and genre."""
     return reports.filmographies(_catalog(spark, location))
 
 
 def group_by_entity(spark: SparkSession, location: str) -> DataFrame:
+    """One row per film, person and genre with its label, update time and link count."""
     return reports.group_by_entity(_catalog(spark, location))
 
 
 def pack_pairs(spark: SparkSession, location: str) -> DataFrame:
+    """Each credit with `person_id,full_name` packed into one text."""
     return reports.packed_credits(_catalog(spark, location))
 
 
 def unpack_pairs(spark: SparkSession, location: str) -> DataFrame:
+    """Packed credit texts unpacked into whole (id, name) records."""
     return reports.unpacked_credits(_catalog(spark, location))
 
 
 def unpack_pairs_truncated(spark: SparkSession, location: str) -> DataFrame:
+    """Packed credit texts unpacked with names cut at their first comma."""
     return reports.unpacked_credits(_catalog(spark, location), truncate=True)
 
 
 # -- propagation -----------------------------------------------------------------
 def films_of_changed_persons(spark: SparkSession, location: str) -> DataFrame:
+    """Existing films linked to a person changed since the (movies, person) cursor."""
     cat, cursors = _catalog(spark, location), _cursors(spark, location)
     return reports.films_of_changed(cat, "person", cursors.get(("movies", "person")))
 
 
 def films_of_changed_genres(spark: SparkSession, location: str) -> DataFrame:
+    """Existing films linked to a genre changed since the (movies, genre) cursor."""
     cat, cursors = _catalog(spark, location), _cursors(spark, location)
     return reports.films_of_changed(cat, "genre", cursors.get(("movies", "genre")))
 
@@ -243,21 +276,25 @@ def _movie_changes(cat: Catalog, cursors: dict) -> DataFrame:
 
 
 def affected_films(spark: SparkSession, location: str) -> DataFrame:
+    """Every film whose movie document the stored cursors say must be rebuilt."""
     cat, cursors = _catalog(spark, location), _cursors(spark, location)
     return affected_ids(cat, _movie_changes(cat, cursors), "movies")
 
 
 def restrict_to_ids(spark: SparkSession, location: str) -> DataFrame:
+    """Film rows named by film_work records of the change feed."""
     cat = _catalog(spark, location)
     ids = read_change_feed(spark, location).where(F.col("source") == "film_work").select("id")
     return restrict(cat.film_work, ids)
 
 
 def affected_films_estimate(spark: SparkSession, location: str) -> DataFrame:
+    """A cheap approximate count of affected films, and the exact count of changed films."""
     return reports.affected_films_estimate(_catalog(spark, location), _cursors(spark, location))
 
 
 def change_fanout(spark: SparkSession, location: str) -> DataFrame:
+    """Per person and genre: films an edit would rebuild, and link rows."""
     return reports.change_fanout(_catalog(spark, location))
 
 
@@ -269,6 +306,7 @@ def movies_to_reindex(spark: SparkSession, location: str) -> DataFrame:
 
 
 def legacy_movie_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Movie documents of the affected films as the old comma-packed records built them, for migration comparisons."""
     cat, cursors = _catalog(spark, location), _cursors(spark, location)
     ids = materialise(affected_ids(cat, _movie_changes(cat, cursors), "movies"))
     docs = legacy_documents(cat, ids)
@@ -278,26 +316,31 @@ def legacy_movie_documents(spark: SparkSession, location: str) -> DataFrame:
 
 # -- synchronisation ---------------------------------------------------------------
 def sync_movies(spark: SparkSession, location: str) -> DataFrame:
+    """One incremental run of the movies index into a fresh store seeded with the stored cursors; the documents it wrote."""
     result = sync(spark, _catalog(spark, location), _new_store(spark, location, "sync-movies"), ("movies",))
     return _run_docs(result, spark, "movies")
 
 
 def sync_persons(spark: SparkSession, location: str) -> DataFrame:
+    """One incremental run of the persons index; the documents it wrote."""
     result = sync(spark, _catalog(spark, location), _new_store(spark, location, "sync-persons"), ("persons",))
     return _run_docs(result, spark, "persons")
 
 
 def sync_genres(spark: SparkSession, location: str) -> DataFrame:
+    """One incremental run of the genres index; the documents it wrote."""
     result = sync(spark, _catalog(spark, location), _new_store(spark, location, "sync-genres"), ("genres",))
     return _run_docs(result, spark, "genres")
 
 
 def sync_all(spark: SparkSession, location: str) -> DataFrame:
+    """One synchronisation tick of all three indexes; (index, id, doc) of what it wrote."""
     result = sync(spark, _catalog(spark, location), _new_store(spark, location, "sync-all"))
     return _json_rows(result, spark)
 
 
 def full_reindex(spark: SparkSession, location: str) -> DataFrame:
+    """All three indexes rebuilt from every row into a fresh store; (index, id, doc)."""
     store = IndexStore(spark, new_work_folder(spark, "full-reindex"))
     return _json_rows(reindex_all(spark, _catalog(spark, location), store), spark)
 
@@ -322,6 +365,7 @@ def windowed_backfill(spark: SparkSession, location: str) -> DataFrame:
 
 
 def index_drift(spark: SparkSession, location: str) -> DataFrame:
+    """Movie documents whose content at the stored cursors differs from a full rebuild."""
     cat, cursors = _catalog(spark, location), _cursors(spark, location)
     return document_drift(documents(as_of_cursors(cat, cursors), "movies"), documents(cat, "movies"))
 
@@ -335,11 +379,13 @@ def _materialised_actions(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 
 def bulk_actions_job(spark: SparkSession, location: str) -> DataFrame:
+    """Every valid document as a bulk index action (_index, _id, _source)."""
     return reduce(DataFrame.unionByName, [
         bulk_actions(as_json(documents(_catalog(spark, location), index), index), index) for index in INDEXES])
 
 
 def bulk_batches_job(spark: SparkSession, location: str) -> DataFrame:
+    """Every valid document with the bulk request it goes in (100 movies per request)."""
     actions = _materialised_actions(spark, _all_json(_catalog(spark, location)))
     return bulk_batches(actions, {"movies": 100, "persons": None, "genres": None}).select("_index", "_id", "batch")
 
@@ -360,6 +406,7 @@ def _feed_stream(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_change_keys(spark: SparkSession, location: str) -> DataFrame:
+    """The change feed read as a stream until caught up: latest edit and record count per changed row."""
     ensure_job_conf(spark)
     folder = new_work_folder(spark, "change-keys")
     query = streams.stream_change_keys(_feed_stream(spark, location), folder, f"{folder}/_checkpoint")
@@ -368,6 +415,7 @@ def stream_change_keys(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_affected_films(spark: SparkSession, location: str) -> DataFrame:
+    """The change feed read as a stream until caught up: every film its records affect."""
     cat = _catalog(spark, location)
     folder = new_work_folder(spark, "stream-affected")
     query = streams.stream_affected_films(cat, _feed_stream(spark, location), folder, f"{folder}/_checkpoint")
@@ -389,33 +437,41 @@ def continuous_sync(spark: SparkSession, location: str) -> DataFrame:
 
 # -- catalogue health ----------------------------------------------------------------
 def dangling_links(spark: SparkSession, location: str) -> DataFrame:
+    """Link rows naming a missing film, person or genre, with their repeat count."""
     return reports.dangling_links(_catalog(spark, location))
 
 
 def distinct_credits(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct credit rows with the number of identical copies."""
     return reports.distinct_credits(_catalog(spark, location))
 
 
 def multi_director_films(spark: SparkSession, location: str) -> DataFrame:
+    """Films with several director names, and the one their document keeps."""
     return reports.multi_director_films(_catalog(spark, location))
 
 
 def namesakes(spark: SparkSession, location: str) -> DataFrame:
+    """Names shared by several persons, with the persons' ids."""
     return reports.namesakes(_catalog(spark, location))
 
 
 def largest_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The ten documents with most elements per index."""
     return reports.largest_documents(_catalog(spark, location))
 
 
 def role_variants(spark: SparkSession, location: str) -> DataFrame:
+    """Credit roles that match a document role only after trimming blanks and case."""
     return reports.role_variants(_catalog(spark, location))
 
 
 def genre_name_variants(spark: SparkSession, location: str) -> DataFrame:
+    """Genre names that collide once case and surrounding blanks are ignored."""
     return reports.genre_name_variants(_catalog(spark, location))
 
 
 def feed_lag(spark: SparkSession, location: str) -> DataFrame:
+    """Per feed source, how long after the edit change records arrive."""
     ensure_job_conf(spark)
     return reports.feed_lag(read_change_feed(spark, location))
