@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nestsync.functions.columns import coerce, format_cursor, parse_cursor
+from nestsync.functions import columns
 from nestsync.operators.changes import changed_since, rank_changes, restrict
 from nestsync.operators.cursors import advance_cursors, read_cursors
-from nestsync.operators.sinks import bulk_actions, bulk_batches, bulk_export as write_bulk_files, read_bulk_export
+from nestsync.operators import sinks
 from nestsync.plans import reports
 from nestsync.plans.documents import FIELDS, SCHEMAS, as_json, documents
 from nestsync.plans.store import IndexStore
@@ -33,6 +33,8 @@ from nestsync.streaming import feed as streams
 DAY_MICROS = 86_400_000_000
 # The two link tables; feed records naming them carry the film id and are ignored by cursor scans.
 LINK_SOURCES = ("person_film_work", "genre_film_work")
+# Documents per bulk request: at most 100 movies; persons and genres each in one request.
+BATCH_SIZES = {"movies": 100, "persons": None, "genres": None}
 
 
 def _catalog(spark: SparkSession, location: str) -> Catalog:
@@ -119,12 +121,12 @@ def advance_cursor(spark: SparkSession, location: str) -> DataFrame:
     return advance_cursors(stored, changes)
 
 
-def format_cursors(spark: SparkSession, location: str) -> DataFrame:
+def format_cursor(spark: SparkSession, location: str) -> DataFrame:
     """Stored cursors as whole-second text and that text read back."""
     ensure_job_conf(spark)
-    text = format_cursor("cursor")
+    text = columns.format_cursor("cursor")
     return (read_cursor_table(spark, location).dropDuplicates(["index", "source"])
-            .select("index", "source", text.alias("cursor_text"), parse_cursor(text).alias("parsed")))
+            .select("index", "source", text.alias("cursor_text"), columns.parse_cursor(text).alias("parsed")))
 
 
 def sync_backlog(spark: SparkSession, location: str) -> DataFrame:
@@ -190,7 +192,7 @@ def documents_to_json(spark: SparkSession, location: str) -> DataFrame:
 def coerce_types(spark: SparkSession, location: str) -> DataFrame:
     """Film fields cast to the movie document's types, flagging values that do not fit."""
     films = _catalog(spark, location).film_work
-    rating, failed = coerce("rating", T.DoubleType())
+    rating, failed = columns.coerce("rating", T.DoubleType())
     return films.select(F.col("id").cast("string").alias("id"), rating.alias("imdb_rating"),
                         F.col("title").cast("string").alias("title"),
                         F.col("description").cast("string").alias("description"), failed.alias("cast_failed"))
@@ -378,26 +380,26 @@ def _materialised_actions(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def bulk_actions_job(spark: SparkSession, location: str) -> DataFrame:
+def bulk_actions(spark: SparkSession, location: str) -> DataFrame:
     """Every valid document as a bulk index action (_index, _id, _source)."""
     return reduce(DataFrame.unionByName, [
-        bulk_actions(as_json(documents(_catalog(spark, location), index), index), index) for index in INDEXES])
+        sinks.bulk_actions(as_json(documents(_catalog(spark, location), index), index), index) for index in INDEXES])
 
 
-def bulk_batches_job(spark: SparkSession, location: str) -> DataFrame:
+def bulk_batches(spark: SparkSession, location: str) -> DataFrame:
     """Every valid document with the bulk request it goes in (100 movies per request)."""
     actions = _materialised_actions(spark, _all_json(_catalog(spark, location)))
-    return bulk_batches(actions, {"movies": 100, "persons": None, "genres": None}).select("_index", "_id", "batch")
+    return sinks.bulk_batches(actions, BATCH_SIZES).select("_index", "_id", "batch")
 
 
 def bulk_export(spark: SparkSession, location: str) -> DataFrame:
     """Run sync_all and deliver its documents as bulk request files; return the files read back."""
     rows = sync_all(spark, location)
     actions = _materialised_actions(spark, rows)
-    batched = bulk_batches(actions, {"movies": 100, "persons": None, "genres": None})
+    batched = sinks.bulk_batches(actions, BATCH_SIZES)
     folder = new_work_folder(spark, "bulk")
-    write_bulk_files(batched, folder)
-    return read_bulk_export(spark, folder)
+    sinks.bulk_export(batched, folder)
+    return sinks.read_bulk_export(spark, folder)
 
 
 # -- streaming ---------------------------------------------------------------------

@@ -11,7 +11,7 @@ JOBS = {
     "source_scan": jobs.source_scan, "changed_films": jobs.changed_films, "changed_persons": jobs.changed_persons,
     "changed_genres": jobs.changed_genres, "changes_in_order": jobs.changes_in_order,
     "changed_with_lookback": jobs.changed_with_lookback, "resume_from_cursor": jobs.resume_from_cursor,
-    "advance_cursor": jobs.advance_cursor, "format_cursor": jobs.format_cursors, "sync_backlog": jobs.sync_backlog,
+    "advance_cursor": jobs.advance_cursor, "format_cursor": jobs.format_cursor, "sync_backlog": jobs.sync_backlog,
     "movie_documents": jobs.movie_documents, "person_documents": jobs.person_documents,
     "genre_documents": jobs.genre_documents, "validate_documents": jobs.validate_documents,
     "rejected_documents": jobs.rejected_documents, "reject_counts": jobs.reject_counts,
@@ -26,7 +26,7 @@ JOBS = {
     "restrict_to_ids": jobs.restrict_to_ids, "reindex_by_ids": jobs.reindex_by_ids,
     "change_fanout": jobs.change_fanout, "unsyncable_rows": jobs.unsyncable_rows,
     "late_arrivals": jobs.late_arrivals, "latest_changes": jobs.latest_changes,
-    "bulk_actions": jobs.bulk_actions_job, "windowed_backfill": jobs.windowed_backfill,
+    "bulk_actions": jobs.bulk_actions, "windowed_backfill": jobs.windowed_backfill,
     "index_drift": jobs.index_drift,
     "legacy_movie_documents": jobs.legacy_movie_documents, "stream_change_keys": jobs.stream_change_keys,
     "stream_affected_films": jobs.stream_affected_films, "dangling_links": jobs.dangling_links,
