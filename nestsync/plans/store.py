@@ -8,7 +8,7 @@ Layout under one root folder, every table partitioned by `run`:
   overwrites a location it reads, and rewriting run N again (a retried run or
   a replayed micro-batch) replaces exactly what that run wrote.
 - `snapshots/<index>/upto=N/`: the current index as of run N, written by
-  `compact`. Reading the current index then combines the newest snapshot with
+  `compact` and trusted once `snapshot_log` records it. Reading the current index then combines the newest snapshot with
   the runs after it only, so the cost of a read stays bounded by the index
   size plus recent changes rather than growing with every run ever made.
 - `rejects/run=N/index=I/`: (id, error) of the documents of index I run N rejected.
@@ -170,11 +170,14 @@ class IndexStore:
         return upsert(snapshot, recent.select(*snapshot.columns))
 
     def _snapshot(self, index: str) -> tuple[int | None, DataFrame | None]:
-        snapshots = self._read("snapshots", index)
-        if snapshots is None:
+        """The newest snapshot recorded as complete, and its run."""
+        log = self._read("snapshot_log")
+        if log is None:
+            return None, None
+        base = log.where(F.col("index") == index).agg(F.max("upto")).first()[0]
+        if base is None:
             return None, None
-        base = snapshots.agg(F.max("upto")).first()[0]
-        return base, self._read("snapshots", index, f"upto={base}")
+        return int(base), self._read("snapshots", index, f"upto={base}")
 
     def compact(self, index: str) -> int | None:
         """Write the current index as a snapshot at the last committed run; returns that run.
@@ -182,14 +185,21 @@ class IndexStore:
         The snapshot goes to a new folder, so nothing being read is overwritten;
         later reads skip every run at or before it.
         """
-        run = self.last_run()
+        return self.compact_at(index, self.last_run())
+
+    def compact_at(self, index: str, run: int) -> int | None:
+        """Snapshot the index as of `run` (the newest run written, e.g. a micro-batch id)."""
         current = self.documents(index)
         if current is None or run < 0:
             return None
         base, _ = self._snapshot(index)
         if base is not None and base >= run:
             return base
-        current.write.parquet(self.path("snapshots", index, f"upto={run}"))
+        # The snapshot folder is only trusted once the log records it, so a retry
+        # may overwrite a folder left by an attempt that stopped half way.
+        current.write.mode("overwrite").parquet(self.path("snapshots", index, f"upto={run}"))
+        marker = self.spark.createDataFrame([(index, run)], "index string, upto bigint")
+        marker.write.mode("append").parquet(self.path("snapshot_log"))
         return run
 
     def rejects(self) -> DataFrame | None:

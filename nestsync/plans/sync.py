@@ -107,8 +107,13 @@ def rebuild(spark: SparkSession, cat: Catalog, store: IndexStore, run: int,
 
 
 def sync(spark: SparkSession, cat: Catalog, store: IndexStore, indexes=INDEXES,
-         lookback_micros: int = 0, through_micros: int | None = None) -> RunResult:
-    """One synchronisation run of the given indexes from their stored cursors."""
+         lookback_micros: int = 0, through_micros: int | None = None,
+         compact_every: int | None = None) -> RunResult:
+    """One synchronisation run of the given indexes from their stored cursors.
+
+    With `compact_every=N`, every Nth committed run also snapshots the indexes
+    it wrote, so reading an index never scans more than N runs of changes.
+    """
     cursors, last = store.state()
     pairs = index_pairs(indexes)
     run = last + 1
@@ -119,6 +124,9 @@ def sync(spark: SparkSession, cat: Catalog, store: IndexStore, indexes=INDEXES,
     old = cursor_frame(spark, {pair: cursors.get(pair) for pair in pairs})
     through = None if through_micros is None else datetime.fromtimestamp(through_micros / 1e6, timezone.utc)
     store.save_cursors(advance_cursors(old, changes), run, through)
+    if compact_every and run % compact_every == 0:
+        for index in indexes:
+            store.compact(index)
     return RunResult(run, True, written)
 
 

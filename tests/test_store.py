@@ -45,3 +45,14 @@ def test_duplicate_ids_in_one_run_fail(spark):
     else:
         raise AssertionError("a run holding one id twice was written")
     assert store.documents("movies") is None or store.documents("movies").where(F.col("id") == "a").count() == 0
+
+
+def test_periodic_compaction_during_sync_keeps_documents(spark):
+    from nestsync.plans.sync import sync
+    from tests.catalogue import FILMS, catalogue, cursors, day
+    store = IndexStore(spark, tempfile.mkdtemp(prefix="store-")).initialise(cursors(spark))
+    sync(spark, catalogue(spark), store, compact_every=1)
+    films = [(i, t, d, r, day("2021-06-10") if i == "f4" else u) for i, t, d, r, u in FILMS]
+    sync(spark, catalogue(spark, films=films), store, compact_every=1)
+    assert spark.read.parquet(f"{store.root}/snapshot_log").count() == 6
+    assert sorted(r["id"] for r in store.documents("movies").collect()) == ["f1", "f2", "f4"]
