@@ -23,7 +23,7 @@ from nestsync.operators.cursors import advance_cursors, cursor_frame
 from nestsync.operators.validate import rejects as reject_rows
 from nestsync.plans.documents import FIELDS, as_json, candidates, movie_candidates
 from nestsync.plans.store import IndexStore
-from nestsync.session import materialise
+from nestsync.session import ensure_job_conf, materialise
 from nestsync.sources.tables import ENTITY_SOURCES, Catalog
 
 # Sources whose edits change each index's documents.
@@ -197,6 +197,7 @@ def windowed_backfill(spark: SparkSession, cat: Catalog, store: IndexStore, firs
 
     Returns the number of windows run.
     """
+    ensure_job_conf(spark)
     done = store.cursor_table().where(F.col("index") == index).agg(F.max(F.unix_micros("through"))).first()[0]
     ends = [end for end in month_ends(first, last) if done is None or micros(end) > done]
     if not ends:

@@ -79,3 +79,15 @@ def test_change_keys_count_redelivered_copies_once_and_quarantine_missing_times(
     assert keys[("film_work", "f4")][1] == 1
     quarantined = spark.read.parquet(f"{root}/out/quarantine").select("change_id").collect()
     assert [r["change_id"] for r in quarantined] == [5]
+
+
+def test_streaming_sync_with_compaction_gives_the_same_indexes(spark):
+    cat = catalogue(spark)
+    root = tempfile.mkdtemp(prefix="stream-")
+    folder = land(spark, f"{root}/landing", FEED)
+    plain, compacted = IndexStore(spark, f"{root}/plain"), IndexStore(spark, f"{root}/compacted")
+    for store, every, ck in ((plain, None, "ck1"), (compacted, 1, "ck2")):
+        streams.sync_stream(cat, streams.read_feed_stream(spark, folder, options=NESTED, max_files_per_trigger=1),
+                            store, f"{root}/{ck}", available_now=True, compact_every=every).awaitTermination()
+    assert spark.read.parquet(f"{root}/compacted/snapshot_log").count() > 0
+    assert docs_of(spark, compacted) == docs_of(spark, plain)
