@@ -97,6 +97,9 @@ def rebuild(spark: SparkSession, cat: Catalog, store: IndexStore, run: int,
     for index, index_ids in ids.items():
         if index_ids is not None:
             index_ids = materialise(index_ids)
+            if index_ids.limit(1).count() == 0:
+                written[index] = None
+                continue
         cand = candidates(cat, index, index_ids).persist(StorageLevel.MEMORY_AND_DISK)
         store.write_documents(index, cand.where(F.size("errors") == 0).select(*FIELDS[index]), run)
         store.write_rejects(reject_rows(cand, index), run)
