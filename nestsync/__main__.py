@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m nestsync sync_all /data/catalogue --checkpoint-dir hdfs:///shared/nestsync
+    python -m nestsync sync_all /data/catalogue --checkpoint-dir /shared/nestsync
     python -m nestsync movie_documents /data/catalogue --output /data/out/movies
 
 Without --output the first rows are shown; with it the result is written as parquet.
