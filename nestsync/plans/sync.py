@@ -160,11 +160,10 @@ def full_reindex(spark: SparkSession, cat: Catalog, store: IndexStore) -> RunRes
 def reindex_ids(spark: SparkSession, cat: Catalog, store: IndexStore, ids: DataFrame,
                 index: str = "movies") -> RunResult:
     """Rebuild and upsert the documents of the given ids on demand; cursors keep their values."""
-    cursor_rows = store.cursor_table().select("index", "source", "cursor")
-    kept = cursor_rows.collect()
-    run = store.next_run()
+    cursors, last = store.state()
+    run = last + 1
     written = rebuild(spark, cat, store, run, {index: ids.select("id").distinct()})
-    store.save_cursors(spark.createDataFrame(kept, cursor_rows.schema), run)
+    store.save_cursors(cursor_frame(spark, cursors), run)
     return RunResult(run, True, written)
 
 
