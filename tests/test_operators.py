@@ -208,3 +208,28 @@ def test_feed_lag_against_exact_quantiles(spark):
         for q, name in ((0.5, "p50_seconds"), (0.95, "p95_seconds"), (0.99, "p99_seconds")):
             rank = np.searchsorted(lags, row[name], side="right") / len(lags)
             assert abs(rank - q) <= 0.01 + 1 / len(lags)
+
+
+def test_late_arrivals_against_brute_force(spark):
+    from nestsync.plans.reports import late_arrivals
+    from nestsync.sources.tables import CHANGE_FEED
+    d = lambda day, hour=0: datetime(2021, 6, day, hour)
+    feed = [
+        (1, "film_work", "f1", d(1), d(3)),          # edited before the cursor, arrived after it: late
+        (1, "film_work", "f1", d(1), d(3)),          # redelivered copy
+        (2, "film_work", "f2", d(1), d(1, 5)),       # arrived before the cursor
+        (3, "film_work", "f3", d(4), d(4, 1)),       # edited after the cursor: a scan finds it
+        (4, "person", "p1", d(2), d(9)),             # late for one person cursor only
+        (5, "person", "p2", None, d(9)),             # no edit time
+        (6, "person_film_work", "f1", d(1), d(9)),   # link-table record
+        (7, "genre", "g1", d(1), d(9)),              # its pair has no cursor
+    ]
+    cursors = {("movies", "film_work"): d(2), ("movies", "person"): d(3), ("persons", "person"): d(1),
+               ("genres", "genre"): None}
+    micros = {k: None if v is None else int((v - datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+              for k, v in cursors.items()}
+    got = sorted(tuple(r) for r in late_arrivals(spark, spark.createDataFrame(feed, CHANGE_FEED), micros)
+                 .select("index", "source", "change_id").collect())
+    want = sorted({(i, s, cid) for (i, s), c in cursors.items() if c is not None
+                   for cid, src, _, upd, ing in feed if src == s and upd is not None and upd <= c < ing})
+    assert got == want == [("movies", "film_work", 1), ("movies", "person", 4)]
