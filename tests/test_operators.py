@@ -233,3 +233,23 @@ def test_late_arrivals_against_brute_force(spark):
     want = sorted({(i, s, cid) for (i, s), c in cursors.items() if c is not None
                    for cid, src, _, upd, ing in feed if src == s and upd is not None and upd <= c < ing})
     assert got == want == [("movies", "film_work", 1), ("movies", "person", 4)]
+
+
+def test_namesakes_against_brute_force(spark):
+    from collections import defaultdict
+
+    from nestsync.plans.reports import namesakes
+    from nestsync.sources.tables import GENRE, GENRE_FILM_WORK, PERSON, PERSON_FILM_WORK, Catalog
+    # Made-up names: exact repeats, case and blank variants, Cyrillic, NULL.
+    names = ["Ann Lee", "Ann Lee", "ann lee", "Ann Lee ", "Юрий Ким", "Юрий Ким", "Юрий Ким", None, None, "Solo"]
+    people = [(f"p{n:02d}", name, None) for n, name in enumerate(names)]
+    empty = spark.createDataFrame([], FILM_WORK)
+    cat = Catalog(empty, spark.createDataFrame(people, PERSON), spark.createDataFrame([], GENRE),
+                  spark.createDataFrame([], PERSON_FILM_WORK), spark.createDataFrame([], GENRE_FILM_WORK))
+    groups = defaultdict(list)
+    for pid, name, _ in people:
+        if name is not None:
+            groups[name].append(pid)
+    want = sorted((n, sorted(ids), len(ids)) for n, ids in groups.items() if len(ids) >= 2)
+    got = sorted((r["full_name"], r["person_ids"], r["persons"]) for r in namesakes(cat).collect())
+    assert got == want and len(want) == 2
