@@ -61,6 +61,8 @@ def test_continuous_sync_equals_batch_rebuild_and_survives_restart(spark):
                                 f"{root}/ck2", available_now=False, interval="1 second")
     while not first.recentProgress or first.recentProgress[-1]["numInputRows"] == 0:
         first.awaitTermination(0.5)
+    while first.status.get("isTriggerActive"):
+        first.awaitTermination(0.1)
     first.stop()
     streams.sync_stream(cat, streams.read_feed_stream(spark, folder, options=NESTED, max_files_per_trigger=1), split,
                         f"{root}/ck2", available_now=True).awaitTermination()
