@@ -253,3 +253,12 @@ def test_namesakes_against_brute_force(spark):
     want = sorted((n, sorted(ids), len(ids)) for n, ids in groups.items() if len(ids) >= 2)
     got = sorted((r["full_name"], r["person_ids"], r["persons"]) for r in namesakes(cat).collect())
     assert got == want and len(want) == 2
+
+
+def test_unpack_pair_array_round_trip(spark):
+    from nestsync.functions.columns import unpack_pair_array
+    df = spark.createDataFrame([(["p1,Ann Lee", "p2,Bob Ray, Jr.", "p3,"],), ([],)], "packed array<string>")
+    rows = df.select(unpack_pair_array("packed").alias("whole"), unpack_pair_array("packed", truncate=True).alias("cut")).collect()
+    assert [(r["id"], r["name"]) for r in rows[0]["whole"]] == [("p1", "Ann Lee"), ("p2", "Bob Ray, Jr."), ("p3", "")]
+    assert [r["name"] for r in rows[0]["cut"]] == ["Ann Lee", "Bob Ray", ""]
+    assert rows[1]["whole"] == [] and rows[1]["cut"] == []
