@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from nestsync.llm.ranks import RunningRanks, first_ranks
 from nestsync.session import materialise
 
-CACHE_WORDS = 200_000  # words whose ids a task remembers
+CACHE_BYTES = 64 << 20  # of words and their ids that a Python worker remembers
+AT_ONCE = 100  # words encoded in one call
 
 
 class OpenSequences:
@@ -89,29 +90,78 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(plan, np.int64).reshape(-1, 5)
 
 
+class WordIds:
+    """The ids of texts as little-endian unsigned 32-bit numbers, from words remembered from task to task.
+
+    Where a vocabulary drops white space, ignores case and takes punctuation apart from
+    letters, a text's ids are those of its words and their closing punctuation in turn.
+    With other vocabularies whole texts are encoded.
+    """
+
+    latest: tuple[int, WordIds] | None = None
+
+    def __init__(self, tokenizer_json: str) -> None:
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[bytes, bytes] = {}
+        self.bytes = 0
+        self.by_word = bool(self.special) and self._whole("Some Wordings, one.") == b"".join(map(self._whole, ["some", "wordings", ",", "one", "."]))
+
+    @classmethod
+    def of(cls, tokenizer_json: str) -> WordIds:
+        """The one that this Python worker has used last, if it is for the same vocabulary."""
+        mark = hash(tokenizer_json)
+        if cls.latest is None or cls.latest[0] != mark:
+            cls.latest = (mark, cls(tokenizer_json))
+        return cls.latest[1]
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words together: a special token between them keeps them apart, which is faster than a call for each."""
+        mark = self.tokenizer.token_to_id(self.special[0])
+        for k in range(0, len(words), AT_ONCE):
+            part = words[k:k + AT_ONCE]
+            data = self._whole(self.special[0].join(w.decode() for w in part))
+            cuts = (4 * np.flatnonzero(np.frombuffer(data, "<u4") == mark)).tolist()
+            self.known.update(zip(part, [data[i:j] for i, j in zip([0, *(c + 4 for c in cuts)], [*cuts, len(data)])]))
+            self.bytes += len(data) + sum(map(len, part)) + 150 * len(part)
+
+    def __call__(self, text: str) -> bytes:
+        lower = text.encode().lower()
+        if not self.by_word or any(mark.encode().lower() in lower for mark in self.special):
+            return self._whole(text)
+        words = lower.split()
+        new = set(words).difference(self.known)
+        if new and self.bytes > CACHE_BYTES:
+            self.known.clear()
+            self.bytes, new = 0, set(words)
+        closed = {}
+        for word in new:
+            bare = word.rstrip(b".,;:!?")
+            if bare != word and bare[-1:].isalnum():
+                closed[word] = bare, word[len(bare):]
+        self._learn(list(new.difference(closed).union(*closed.values()).difference(self.known)))
+        for word, (bare, closing) in closed.items():
+            self.known[word] = self.known[bare] + self.known[closing]
+            self.bytes += 2 * len(word) + len(self.known[word]) + 150
+        return b"".join(map(self.known.__getitem__, words))
+
+
 def _tokenised(tokenizer_json, capacity: int, end_id: int, with_ids: bool):
     """Cut each text's ids, with the end id, into pieces and number those of one length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        import regex
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json.value)
-        task, ranks, known = TaskContext.get().partitionId(), RunningRanks(capacity + 1), {}
+        task, ranks, word_ids = TaskContext.get().partitionId(), RunningRanks(capacity + 1), WordIds.of(tokenizer_json.value)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            texts = [(t or "").encode().split() for t in batch.column("text").to_pylist()]
             rows = []
-            for row, words in enumerate(texts):
-                new = list(set(words).difference(known))
-                if new:
-                    if len(known) > CACHE_WORDS:
-                        known.clear()
-                        new = list(set(words))
-                    for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                        known[word] = np.array(found.ids, "<u4").tobytes()
-                ids = b"".join(map(known.__getitem__, words)) + end
+            for row, text in enumerate(batch.column("text").to_pylist()):
+                ids = word_ids(text or "") + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start:start + 4 * capacity]
                     rows.append((row, piece, start // 4, len(part) // 4, zlib.crc32(part), part if with_ids else b""))
