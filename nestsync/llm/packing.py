@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from nestsync.llm.ranks import RunningRanks, first_ranks
 from nestsync.session import materialise
 
-CACHE_BYTES = 64 << 20  # of words and their ids that a Python worker remembers
+CACHE_BYTES = 64 << 20  # of words and their ids that a task remembers
 AT_ONCE = 100  # words encoded in one call
 
 
@@ -91,15 +91,13 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> np.ndarray:
 
 
 class WordIds:
-    """The ids of texts as little-endian unsigned 32-bit numbers, from words remembered from task to task.
+    """The ids of texts as little-endian unsigned 32-bit numbers, from words remembered during a task.
 
     Where a vocabulary drops white space, ignores case and takes punctuation apart from
     letters, a text's ids are those of its words and their closing punctuation in turn.
     With other vocabularies whole texts are encoded.
     """
 
-    latest: tuple[int, WordIds] | None = None
-
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
@@ -109,14 +107,6 @@ class WordIds:
         self.bytes = 0
         self.by_word = bool(self.special) and self._whole("Some Wordings, one.") == b"".join(map(self._whole, ["some", "wordings", ",", "one", "."]))
 
-    @classmethod
-    def of(cls, tokenizer_json: str) -> WordIds:
-        """The one that this Python worker has used last, if it is for the same vocabulary."""
-        mark = hash(tokenizer_json)
-        if cls.latest is None or cls.latest[0] != mark:
-            cls.latest = (mark, cls(tokenizer_json))
-        return cls.latest[1]
-
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
@@ -156,7 +146,7 @@ def _tokenised(tokenizer_json, capacity: int, end_id: int, with_ids: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        task, ranks, word_ids = TaskContext.get().partitionId(), RunningRanks(capacity + 1), WordIds.of(tokenizer_json.value)
+        task, ranks, word_ids = TaskContext.get().partitionId(), RunningRanks(capacity + 1), WordIds(tokenizer_json.value)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
