@@ -2,7 +2,8 @@
 
 1. Every distinct shingle set gets 160 minima. Runs of five form 32 band keys;
    of each minimum only two bits are kept, packed into five longs.
-2. Sets that share a band key are compared with the smallest set of that bucket.
+2. Sets that share a band key are compared with the one of them that meets the most
+   others over all bands, so copies of a text are compared with that text.
    The bit counts of two packed signatures, corrected for chance matches,
    estimate their similarity and drop pairs that are clearly apart; the rest are
    confirmed on the whole sets.
@@ -167,11 +168,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     nodes = rows.join(equal.select("node"), F.col("row") == F.col("node")).select("node", "doc_id", "text_key", "n_shingles", "bits", "bands")
 
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last")
-    members = materialise(banded.join(buckets.select("band", "centre"), "band"), "buckets")
+    buckets = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = materialise(banded.join(buckets, "band"), "buckets")
     nodes = nodes.drop("bands")
 
-    stars = members.where("node > centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+    meets = members.groupBy("node").agg(F.sum("size").alias("meets"))  # a text that others were made from meets the most
+    centres = members.join(meets, "node").groupBy("band").agg(F.max(F.struct("meets", "node")).alias("most")).select("band", F.col("most.node").alias("centre"))
+    members = materialise(members.select("band", "node").join(centres, "band"), "centred")
+    stars = members.where("node <> centre").select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct()
     stars = (stars.join(nodes.select(F.col("node").alias("a"), F.struct("n_shingles", "bits").alias("x")), "a")
              .join(nodes.select(F.col("node").alias("b"), F.struct("n_shingles", "bits").alias("y")), "b")
              .where(_may_be_near("x", "y", percent)).select("a", "b"))
@@ -181,7 +185,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     centres = placed.where("node = centre").select("band", F.col("component").alias("main"))
     placed = materialise(placed.join(centres, "band").withColumn("outside", F.expr("component <> main")), "placed")
     open_buckets = placed.groupBy("band").agg(F.count("*").alias("n"), F.max("outside").alias("open")).where("open and n > 2").select("band")
-    rest = placed.join(open_buckets, "band").where("node > centre").join(nodes.select("node", "n_shingles", "bits"), "node")
+    rest = placed.join(open_buckets, "band").where("node <> centre").join(nodes.select("node", "n_shingles", "bits"), "node")
     missing = (rest.where("outside").alias("x").join(rest.alias("y"), "band")
                .where((F.col("x.component") != F.col("y.component")) & (~F.col("y.outside") | (F.col("x.node") < F.col("y.node"))))
                .where(_may_be_near("x", "y", percent))
