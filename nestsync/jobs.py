@@ -20,14 +20,14 @@ from nestsync.functions import columns
 from nestsync.operators.changes import changed_since, rank_changes, restrict
 from nestsync.operators.cursors import advance_cursors, read_cursors
 from nestsync.operators import sinks
-from nestsync.plans import reports
+from nestsync.plans import history, reports
 from nestsync.plans.documents import FIELDS, SCHEMAS, as_json, documents
 from nestsync.plans.store import IndexStore
 from nestsync.plans.sync import (
     INDEXES, RunResult, affected_ids, as_of_cursors, change_set, document_drift, full_reindex as reindex_all,
     legacy_documents, reindex_ids, sync, windowed_backfill as backfill, written_json)
 from nestsync.session import ensure_job_conf, materialise, new_work_folder
-from nestsync.sources.tables import ENTITY_SOURCES, Catalog, read_change_feed, read_cursor_table
+from nestsync.sources.tables import ENTITY_SOURCES, Catalog, read_change_feed, read_cursor_table, read_table
 from nestsync.streaming import feed as streams
 
 DAY_MICROS = 86_400_000_000
@@ -35,6 +35,8 @@ DAY_MICROS = 86_400_000_000
 LINK_SOURCES = ("person_film_work", "genre_film_work")
 # Documents per bulk request: at most 100 movies; persons and genres each in one request.
 BATCH_SIZES = {"movies": 100, "persons": None, "genres": None}
+# Bulk files are bounded for every index, so none grows with the catalogue.
+EXPORT_SIZES = {"movies": 100, "persons": 5000, "genres": 500}
 
 
 def _catalog(spark: SparkSession, location: str) -> Catalog:
@@ -311,9 +313,7 @@ def legacy_movie_documents(spark: SparkSession, location: str) -> DataFrame:
     """Movie documents of the affected films as the old comma-packed records built them, for migration comparisons."""
     cat, cursors = _catalog(spark, location), _cursors(spark, location)
     ids = materialise(affected_ids(cat, _movie_changes(cat, cursors), "movies"))
-    docs = legacy_documents(cat, ids)
-    # A single affected film made the old service's id list invalid SQL, so it produced nothing.
-    return docs.limit(0) if ids.limit(2).count() == 1 else docs
+    return legacy_documents(cat, ids)
 
 
 # -- synchronisation ---------------------------------------------------------------
@@ -394,14 +394,35 @@ def bulk_batches(spark: SparkSession, location: str) -> DataFrame:
 
 def bulk_export(spark: SparkSession, location: str) -> DataFrame:
     """Run sync_all and deliver its documents as bulk request files; return the files read back."""
-    rows = sync_all(spark, location)
-    actions = _materialised_actions(spark, rows)
-    batched = sinks.bulk_batches(actions, BATCH_SIZES)
     folder = new_work_folder(spark, "bulk")
-    sinks.bulk_export(batched, folder)
+
+    def deliver(rows: DataFrame) -> None:
+        sinks.bulk_export(sinks.bulk_batches(_materialised_actions(spark, rows), EXPORT_SIZES), folder)
+
+    result = sync(spark, _catalog(spark, location), _new_store(spark, location, "export"), deliver=deliver)
+    if not any(docs is not None for docs in result.documents.values()):
+        return spark.createDataFrame([], "_index string, _id string, _source string")
     return sinks.read_bulk_export(spark, folder)
 
 
+# -- past runs ---------------------------------------------------------------------
+def index_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Per index: documents stored, documents valid now, and valid ones that are not stored."""
+    return history.index_counts(_catalog(spark, location), read_table(spark, location, "index_documents"))
+
+
+def deleted_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Stored documents whose source row is gone, written as the store's list of documents to remove."""
+    store = _new_store(spark, location, "deletions")
+    return store.write_removals(history.deleted_documents(_catalog(spark, location), read_table(spark, location, "index_documents")))
+
+
+def reject_history(spark: SparkSession, location: str) -> DataFrame:
+    """Per past run, index and error code: documents rejected, their share of the run, and the share in the run before."""
+    ensure_job_conf(spark)
+    return history.reject_history(read_table(spark, location, "sync_runs"), read_table(spark, location, "sync_rejects"))
+
+
 # -- streaming ---------------------------------------------------------------------
 def _feed_stream(spark: SparkSession, location: str) -> DataFrame:
     return streams.read_feed_stream(spark, location, options={"pathGlobFilter": "content_changes.parquet"})
@@ -430,7 +451,7 @@ def continuous_sync(spark: SparkSession, location: str) -> DataFrame:
     cat = _catalog(spark, location)
     folder = new_work_folder(spark, "continuous")
     store = IndexStore(spark, f"{folder}/store")
-    query = streams.sync_stream(cat, _feed_stream(spark, location), store, f"{folder}/_checkpoint",
+    query = streams.sync_stream(lambda: Catalog.load(spark, location), _feed_stream(spark, location), store, f"{folder}/_checkpoint",
                                 available_now=True)
     query.awaitTermination()
     rows = streams.current_documents_json(store)

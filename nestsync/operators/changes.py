@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from nestsync.session import materialise
+
 
 def after_cursor(ts: Column | str, cursor_micros: int | None, lookback_micros: int = 0) -> Column:
     """Condition 'strictly after the cursor minus the look-back', compared in microseconds.
@@ -35,13 +37,15 @@ def rank_changes(changed: DataFrame, ts_col: str = "updated_at", key: str = "id"
     The order is global, so the rows are range-partitioned on the sort keys and
     sorted within each range. A row's position is its index inside its range
     plus the sizes of all earlier ranges; the size table has one row per
-    partition, so it is safe to broadcast.
+    partition, so it is safe to broadcast. The sorted rows are written once, since
+    a second evaluation may cut the ranges elsewhere.
     """
     order = [F.col(ts_col).asc_nulls_last(), F.col(key).asc()]
     numbered = (changed.repartitionByRange(*order).sortWithinPartitions(*order)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_local", F.monotonically_increasing_id()
                             - F.shiftleft(F.col("_part").cast("bigint"), 33)))
+    numbered = materialise(numbered, "ranked")
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))

@@ -79,7 +79,10 @@ def bulk_export(actions: DataFrame, folder: str) -> None:
 
 
 def read_bulk_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Read bulk files back as (_index, _id, _source), pairing each action with its document."""
+    """Read bulk files back as (_index, _id, _source), pairing each action with its document.
+
+    An action without a document, or a document without an action, fails the read.
+    """
     lines = (spark.read.text(folder)
              .select("value", F.col("index").alias("_folder_index"), F.col("_metadata.file_path").alias("_file")))
     actions = (lines.where(F.get_json_object("value", "$.index._id").isNotNull())
@@ -87,7 +90,10 @@ def read_bulk_export(spark: SparkSession, folder: str) -> DataFrame:
                        F.get_json_object("value", "$.index._id").alias("_id")))
     docs = (lines.where(F.get_json_object("value", "$.index._id").isNull())
             .select("_file", F.get_json_object("value", "$.id").alias("_id"), F.col("value").alias("_source")))
-    return actions.join(docs, ["_file", "_id"], "inner").select("_index", "_id", "_source")
+    paired = actions.join(docs, ["_file", "_id"], "full")
+    broken = F.raise_error(F.concat(F.lit("unpaired bulk line for id "), F.coalesce("_id", F.lit("?"))))
+    whole = F.col("_index").isNotNull() & F.col("_source").isNotNull()
+    return paired.select(F.when(whole, F.col("_index")).otherwise(broken.cast("string")).alias("_index"), "_id", "_source")
 
 
 def send_bulk(actions: DataFrame, send) -> None:

@@ -14,6 +14,8 @@ Layout under one root folder, every table partitioned by `run`:
 - `rejects/run=N/index=I/`: (id, error) of the documents of index I run N rejected.
 - `changes/run=N/`: the change set run N read, written once so the documents
   and the new cursors come from the same rows.
+- `stream_runs/`: the run number of every micro-batch of every stream. Batch runs and
+  streams draw their numbers from one sequence, so the newest version always wins.
 - `cursors/run=N/`: (index, source, cursor, through) saved as the last step of
   run N. A run is committed once its cursors are saved; a run that stopped
   before that is redone under the same number.
@@ -58,11 +60,14 @@ class IndexStore:
     def _write_run(self, df: DataFrame, run: int | None, *parts: str, by: tuple[str, ...] = ()) -> None:
         """Write (or rewrite) partition run=N of a table; other runs are untouched.
 
+        The partition is replaced as a whole, also by no rows at all.
+
         With run=None the rows carry their own `run` column and each run they
         name is rewritten. `by` adds partition columns below `run`.
         """
         if run is not None:
-            df = df.withColumn("run", F.lit(run).cast("bigint"))
+            df.write.mode("overwrite").parquet(self.path(*parts, f"run={run}"))
+            return
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run", *by).parquet(self.path(*parts)))
 
@@ -96,13 +101,15 @@ class IndexStore:
         Both come from one read of the cursor log, which holds one row per pair and run.
         """
         latest = self._latest_cursors()
+        batches = self._read("stream_runs")
+        streamed = -1 if batches is None else batches.agg(F.max("run")).first()[0]
         if latest is None:
-            return {}, -1
+            return {}, streamed
         rows = (latest.select("index", "source", F.unix_micros("cursor").alias("micros"), "_run")
                 .limit(MAX_CURSOR_ROWS + 1).collect())
         if len(rows) > MAX_CURSOR_ROWS:
             raise ValueError(f"cursor log holds more than {MAX_CURSOR_ROWS} pairs")
-        return {(r["index"], r["source"]): r["micros"] for r in rows}, max(r["_run"] for r in rows)
+        return {(r["index"], r["source"]): r["micros"] for r in rows}, max(streamed, *(r["_run"] for r in rows))
 
     def cursors(self) -> dict[tuple[str, str], int | None]:
         """Latest committed cursors as {(index, source): microseconds or None}."""
@@ -111,8 +118,20 @@ class IndexStore:
     def last_run(self) -> int:
         return self.state()[1]
 
-    def next_run(self) -> int:
-        return self.last_run() + 1
+    def run_of_batch(self, stream: str, batch: int) -> int:
+        """The run number of a stream's micro-batch: a new one after all others, or its own if it is replayed."""
+        log = self._read("stream_runs")
+        known = None if log is None else log.where((F.col("stream") == stream) & (F.col("batch") == batch)).agg(F.max("run")).first()[0]
+        if known is not None:
+            return known
+        run = self.last_run() + 1
+        self.spark.createDataFrame([(stream, batch, run)], "stream string, batch long, run long").write.mode("append").parquet(self.path("stream_runs"))
+        return run
+
+    def finished_through(self, index: str) -> int | None:
+        """The latest window end, in microseconds, that any run has saved for an index."""
+        log = self._read("cursors")
+        return None if log is None else log.where(F.col("index") == index).agg(F.max(F.unix_micros("through"))).first()[0]
 
     def save_cursors(self, cursors: DataFrame, run: int | None, through=None) -> None:
         """Commit run N by saving its cursors; pairs not given keep their value.
@@ -131,7 +150,8 @@ class IndexStore:
     def write_changes(self, changes: DataFrame, run: int) -> DataFrame | None:
         """Materialise a run's change set and return it read back (None when it is empty)."""
         self._write_run(changes, run, "changes")
-        return self._read("changes", f"run={run}")
+        written = self._read("changes", f"run={run}")
+        return None if written is None or written.isEmpty() else written
 
     # -- documents and rejects ----------------------------------------------
     def write_documents(self, index: str, docs: DataFrame, run: int | None) -> None:
@@ -145,8 +165,16 @@ class IndexStore:
         else:
             self._write_run(assert_unique(docs, "id"), run, "documents", index)
 
-    def write_rejects(self, rejects: DataFrame, run: int | None) -> None:
-        """Write (index, id, error) rows; each (run, index) partition is replaced as a whole."""
+    def write_rejects(self, rejects: DataFrame, run: int | None, index: str | None = None) -> None:
+        """Write (index, id, error) rows; the (run, index) partition is replaced as a whole.
+
+        Without a run or an index the rows name them.
+        """
+        if run is not None and index is not None:
+            rejects.select("id", "error").write.mode("overwrite").parquet(self.path("rejects", f"run={run}", f"index={index}"))
+            return
+        if run is not None:
+            rejects, run = rejects.withColumn("run", F.lit(run).cast("bigint")), None
         columns = ["index", "id", "error"] + (["run"] if run is None else [])
         self._write_run(rejects.select(*columns), run, "rejects", by=("index",))
 
@@ -202,5 +230,11 @@ class IndexStore:
         marker.write.mode("append").parquet(self.path("snapshot_log"))
         return run
 
+    def write_removals(self, removals: DataFrame) -> DataFrame:
+        """Save (index, id) of documents to remove where the next run finds them; returns the list read back."""
+        run = self.last_run() + 1
+        self._write_run(removals, run, "removals")
+        return self._read("removals", f"run={run}")
+
     def rejects(self) -> DataFrame | None:
         return self._read("rejects")

@@ -9,6 +9,7 @@ the rerun rewrites the same run, so nothing is lost or held twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from functools import reduce
@@ -58,6 +59,8 @@ def change_set(cat: Catalog, cursors: dict[tuple[str, str], int | None], pairs:
             F.when(after_cursor("updated_at", cursors.get((index, source)), lookback_micros), F.lit(index))
             for index in on_source]))
         parts.append(scan.select(F.explode(tags).alias("index"), F.lit(source).alias("source"), "id", "updated_at"))
+    if not parts:
+        return cat.film_work.sparkSession.createDataFrame([], "index string, source string, id string, updated_at timestamp")
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -102,7 +105,7 @@ def rebuild(spark: SparkSession, cat: Catalog, store: IndexStore, run: int,
                 continue
         cand = candidates(cat, index, index_ids).persist(StorageLevel.MEMORY_AND_DISK)
         store.write_documents(index, cand.where(F.size("errors") == 0).select(*FIELDS[index]), run)
-        store.write_rejects(reject_rows(cand, index), run)
+        store.write_rejects(reject_rows(cand, index), run, index)
         cand.unpersist()
         docs = store.run_documents(index, run)
         written[index] = docs.drop("run") if docs is not None else None
@@ -111,9 +114,12 @@ def rebuild(spark: SparkSession, cat: Catalog, store: IndexStore, run: int,
 
 def sync(spark: SparkSession, cat: Catalog, store: IndexStore, indexes=INDEXES,
          lookback_micros: int = 0, through_micros: int | None = None,
-         compact_every: int | None = None) -> RunResult:
+         compact_every: int | None = None, deliver: Callable[[DataFrame], None] | None = None) -> RunResult:
     """One synchronisation run of the given indexes from their stored cursors.
 
+    `deliver` gets the written documents as (index, id, doc) before the cursors are
+    saved: if it fails, the cursors stay and the next run delivers them again.
+
     With `compact_every=N`, every Nth committed run also snapshots the indexes
     it wrote, so reading an index never scans more than N runs of changes.
     """
@@ -124,6 +130,9 @@ def sync(spark: SparkSession, cat: Catalog, store: IndexStore, indexes=INDEXES,
     if changes is None:
         return RunResult(run, False, {})
     written = rebuild(spark, cat, store, run, {index: affected_ids(cat, changes, index) for index in indexes})
+    rows = written_json(RunResult(run, True, written), indexes)
+    if deliver and rows is not None:
+        deliver(rows)
     old = cursor_frame(spark, {pair: cursors.get(pair) for pair in pairs})
     through = None if through_micros is None else datetime.fromtimestamp(through_micros / 1e6, timezone.utc)
     store.save_cursors(advance_cursors(old, changes), run, through)
@@ -143,15 +152,17 @@ def written_json(result: RunResult, indexes=INDEXES) -> DataFrame | None:
 def full_reindex(spark: SparkSession, cat: Catalog, store: IndexStore) -> RunResult:
     """Rebuild every index from every source row into a fresh store, ignoring cursors.
 
-    The cursors saved with it are each source's greatest non-NULL updated_at.
+    The cursors saved with it are each source's greatest non-NULL updated_at, read
+    before the documents are built, so an edit made meanwhile is found by the next run.
     """
     if store.last_run() >= 0:
         raise ValueError(f"full reindex needs a fresh target, {store.root} is in use")
     run = 0
-    written = rebuild(spark, cat, store, run, {index: None for index in INDEXES})
     newest = reduce(DataFrame.unionByName, [
         cat.entity(source).agg(F.max("updated_at").alias("cursor")).select(F.lit(source).alias("source"), "cursor")
         for source in ENTITY_SOURCES])
+    newest = materialise(newest, "newest")
+    written = rebuild(spark, cat, store, run, {index: None for index in INDEXES})
     pairs = spark.createDataFrame(index_pairs(), "index string, source string")
     store.save_cursors(pairs.join(F.broadcast(newest), "source").select("index", "source", "cursor"), run)
     return RunResult(run, True, written)
@@ -200,7 +211,7 @@ def windowed_backfill(spark: SparkSession, cat: Catalog, store: IndexStore, firs
     Returns the number of windows run.
     """
     ensure_job_conf(spark)
-    done = store.cursor_table().where(F.col("index") == index).agg(F.max(F.unix_micros("through"))).first()[0]
+    done = store.finished_through(index)
     ends = [end for end in month_ends(first, last) if done is None or micros(end) > done]
     if not ends:
         return 0

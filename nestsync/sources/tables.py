@@ -27,6 +27,9 @@ GENRE = _schema(("id", S), ("name", S), ("description", S), ("updated_at", TS))
 PERSON_FILM_WORK = _schema(("film_work_id", S), ("person_id", S), ("role", S))
 GENRE_FILM_WORK = _schema(("film_work_id", S), ("genre_id", S))
 CURSORS = _schema(("index", S), ("source", S), ("cursor", TS))
+SYNC_RUNS = _schema(("run", L), ("index", S), ("started_at", TS), ("candidates", L))
+INDEX_DOCUMENTS = _schema(("index", S), ("id", S), ("run", L))
+SYNC_REJECTS = _schema(("run", L), ("index", S), ("id", S), ("error", S))
 CHANGE_FEED = _schema(("change_id", L), ("source", S), ("id", S), ("updated_at", TS), ("ingested_at", TS))
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -37,6 +40,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "genre_film_work": GENRE_FILM_WORK,
     "sync_state": CURSORS,
     "content_changes": CHANGE_FEED,
+    "sync_runs": SYNC_RUNS,
+    "index_documents": INDEX_DOCUMENTS,
+    "sync_rejects": SYNC_REJECTS,
 }
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -81,20 +87,28 @@ def table_path(location: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, location: str | None, name: str, fmt: str = "parquet",
-               options: dict | None = None, schema: T.StructType | None = None) -> DataFrame:
+               options: dict | None = None, schema: T.StructType | None = None,
+               predicates: list[str] | None = None) -> DataFrame:
     """Read one source table with its declared schema.
 
     For file formats, `location` is the folder holding `<name>.<fmt>`. For JDBC,
     pass `fmt="jdbc"` and the connection in `options` (url, dbtable, and for
     parallel reads partitionColumn/lowerBound/upperBound/numPartitions); a
     `{name}` in an option value is replaced by the table name, so one set of
-    options serves every table of a catalogue.
+    options serves every table of a catalogue. A table without a numeric or time
+    column is read in parallel with `predicates`: conditions that split its rows,
+    one for each partition. JSON and CSV are parsed with the declared schema.
     """
     declared = schema or SCHEMAS[name]
     resolved = {key: str(value).replace("{name}", name) for key, value in (options or {}).items()}
     reader = spark.read.format(fmt).options(**resolved)
-    if fmt == "jdbc":
+    if fmt == "jdbc" and predicates:
+        url, source = resolved.pop("url"), resolved.pop("dbtable")
+        df = spark.read.jdbc(url, source, predicates=predicates, properties=resolved)
+    elif fmt == "jdbc":
         df = reader.load()
+    elif fmt in ("json", "csv"):
+        df = reader.schema(declared).load(f"{location.rstrip('/')}/{name}.{fmt}")
     else:
         df = reader.load(f"{location.rstrip('/')}/{name}.{fmt}")
     return conform(df, declared, name)
@@ -135,9 +149,10 @@ class Catalog:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str, fmt: str = "parquet",
-             options: dict | None = None) -> "Catalog":
+             options: dict | None = None, predicates: dict[str, list[str]] | None = None) -> "Catalog":
+        """Read all five tables; `predicates` splits JDBC tables, by table name."""
         def read(name: str) -> DataFrame:
-            return read_table(spark, location, name, fmt, options)
+            return read_table(spark, location, name, fmt, options, predicates=(predicates or {}).get(name))
         return cls(read("film_work"), read("person"), read("genre"),
                    read("person_film_work"), read("genre_film_work"))
 
