@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 
 from nestsync.llm.words import hash_spans, slices, text_bytes, word_bounds
 
-END = 256  # follows a word's last byte; pieces that only end a word carry it
-SYMBOLS = 512
+SYMBOLS = 256
 LONG_WORD = 256  # bytes from which a word is counted on its own
 
 
@@ -32,23 +31,19 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def read_pieces(tokenizer_file: str, end_of_word: str = "</w>") -> list[tuple[int, ...]]:
-    """The pieces of a byte-level vocabulary as symbols."""
+def read_pieces(tokenizer_file: str, end_of_word: str = "</w>") -> list[bytes]:
+    """The distinct pieces of a byte-level vocabulary, without the mark of those that end a word."""
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = json.load(file)["model"]["vocab"]
-    alphabet, pieces = byte_alphabet(), []
-    for piece in vocabulary:
-        ends = piece.endswith(end_of_word)
-        body = piece.removesuffix(end_of_word) if ends else piece
-        if body and all(c in alphabet for c in body):
-            pieces.append((*(alphabet[c] for c in body), *([END] if ends else [])))
-    return pieces
+    alphabet = byte_alphabet()
+    pieces = {piece.removesuffix(end_of_word) for piece in vocabulary}
+    return sorted(bytes(alphabet[c] for c in piece) for piece in pieces if piece and all(c in alphabet for c in piece))
 
 
 class LongestMatch:
     """The automaton; `count` takes whole words, all of a batch in step."""
 
-    def __init__(self, pieces: list[tuple[int, ...]]) -> None:
+    def __init__(self, pieces: list[bytes]) -> None:
         child: dict[int, int] = {}
         depth, is_piece, parent, symbol = [0], [False], [0], [0]
         for piece in pieces:
@@ -97,10 +92,9 @@ class LongestMatch:
         order = np.argsort(starts - ends, kind="stable")  # longest first, so those still read are the first ones
         starts, length = starts[order], (ends - starts)[order]
         node, pieces = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
-        for k in range(int(length[0]) + 1 if len(length) else 0):
-            n = int(np.searchsorted(-length, -k, "right"))
-            symbol = np.where(length[:n] > k, data[np.minimum(starts[:n] + k, len(data) - 1)].astype(np.int64), END)
-            node[:n] = self._step(node[:n], symbol, pieces[:n])
+        for k in range(int(length[0]) if len(length) else 0):
+            n = int(np.searchsorted(-length, -k, "left"))  # words that have a byte k
+            node[:n] = self._step(node[:n], data[starts[:n] + k].astype(np.int64), pieces[:n])
         while (node > 0).any():
             at = np.flatnonzero(node > 0)
             pieces[at] += self.done[node[at]]
@@ -115,7 +109,7 @@ class LongestMatch:
             self.child = dict(zip(self.keys.tolist(), self.nodes.tolist()))
             self.fails, self.dones = self.fail.tolist(), self.done.tolist()
         node = pieces = 0
-        for s in (*word, END):
+        for s in word:
             while (to := self.child.get(node * SYMBOLS + s)) is None:
                 pieces += self.dones[node]
                 node = self.fails[node]
@@ -155,8 +149,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, n_words, n_tokens) of every document, by greedy longest match.
 
     Words are runs of characters other than ASCII white space; A-Z count as a-z. The
-    vocabulary is that of a byte-level tokenizer file whose word-final pieces end in
-    `</w>`. `docs` needs doc_id and text; other columns are ignored.
+    vocabulary is that of a byte-level tokenizer file; a piece may stand anywhere in a
+    word, also one that the file marks as word-final. `docs` needs doc_id and text; other columns are ignored.
 
     A null or empty text has no words and no tokens. A word that the vocabulary can't
     spell counts as one token. Repeated rows and rows without a doc_id are counted like

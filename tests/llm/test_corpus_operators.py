@@ -72,15 +72,22 @@ def test_token_counts_match_greedy_longest_match(docs, tokenizer):
     longest = max(map(len, pieces))
 
     def count(word):
-        symbols, at, n = (*word, token_counts.END), 0, 0
-        while at < len(symbols):
-            at = next(end for end in range(min(len(symbols), at + longest), at, -1) if symbols[at:end] in pieces)
+        at = n = 0
+        while at < len(word):
+            at = max(end for end in range(at + 1, min(len(word), at + longest) + 1) if word[at:end] in pieces)
             n += 1
         return n
 
     for k, r in by_id(token_counts.count_tokens(docs, tokenizer)).items():
         words = (TEXTS[k] or "").encode().lower().split()
-        assert (r["n_words"], r["n_tokens"]) == (len(words), sum(map(count, words)))
+        assert (r["n_words"], r["n_tokens"]) == (len(words), sum([count(w) for w in words]))
+
+
+def test_long_and_unspellable_words():
+    match = token_counts.LongestMatch([b"a", b"ab", b"b", b"abcd"])
+    words = [b"abcabab", b"ab", b"abcd", b"abz", b"abab" * 100]
+    data, ends = np.frombuffer(b"".join(words), np.uint8), np.cumsum([len(w) for w in words])
+    assert match.count(data, np.r_[0, ends[:-1]], ends).tolist() == [match.count_long(w) for w in words] == [1, 1, 1, 1, 200]
 
 
 def test_a_new_region_takes_rows_only_into_itself(spark):
