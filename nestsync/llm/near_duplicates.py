@@ -7,9 +7,9 @@
    The bit counts of two packed signatures, corrected for chance matches,
    estimate their similarity and drop pairs that are clearly apart; the rest are
    confirmed on the whole sets.
-3. Buckets whose sets are not all in one component yet get the comparisons that
-   are still missing, so no bucket or partner is capped, and a bucket of copies
-   never has its pairs listed.
+3. Where the sets of a bucket are not all in one component yet, the missing comparisons
+   are made in blocks that give links only. So no bucket or partner is capped, and
+   the pairs of a bucket are never listed.
 
 Two sets at exactly the threshold of 0.8 share no band key with a probability of
 3 in a million; closer ones are safer still.
@@ -30,6 +30,7 @@ from nestsync.llm.words import hashed_words, mix, shingles
 from nestsync.session import materialise
 
 BANDS, ROWS, KEPT_BITS = 32, 5, 2
+BLOCK = 1000  # sets of each side that are compared in one go
 MINIMA = BANDS * ROWS
 LONGS = MINIMA * KEPT_BITS // 64
 _random = np.random.Generator(np.random.PCG64(11))
@@ -129,19 +130,71 @@ def _may_be_near(a: str, b: str, percent: int) -> Column:
     return (100 * small >= percent * large) & (MINIMA - apart >= least_matches(percent))
 
 
+def _with_sets(asked: DataFrame, nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """(node, shingles) of the asked nodes, from their whole texts."""
+    asked = materialise(nodes.join(asked.distinct(), "node").select("node", "doc_id", "text_key"), "asked")
+    texts = docs.alias("d").join(asked.alias("n"), (F.col("d.text_key") == F.col("n.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("n.doc_id")))
+    return materialise(texts.select("node", "text").mapInArrow(_whole_sets(size), "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the (a, b) pairs whose whole shingle sets are as similar as asked."""
     pairs = materialise(pairs, "pairs")
     if pairs.isEmpty():
         return pairs
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    asked = materialise(nodes.join(asked, "node").select("node", "doc_id", "text_key"), "asked")
-    texts = docs.alias("d").join(asked.alias("n"), (F.col("d.text_key") == F.col("n.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("n.doc_id")))
-    sets = materialise(texts.select("node", "text").mapInArrow(_whole_sets(size), "node long, shingles array<long>"), "sets")
+    sets = _with_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs, size)
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b").distinct()
+    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+
+
+def _links_in_block(percent: int):
+    """Compare the asking sets of a block with its others; one link to each component is enough."""
+    def run(block: pa.Table) -> pa.Table:
+        asks = block.column("asks").to_numpy().astype(bool)
+        node, component = block.column("node").to_numpy(), block.column("component").to_numpy()
+        lists = block.column("shingles").combine_chunks()
+        values, size = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+        at = np.r_[0, np.cumsum(size)]
+        others = np.flatnonzero(~asks)
+        found = np.concatenate([np.zeros(0, np.int64), *(values[at[i]:at[i + 1]] for i in others)])
+        order = np.argsort(found)
+        owner, found = np.repeat(np.arange(len(others)), size[others])[order], found[order]
+        links = []
+        for i in np.flatnonzero(asks):
+            own = values[at[i]:at[i + 1]]
+            first, last = np.searchsorted(found, own), np.searchsorted(found, own, "right")
+            n = last - first
+            places = np.repeat(first - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
+            shared = np.bincount(owner[places], minlength=len(others))
+            near = others[(100 + percent) * shared >= percent * (size[i] + size[others])]
+            near = near[component[near] != component[i]]
+            links += [(node[i], node[j]) for j in near[np.unique(component[near], return_index=True)[1]]]
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+
+    return run
+
+
+def _missing_links(placed: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between sets that share a bucket but no component yet.
+
+    Of each centre's buckets, the sets outside the centre's component ask all others. Both
+    sides are cut into blocks that meet pairwise, so neither a group nor its pairs ever
+    come together: only links leave a block.
+    """
+    open_buckets = placed.groupBy("band").agg(F.count("*").alias("n"), F.max("outside").alias("open")).where("open and n > 2").select("band")
+    rest = materialise(placed.join(open_buckets, "band").where("node <> centre").select("centre", "node", "component", "outside").distinct(), "open")
+    if rest.isEmpty():
+        return rest.selectExpr("node a", "node b")
+    blocks = rest.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("of_others"), F.ceil(F.count_if("outside") / BLOCK).alias("of_asking")).where("of_asking > 0")
+    rest = rest.join(blocks, "centre")
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    asking = rest.where("outside").select("centre", own("of_asking").alias("x"), every("of_others").alias("y"), "node", "component", F.lit(True).alias("asks"))
+    others = rest.select("centre", every("of_asking").alias("x"), own("of_others").alias("y"), "node", "component", F.lit(False).alias("asks"))
+    both = asking.union(others).join(_with_sets(rest.select("node"), nodes, docs, size), "node")
+    return both.groupBy("centre", "x", "y").applyInArrow(_links_in_block(percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -184,13 +237,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     placed = members.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     centres = placed.where("node = centre").select("band", F.col("component").alias("main"))
     placed = materialise(placed.join(centres, "band").withColumn("outside", F.expr("component <> main")), "placed")
-    open_buckets = placed.groupBy("band").agg(F.count("*").alias("n"), F.max("outside").alias("open")).where("open and n > 2").select("band")
-    rest = placed.join(open_buckets, "band").where("node <> centre").join(nodes.select("node", "n_shingles", "bits"), "node")
-    missing = (rest.where("outside").alias("x").join(rest.alias("y"), "band")
-               .where((F.col("x.component") != F.col("y.component")) & (~F.col("y.outside") | (F.col("x.node") < F.col("y.node"))))
-               .where(_may_be_near("x", "y", percent))
-               .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    more = _confirmed(missing, nodes, docs, shingle_words, percent)
+    more = _missing_links(placed, nodes, docs, shingle_words, percent)
     joined = connected_components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     groups = equal.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
