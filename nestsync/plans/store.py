@@ -14,6 +14,8 @@ Layout under one root folder, every table partitioned by `run`:
 - `rejects/run=N/index=I/`: (id, error) of the documents of index I run N rejected.
 - `changes/run=N/`: the change set run N read, written once so the documents
   and the new cursors come from the same rows.
+- `staged/`: documents a backfill has built and not yet committed; `backfill_log` records
+  those that are complete.
 - `stream_runs/`: the run number of every micro-batch of every stream. Batch runs and
   streams draw their numbers from one sequence, so the newest version always wins.
 - `cursors/run=N/`: (index, source, cursor, through) saved as the last step of
@@ -23,6 +25,8 @@ Layout under one root folder, every table partitioned by `run`:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +40,7 @@ CURSOR_LOG = T.StructType([
     T.StructField("index", T.StringType()), T.StructField("source", T.StringType()),
     T.StructField("cursor", T.TimestampType()), T.StructField("through", T.TimestampType()),
 ])
+BACKFILLS = "index string, through long, final_run long, folder string"
 
 
 class IndexStore:
@@ -109,7 +114,7 @@ class IndexStore:
                 .limit(MAX_CURSOR_ROWS + 1).collect())
         if len(rows) > MAX_CURSOR_ROWS:
             raise ValueError(f"cursor log holds more than {MAX_CURSOR_ROWS} pairs")
-        return {(r["index"], r["source"]): r["micros"] for r in rows}, max(streamed, *(r["_run"] for r in rows))
+        return {(r["index"], r["source"]): r["micros"] for r in rows}, max([streamed, *(r["_run"] for r in rows)])
 
     def cursors(self) -> dict[tuple[str, str], int | None]:
         """Latest committed cursors as {(index, source): microseconds or None}."""
@@ -153,6 +158,30 @@ class IndexStore:
         written = self._read("changes", f"run={run}")
         return None if written is None or written.isEmpty() else written
 
+    # -- backfills -----------------------------------------------------------
+    def new_stage(self) -> str:
+        """A new folder, named below the root, for what a backfill builds."""
+        return self.path("staged", uuid.uuid4().hex)
+
+    def staged(self, folder: str, name: str) -> DataFrame | None:
+        return self._read(folder.removeprefix(f"{self.root}/"), name)
+
+    def record_backfill(self, index: str, through: int, months: int, last_run: int, folder: str) -> None:
+        """Record that all documents of a backfill of `months` runs after `last_run` are staged."""
+        row = (index, through, last_run + months, folder.removeprefix(f"{self.root}/"))
+        self.spark.createDataFrame([row], BACKFILLS).write.mode("append").parquet(self.path("backfill_log"))
+
+    def staged_backfill(self, index: str, through: int, months: int, last_run: int) -> str | None:
+        """What an unfinished backfill with `months` runs to go has staged; None if another run has followed it.
+
+        Runs are numbered without gaps, so its final run keeps its number only while no other run intervenes.
+        """
+        log = self._read("backfill_log")
+        if log is None:
+            return None
+        same = (F.col("index") == index) & (F.col("through") == through) & (F.col("final_run") == last_run + months)
+        return log.where(same).agg(F.max("folder")).first()[0]
+
     # -- documents and rejects ----------------------------------------------
     def write_documents(self, index: str, docs: DataFrame, run: int | None) -> None:
         """Upsert: append run N's documents; ids must be unique within a run.

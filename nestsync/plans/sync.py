@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -93,8 +92,8 @@ def rebuild(spark: SparkSession, cat: Catalog, store: IndexStore, run: int,
             ids: dict[str, DataFrame | None]) -> dict[str, DataFrame]:
     """Rebuild and upsert the documents of the given ids, writing their rejects; returns the written documents.
 
-    Per index, the affected ids are materialised once, the candidates are kept
-    for the two writes (documents, then rejects) and released.
+    Per index, the affected ids and then the candidates are written once, so documents
+    and rejects come from the same rows and a lost executor costs no rebuild.
     """
     written = {}
     for index, index_ids in ids.items():
@@ -103,10 +102,9 @@ def rebuild(spark: SparkSession, cat: Catalog, store: IndexStore, run: int,
             if index_ids.limit(1).count() == 0:
                 written[index] = None
                 continue
-        cand = candidates(cat, index, index_ids).persist(StorageLevel.MEMORY_AND_DISK)
+        cand = materialise(candidates(cat, index, index_ids), "candidates")
         store.write_documents(index, cand.where(F.size("errors") == 0).select(*FIELDS[index]), run)
         store.write_rejects(reject_rows(cand, index), run, index)
-        cand.unpersist()
         docs = store.run_documents(index, run)
         written[index] = docs.drop("run") if docs is not None else None
     return written
@@ -194,19 +192,18 @@ def micros(ts: datetime) -> int:
 
 
 def windowed_backfill(spark: SparkSession, cat: Catalog, store: IndexStore, first: datetime, last: datetime,
-                      index: str = "movies") -> int:
+                      index: str = "movies", months_per_commit: int = 12) -> int:
     """Backfill an index window by window, one window per calendar month of edits.
 
     Window k is the incremental run that sees edits up to the end of month k:
     it rebuilds the documents its edits affect, and its cursors are saved as
-    run k. Rather than rescanning the tables once per month, one plan tags
-    every changed row with the window that picks it up (its month, or the
-    first pending window for older rows), finds the affected documents of all
-    windows at once and rebuilds each document once, in the last window that
-    touches it; earlier versions would be superseded by it anyway. Documents
-    and rejects of all windows are written first, then the cursors of every
-    window, each with the window's end as `through`. A restarted backfill
-    resumes at the first window whose cursors were not saved.
+    run k. Rather than rescanning the tables once per month, one plan builds the
+    documents of all windows (see `stage_backfill`). They are then committed
+    `months_per_commit` months at a time: documents, rejects, then the cursors of
+    each of these windows, with the window's end as `through`.
+
+    A restarted backfill goes on at the first month whose cursors were not saved. It
+    takes the documents already built, unless another run has followed since.
 
     Returns the number of windows run.
     """
@@ -215,47 +212,57 @@ def windowed_backfill(spark: SparkSession, cat: Catalog, store: IndexStore, firs
     ends = [end for end in month_ends(first, last) if done is None or micros(end) > done]
     if not ends:
         return 0
-    cursors, last = store.state()
-    base = last + 1
+    cursors, last_run = store.state()
+    base = last_run + 1
     pairs = index_pairs((index,))
-    start_year, start_month = ends[0].year, ends[0].month
-    window = F.greatest(F.lit(0), (F.year("updated_at") - start_year) * 12 + F.month("updated_at") - start_month)
-    pending = change_set(cat, cursors, pairs, through_micros=micros(ends[-1])).withColumn("window", window)
-    changes = store.write_changes(pending, base)
-    if changes is not None:
-        # Affected documents per window, and the last window that touches each.
-        affected = affected_windows(cat, changes, index)
-        last_touch = affected.groupBy("id").agg(F.max("window").alias("window"))
-        cand = candidates(cat, index, materialise(last_touch.select("id"))).join(last_touch, "id")
-        cand = (cand.withColumn("run", (F.lit(base) + F.col("window")).cast("bigint"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
-        store.write_documents(index, cand.where(F.size("errors") == 0).select(*FIELDS[index], "run"), None)
-        store.write_rejects(reject_rows(cand, index, carry=("run",)), None)
-        cand.unpersist()
+    folder = store.staged_backfill(index, micros(ends[-1]), len(ends), last_run)
+    if folder is None:
+        folder = stage_backfill(cat, store, cursors, ends, base, index)
+    cand = store.staged(folder, "candidates")
 
     # Cursors of every window: the newest edit seen up to it, carried forward.
     grid = spark.createDataFrame(
-        [(i, s, w, micros(end), cursors.get((i, s))) for w, end in enumerate(ends) for i, s in pairs],
-        "index string, source string, window int, through_micros long, start_micros long")
-    if changes is None:
-        newest = spark.createDataFrame([], "index string, source string, window int, _newest timestamp")
-    else:
-        newest = changes.groupBy("index", "source", "window").agg(F.max("updated_at").alias("_newest"))
-    upto = Window.partitionBy("index", "source").orderBy("window").rowsBetween(Window.unboundedPreceding, 0)
-    saved = (grid.join(newest, ["index", "source", "window"], "left")
-             .withColumn("_seen", F.max("_newest").over(upto))
-             .select("index", "source",
-                     F.greatest(F.timestamp_micros("start_micros"), F.col("_seen")).alias("cursor"),
-                     F.timestamp_micros("through_micros").alias("through"),
-                     (F.lit(base) + F.col("window")).cast("bigint").alias("run")))
-    store.save_cursors(saved, None)
+        [(i, s, base + w, micros(end), cursors.get((i, s))) for w, end in enumerate(ends) for i, s in pairs],
+        "index string, source string, run long, through_micros long, start_micros long")
+    newest = store.staged(folder, "changes").groupBy("index", "source", "run").agg(F.max("updated_at").alias("_newest"))
+    upto = Window.partitionBy("index", "source").orderBy("run").rowsBetween(Window.unboundedPreceding, 0)
+    saved = materialise(grid.join(newest, ["index", "source", "run"], "left")
+                        .withColumn("_seen", F.max("_newest").over(upto))
+                        .select("index", "source",
+                                F.greatest(F.timestamp_micros("start_micros"), F.col("_seen")).alias("cursor"),
+                                F.timestamp_micros("through_micros").alias("through"), "run"), "cursors")
+    for start in range(base, base + len(ends), months_per_commit):
+        runs = F.col("run").between(start, start + months_per_commit - 1)
+        if cand is not None:
+            store.write_documents(index, cand.where(runs & (F.size("errors") == 0)).select(*FIELDS[index], "run"), None)
+            store.write_rejects(reject_rows(cand.where(runs), index, carry=("run",)), None)
+        store.save_cursors(saved.where(runs), None)
     return len(ends)
 
 
-def affected_windows(cat: Catalog, changes: DataFrame, index: str = "movies") -> DataFrame:
-    """(id, window) for every document a window's edits force to be rebuilt."""
+def stage_backfill(cat: Catalog, store: IndexStore, cursors: dict[tuple[str, str], int | None], ends: list[datetime],
+                   base: int, index: str) -> str:
+    """Build the documents of all windows in one plan, outside the index; returns the folder holding them.
+
+    Every changed row is tagged with the run of the window that picks it up (its month, or
+    the first one for older rows). A document is built once, for the last window that
+    touches it; earlier versions would be superseded by it anyway.
+    """
+    folder = store.new_stage()
+    month = F.greatest(F.lit(0), (F.year("updated_at") - ends[0].year) * 12 + F.month("updated_at") - ends[0].month)
+    pending = change_set(cat, cursors, index_pairs((index,)), through_micros=micros(ends[-1]))
+    pending.withColumn("run", (F.lit(base) + month).cast("bigint")).write.parquet(f"{folder}/changes")
+    last_touch = materialise(affected_runs(cat, store.staged(folder, "changes"), index).groupBy("id").agg(F.max("run").alias("run")))
+    cand = candidates(cat, index, last_touch.select("id")).join(last_touch, "id")
+    cand.write.partitionBy("run").parquet(f"{folder}/candidates")
+    store.record_backfill(index, micros(ends[-1]), len(ends), base - 1, folder)
+    return folder
+
+
+def affected_runs(cat: Catalog, changes: DataFrame, index: str = "movies") -> DataFrame:
+    """(id, run) for every document a run's edits force to be rebuilt."""
     def tagged(source: str) -> DataFrame:
-        return changes.where((F.col("index") == index) & (F.col("source") == source)).select("id", "window")
+        return changes.where((F.col("index") == index) & (F.col("source") == source)).select("id", "run")
     if index != "movies":
         return tagged(INDEX_SOURCES[index][0]).distinct()
     films = tagged("film_work")
@@ -264,7 +271,7 @@ def affected_windows(cat: Catalog, changes: DataFrame, index: str = "movies") ->
                                ("genre", cat.genre_film_work, "genre_id")):
         changed = tagged(source).distinct().withColumnRenamed("id", key)
         linked = links.select(key, "film_work_id").distinct().join(changed, key)
-        parts.append(linked.select(F.col("film_work_id").alias("id"), "window")
+        parts.append(linked.select(F.col("film_work_id").alias("id"), "run")
                      .join(cat.film_work.select("id"), "id", "left_semi"))
     return reduce(DataFrame.unionByName, parts).distinct()
 
