@@ -31,6 +31,7 @@ from nestsync.session import materialise
 
 BANDS, ROWS, KEPT_BITS = 32, 5, 2
 BLOCK = 1000  # sets of each side that are compared in one go
+FILTER_WORDS = 1 << 19  # longs in the bitmap that picks texts before they are joined
 MINIMA = BANDS * ROWS
 LONGS = MINIMA * KEPT_BITS // 64
 _random = np.random.Generator(np.random.PCG64(11))
@@ -130,10 +131,23 @@ def _may_be_near(a: str, b: str, percent: int) -> Column:
     return (100 * small >= percent * large) & (MINIMA - apart >= least_matches(percent))
 
 
+def _likely(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows of `docs` that may be among those asked, told by a bitmap of their hashed keys.
+
+    The bitmap has at most FILTER_WORDS rows whatever is asked, so it can be broadcast. It spares
+    most other texts the shuffle of the join that follows; the more is asked, the fewer it spares.
+    """
+    place = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(64 * FILTER_WORDS))
+    word, bit = F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(place % 64 as int))")
+    bitmap = asked.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    found = docs.select("*", place.alias("place"), word).join(F.broadcast(bitmap), "word")
+    return found.where(F.col("bits").bitwiseAND(bit) != 0).select(*docs.columns)
+
+
 def _with_sets(asked: DataFrame, nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """(node, shingles) of the asked nodes, from their whole texts."""
     asked = materialise(nodes.join(asked.distinct(), "node").select("node", "doc_id", "text_key"), "asked")
-    texts = docs.alias("d").join(asked.alias("n"), (F.col("d.text_key") == F.col("n.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("n.doc_id")))
+    texts = _likely(docs, asked).alias("d").join(asked.alias("n"), (F.col("d.text_key") == F.col("n.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("n.doc_id")))
     return materialise(texts.select("node", "text").mapInArrow(_whole_sets(size), "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
 
 
@@ -218,7 +232,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     equal = rows.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min("row").alias("node"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least"))
     equal = materialise(equal, "equal-sets")
-    nodes = rows.join(equal.select("node"), F.col("row") == F.col("node")).select("node", "doc_id", "text_key", "n_shingles", "bits", "bands")
+    nodes = materialise(rows.join(equal.select("node"), F.col("row") == F.col("node")).select(
+        "node", "doc_id", "text_key", "n_shingles", "bits", "bands"), "distinct-sets")
 
     banded = nodes.select("node", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
