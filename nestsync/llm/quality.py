@@ -59,12 +59,12 @@ def text_statistics(docs: DataFrame, host: str) -> DataFrame:
         F.transform("lines", lambda x: F.struct(normal(x).alias("line"), F.size(words(x)).alias("words"))).alias("lines"))
 
 
-def apply_quality_rules(docs: DataFrame, host: str = "source", least_texts: int = 20, texts_share: float = 0.01, least_left: float = 0.3) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, host: str = "source", least_texts: int = 20, least_left: float = 0.3) -> DataFrame:
     """Statistics and a verdict for every document.
 
     `docs` needs doc_id, text and the column `host`; other columns are ignored. A line is
-    boilerplate if more than `least_texts` distinct texts of its host have it, and more than
-    `texts_share` of them. Copies of one text count once, so a copied document doesn't turn
+    boilerplate if more than `least_texts` distinct texts of its host have it, however many
+    texts the host has. Copies of one text count once, so a copied document doesn't turn
     its own lines into boilerplate. Returns one row for each input row: doc_id, n_words,
     word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed (under 50 words, or over
     half of them in repeated three-word runs), n_boilerplate_words and kept: not
@@ -75,9 +75,8 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", least_texts: int
     """
     rows = materialise(text_statistics(docs, host).withColumn("row", F.monotonically_increasing_id()), "statistics")
     lines = rows.select("row", "host", "text_key", F.explode("lines").alias("x")).select("row", "host", "text_key", "x.*")
-    texts = rows.select("host", "text_key").distinct().groupBy("host").agg(F.count("*").alias("of"))
-    common = lines.select("host", "line", "text_key").distinct().groupBy("host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") > least_texts)
-    common = materialise(common.join(texts, "host").where(F.col("texts") > texts_share * F.col("of")).select("host", "line"), "common-lines")
+    common = lines.select("host", "line", "text_key").distinct().groupBy("host", "line").agg(F.count("*").alias("texts"))
+    common = materialise(common.where(F.col("texts") > least_texts).select("host", "line"), "common-lines")
     removed = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_boilerplate_words"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     gone = F.coalesce("n_boilerplate_words", F.lit(0)).cast("long")

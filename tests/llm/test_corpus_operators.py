@@ -175,6 +175,14 @@ def test_quality_statistics_and_boilerplate(docs, spark):
     assert [k for k, r in kept.items() if not r["kept"]] == [0]
 
 
+def test_a_notice_is_boilerplate_on_a_host_of_any_size(spark):
+    draw = random.Random(7)
+    notice = " ".join(WORDS * 2)
+    pages = [(k, f"page {k} " + " ".join(draw.choices(WORDS, k=5)) + ("\n" + notice if k < 66 and k % 3 == 0 else ""), f"host {k % 3 and k % 50}") for k in range(7200)]
+    found = by_id(quality.apply_quality_rules(spark.createDataFrame(pages, "doc_id long, text string, source string")))
+    assert {k for k, r in found.items() if r["n_boilerplate_words"]} == set(range(0, 66, 3))
+
+
 def test_secrets_match_plain_search(docs):
     for k, r in by_id(secret_scan.find_secrets(docs)).items():
         want = sorted((m.start(), place, rule.kind, m.end()) for place, rule in enumerate(secret_scan.RULES, 1)
