@@ -43,43 +43,55 @@ def bound(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def without_lines(text: Column, places: Column) -> Column:
+    """The text without the lines at these places (from 0); all other lines stay as they are, in order."""
+    def rest(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    return bound(F.split(text, "\n"), rest)
+
+
 def text_statistics(docs: DataFrame, host: str) -> DataFrame:
-    """Statistics of each whole text, and its lines as (hash of the normalised line, words)."""
+    """Each whole text with its statistics, and its lines that have words as (hash of the normalised line, words, place)."""
     text = F.coalesce("text", F.lit(""))
-    line = F.split(text, "\n")
+    line = F.transform(F.split(text, "\n"), lambda x, i: F.struct(x.alias("text"), i.alias("place")))
     normal = lambda x: F.xxhash64(F.regexp_replace(F.lower(x), r"[\x00-\x20\d]+", " "))
-    rows = docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64("text").alias("text_key"),
+    rows = docs.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64("text").alias("text_key"),
                        words(text).alias("words"), F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-                       F.filter(line, lambda x: x.rlike(A_WORD)).alias("lines"), F.char_length(F.regexp_replace(text, WHITE_SPACE, "")).cast("long").alias("word_chars"))
+                       F.filter(line, lambda x: x["text"].rlike(A_WORD)).alias("lines"), F.char_length(F.regexp_replace(text, WHITE_SPACE, "")).cast("long").alias("word_chars"))
     n = F.size("words")
     return rows.select(
-        "doc_id", "host", "text_key", n.cast("long").alias("n_words"), "word_chars", "n_symbols",
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        "doc_id", "text", "host", "text_key", n.cast("long").alias("n_words"), "word_chars", "n_symbols",
+        (F.size("lines") - F.size(F.array_distinct("lines.text"))).cast("long").alias("n_dup_lines"),
         F.when(n < 4, F.lit(0)).otherwise(repeated_words(run_hashes(F.col("words"), n, 3), n)).cast("long").alias("n_repeat_words"),
-        F.transform("lines", lambda x: F.struct(normal(x).alias("line"), F.size(words(x)).alias("words"))).alias("lines"))
+        F.transform("lines", lambda x: F.struct(normal(x["text"]).alias("line"), F.size(words(x["text"])).alias("words"), x["place"].alias("place"))).alias("lines"))
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", least_texts: int = 20, least_left: float = 0.3) -> DataFrame:
-    """Statistics and a verdict for every document.
+    """Every text without its host's boilerplate, with statistics and a verdict.
 
     `docs` needs doc_id, text and the column `host`; other columns are ignored. A line is
     boilerplate if more than `least_texts` distinct texts of its host have it, however many
     texts the host has. Copies of one text count once, so a copied document doesn't turn
     its own lines into boilerplate. Returns one row for each input row: doc_id, n_words,
     word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed (under 50 words, or over
-    half of them in repeated three-word runs), n_boilerplate_words and kept: not
-    base_failed, and at least `least_left` of the words are left without boilerplate.
+    half of them in repeated three-word runs), n_boilerplate_words, kept (not
+    base_failed, and at least `least_left` of the words are left without boilerplate) and
+    text: the whole text without its boilerplate lines, all else as it was. The statistics
+    up to base_failed are those of the text before that.
 
-    A null or empty text has no words and fails. A null host is a host of its own. Repeated
+    A null or empty text has no words, fails and stays as it is. A null host is a host of its own. Repeated
     rows are judged alike. No rows give no rows.
     """
     rows = materialise(text_statistics(docs, host).withColumn("row", F.monotonically_increasing_id()), "statistics")
     lines = rows.select("row", "host", "text_key", F.explode("lines").alias("x")).select("row", "host", "text_key", "x.*")
     common = lines.select("host", "line", "text_key").distinct().groupBy("host", "line").agg(F.count("*").alias("texts"))
     common = materialise(common.where(F.col("texts") > least_texts).select("host", "line"), "common-lines")
-    removed = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_boilerplate_words"))
+    removed = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_boilerplate_words"), F.collect_list("place").alias("places"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     gone = F.coalesce("n_boilerplate_words", F.lit(0)).cast("long")
     return rows.join(removed, "row", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), gone.alias("n_boilerplate_words"),
-        (~failed & (F.col("n_words") - gone >= least_left * F.col("n_words"))).alias("kept"))
+        (~failed & (F.col("n_words") - gone >= least_left * F.col("n_words"))).alias("kept"),
+        F.when(F.col("places").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("places"))).alias("text"))

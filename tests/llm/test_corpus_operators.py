@@ -183,6 +183,15 @@ def test_a_notice_is_boilerplate_on_a_host_of_any_size(spark):
     assert {k for k, r in found.items() if r["n_boilerplate_words"]} == set(range(0, 66, 3))
 
 
+def test_boilerplate_lines_are_taken_off_the_text(spark):
+    draw = random.Random(8)
+    bodies = [" ".join(draw.choices(WORDS, k=60)) for _ in range(30)]
+    pages = [(k, f"Home | About {k}\n\n  {body}\n \nall rights reserved\n\tlast {body[::-1]}\n", "host") for k, body in enumerate(bodies)]
+    found = by_id(quality.apply_quality_rules(spark.createDataFrame([*pages, (98, None, "host"), (99, "\n \n", "host")], "doc_id long, text string, source string")))
+    assert {k: r["text"] for k, r in found.items()} == {k: f"\n  {body}\n \n\tlast {body[::-1]}\n" for k, body in enumerate(bodies)} | {98: None, 99: "\n \n"}
+    assert all(r["n_words"] - r["n_boilerplate_words"] == len((r["text"] or "").split()) for r in found.values())
+
+
 def test_secrets_match_plain_search(docs):
     for k, r in by_id(secret_scan.find_secrets(docs)).items():
         want = sorted((m.start(), place, rule.kind, m.end()) for place, rule in enumerate(secret_scan.RULES, 1)
