@@ -29,12 +29,21 @@ class Rule(NamedTuple):
     least: int = 1
 
 
+# A private key runs to its END line. Where that is missing, the header and base64 lines that follow belong to
+# the key, as do long base64 runs whose line breaks were lost, quoted or written as an escape.
+BETWEEN = r"""(?:[\x20\x09-\x0D"',+>]|\\[rn])++"""
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:(?!-----)[\s\S])*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{BETWEEN}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:{BETWEEN}[A-Za-z0-9+/=]{{16,}}+"
+    r"""|[\x20\t\r>]*+(?:\n|(?:\\r)?\\n)[\x20\t>]*+[A-Za-z0-9+/=]++(?![\x20\t]*[^\x20\t\r\n\\"']))*+)""")
+
 # Kinds in the order in which spans at one place are listed.
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", group=2, least=6),
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("repository_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}"),

@@ -200,6 +200,22 @@ def test_secrets_match_plain_search(docs):
         assert len(want) == (3 if k == 14 else 0)
 
 
+def test_private_keys_are_redacted_whole(spark):
+    draw = random.Random(9)  # these keys are random letters, made up for the test
+    lines = ["".join(draw.choices("ABCDEFghijkl0123456789+/", k=n)) for n in (64, 64, 64, 9)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    head = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+    body = "\n".join(lines)
+    texts = {f"a {begin}\n{body}\n{end} b": "a [SECRET] b", f"a {begin}\r\n{head}{body}\n{end} b": "a [SECRET] b",
+             f"a {begin}\n{body}\nnot the key": "a [SECRET]\nnot the key", f"a {begin}\n{head}{body}": "a [SECRET]",
+             f"a {begin} {' '.join(lines[:3])} b": "a [SECRET] b", "a " + f"{begin}\n{body}\n{end}".replace("\n", "\\n") + " b": "a [SECRET] b",
+             f"a {begin}\n{body}\n\nthen {begin}\n{body}\n{end} b": "a [SECRET]\n\nthen [SECRET] b", f"the line {begin} starts a key": "the line [SECRET] starts a key",
+             f"a {begin}\n" + "\n".join(lines[:3] * 5000) + f"\n{end} b": "a [SECRET] b"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secret_scan.find_secrets(docs).join(docs, "doc_id")
+    assert {r["doc_id"]: r["new"] for r in found.select("doc_id", secret_scan.redact(found["text"], found["spans"]).alias("new")).collect()} == dict(enumerate(texts.values()))
+
+
 def test_pseudonyms_keep_format_and_link_values():
     key = b"a key"
     assert sorted(pseudonyms.permute(k, 1000, key, "x") for k in range(1000)) == list(range(1000))
