@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from nestsync.llm.words import IS_LETTER_OR_DIGIT, mix, slices, text_bytes
 
 UNKNOWN = "und"
-MOST_LANGUAGES = 64  # bits of a filter entry
+WORD = 64  # bits of each number in a filter entry
 HASHES = 2
 FOLD = np.where(IS_LETTER_OR_DIGIT, np.arange(256), 32).astype(np.uint32)
 FOLD[65:91] += 32
@@ -35,7 +35,7 @@ def grams(data: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageFilters:
-    """languages[i] owns bit i of `slots`; `chance` is how often each filter answers yes to an unknown n-gram."""
+    """languages[i] owns bit i % 64 of `slots[i // 64]`; `chance` is how often each filter answers yes to an unknown n-gram."""
 
     languages: list[str]
     slots: np.ndarray
@@ -43,17 +43,17 @@ class LanguageFilters:
 
     @staticmethod
     def build(typical: dict[str, np.ndarray], slots: int) -> LanguageFilters:
-        table = np.zeros(slots, np.uint64)
-        for bit, values in enumerate(typical.values()):
+        table = np.zeros((-(-len(typical) // WORD), slots), np.uint64)
+        for k, values in enumerate(typical.values()):
             for at in places(values, slots):
-                np.bitwise_or.at(table, at, np.uint64(1 << bit))
-        filled = [float((table >> np.uint64(bit) & np.uint64(1)).mean()) for bit in range(len(typical))]
+                np.bitwise_or.at(table[k // WORD], at, np.uint64(1 << k % WORD))
+        filled = [float((table[k // WORD] >> np.uint64(k % WORD) & np.uint64(1)).mean()) for k in range(len(typical))]
         return LanguageFilters(list(typical), table, np.array(filled) ** HASHES)
 
     def containing(self, values: np.ndarray) -> np.ndarray:
-        """A bit mask of the languages that contain each n-gram."""
-        first, second = places(values, len(self.slots))
-        return self.slots[first] & self.slots[second]
+        """Bit masks of the languages that contain each n-gram, a row for every 64 languages."""
+        first, second = places(values, self.slots.shape[1])
+        return np.stack([part[first] & part[second] for part in self.slots])
 
     def decide(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Index of the best language of each text, and its share of the corrected hits."""
@@ -62,9 +62,9 @@ class LanguageFilters:
         for first, last in slices(offsets):
             found = self.containing(grams(data[offsets[first]:offsets[last]]))
             at = offsets[first:last + 1] - offsets[first]
-            for bit in range(len(self.languages)):
-                total = np.r_[0, np.cumsum((found >> np.uint64(bit) & np.uint64(1)).astype(np.int64))]
-                hits[first:last, bit] = np.diff(total[at])
+            for k in range(len(self.languages)):
+                total = np.r_[0, np.cumsum((found[k // WORD] >> np.uint64(k % WORD) & np.uint64(1)).astype(np.int64))]
+                hits[first:last, k] = np.diff(total[at])
         expected = np.diff(offsets)[:, None] * self.chance
         corrected = np.maximum(hits - expected, 0) / np.maximum(1 - self.chance, 1e-9)
         best = corrected.argmax(axis=1)
@@ -98,11 +98,9 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 3000, grams_p
     most; the `grams_per_language` most frequent are kept.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES + 1).collect()}
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages")
+    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").collect()}
     if not sizes:
-        return LanguageFilters([], np.zeros(slots, np.uint64), np.zeros(0))
+        return LanguageFilters.build({}, slots)
     share = F.element_at(F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n)))), F.col("lang"))
     drawn = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("language sample")), 11) / F.lit(float(1 << 53))) < share
     counts = (labelled.where(drawn).select("text", "lang").mapInArrow(_gram_counts, "lang string, gram long, n long")
@@ -112,7 +110,8 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 3000, grams_p
                .where(F.col("rate") >= typical_share * F.col("most"))
                .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
                .where(F.col("place") <= grams_per_language).select("lang", "gram").toPandas())
-    return LanguageFilters.build({lang: typical.gram[typical.lang == lang].to_numpy(np.int64) for lang in sizes}, slots)
+    of = {lang: found.to_numpy(np.int64) for lang, found in typical.groupby("lang").gram}
+    return LanguageFilters.build({lang: of.get(lang, np.zeros(0, np.int64)) for lang in sizes}, slots)
 
 
 def _identified(filters):

@@ -161,6 +161,14 @@ def test_languages_of_unseen_texts(spark):
     assert {r["lang_pred"] for r in found if r["doc_id"] in (900, 901)} == {"und"}
 
 
+def test_more_languages_than_bits_in_a_number(spark):
+    draw = random.Random(10)
+    words = {f"l{k}": ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(6)] for k in range(130)}
+    rows = [(k, " ".join(draw.choices(words[lang], k=20)), lang) for k, lang in enumerate(list(words) * 8)]
+    found = language.predict_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {k: lang for k, _, lang in rows}
+
+
 def test_quality_statistics_and_boilerplate(docs, spark):
     for k, r in by_id(quality.apply_quality_rules(docs)).items():
         words = re.findall(r"[^\x20\x09-\x0D]+", TEXTS[k] or "")
