@@ -28,7 +28,8 @@ NUMBER = re.compile(r"""(?<![0-9A-Za-z.])(?:
     (?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})
   | (?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})
   | (?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})
-  | (?P<phone>(?:\+[0-9]{1,3}[ ])?\([0-9]{3}\)[ ]?[0-9]{3}-[0-9]{4}|\+[0-9]{1,3}(?:[ -]?[0-9]{2,4}){2,4})
+  | (?P<phone>(?:\+[0-9]{1,3}[ ])?\([0-9]{3}\)[ ]?[0-9]{3}-[0-9]{4}|\+[0-9]{1,3}(?:[ -]?[0-9]{2,4}){2,4}
+      |[0-9]{3}-[0-9]{3}-[0-9]{4}(?!-[0-9]))
   | (?P<card>[0-9](?:[ -]?[0-9]){12,18})
   )(?![0-9A-Za-z]|\.[0-9])""", re.VERBOSE)
 
@@ -88,6 +89,10 @@ def valid_ssn(digits: str) -> bool:
     return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
 
 
+def _permuted_day(day: date, key: bytes) -> date:
+    return date.fromordinal(FIRST_DAY + permute(day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
+
+
 def pseudonym(kind: str, value: str, key: bytes) -> str | None:
     """The pseudonym of a value, or None if it isn't valid for its kind."""
     digits = re.sub("[^0-9]", "", value)
@@ -111,14 +116,17 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
             return str(ipaddress.IPv4Address(permute(int(ipaddress.IPv4Address(value)), 1 << 32, key, kind)))
         except ValueError:
             return None
+    month_first = "/" in value and int(value[3:5]) > 12
     try:
-        day = date.fromisoformat(value) if "-" in value else date(int(value[6:]), int(value[3:5]), int(value[:2]))
+        day = date.fromisoformat(value if "-" in value else "-".join((value[6:], *((value[:2], value[3:5]) if month_first else (value[3:5], value[:2])))))
     except ValueError:
         return None
     if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
         return None
-    new = date.fromordinal(FIRST_DAY + permute(day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, kind))
-    return new.isoformat() if "-" in value else new.strftime("%d/%m/%Y")
+    new = _permuted_day(day, key)
+    while month_first and new.day <= 12:  # would read as day first, where another date may have this pseudonym
+        new = _permuted_day(new, key)
+    return new.isoformat() if "-" in value else new.strftime("%m/%d/%Y" if month_first else "%d/%m/%Y")
 
 
 def pseudonymise_text(text: str, key: bytes) -> tuple[str, dict[str, int]]:
@@ -164,7 +172,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """doc_id, the text with pseudonyms, and the number of values replaced of each kind.
 
     Emails, payment cards, phone numbers, IPv4 addresses, social security numbers and dates
-    are found. `docs` needs doc_id and text; other columns are ignored. A null text stays null with counts of 0.
+    are found. A date with slashes is read day first, or month first if only that is valid. `docs` needs doc_id and text; other columns are ignored. A null text stays null with counts of 0.
     Repeated rows get the same text, since a value's pseudonym depends on value and key alone. No rows give no rows.
     """
     kinds = ", ".join(f"n_{k} long" for k in KINDS)
