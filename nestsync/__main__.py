@@ -6,7 +6,8 @@
         --option url=jdbc:postgresql://host/films --option dbtable=content.{name}
 
 Without --output the first rows are shown; with it the result is written as parquet.
-With --store, a synchronisation goes on from where the last one on that store stopped.
+With --store, a synchronisation goes on from where the last one on that store stopped, and
+deleted_documents lists that store's documents without a source row, which its next synchronisation removes.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ import inspect
 from pyspark.sql import DataFrame, SparkSession
 
 from nestsync import jobs
+from nestsync.plans import history
 from nestsync.plans.store import IndexStore
 from nestsync.plans.sync import INDEXES, sync, written_json
 from nestsync.session import build_session, ensure_job_conf
 from nestsync.sources.tables import Catalog
 
 SYNC_JOBS = {"sync_all": INDEXES, "sync_movies": ("movies",), "sync_persons": ("persons",), "sync_genres": ("genres",)}
+STORE_JOBS = (*SYNC_JOBS, "deleted_documents")
 
 
 def job_names() -> list[str]:
@@ -40,11 +43,18 @@ def sync_store(spark: SparkSession, folder: str, indexes: tuple[str, ...], locat
     return spark.createDataFrame([], "index string, id string, doc string") if rows is None else rows
 
 
+def list_removals(spark: SparkSession, folder: str, location: str | None, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """(index, id) of documents kept in `folder` whose source row is gone, saved there for the next synchronisation."""
+    ensure_job_conf(spark)
+    store = IndexStore(spark, folder)
+    return store.write_removals(history.deleted_documents(Catalog.load(spark, location, fmt, options), store.stored_ids(INDEXES)))
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="nestsync", description="Run one nestsync job.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("location", nargs="?", help="folder holding the source tables as <table>.<format>; not needed for jdbc")
-    parser.add_argument("--store", help="folder that keeps indexes and cursors between runs; for " + ", ".join(SYNC_JOBS))
+    parser.add_argument("--store", help="folder that keeps indexes and cursors between runs; for " + ", ".join(STORE_JOBS))
     parser.add_argument("--format", default="parquet", help="format of the source tables, or jdbc; needs --store")
     parser.add_argument("--option", action="append", default=[], metavar="KEY=VALUE",
                         help="reader option, where {name} stands for the table's name; needs --store")
@@ -53,8 +63,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", default=None, help="write the result here as parquet instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     args = parser.parse_args(argv)
-    if args.store and args.job not in SYNC_JOBS:
-        parser.error(f"--store is for {', '.join(SYNC_JOBS)}")
+    if args.store and args.job not in STORE_JOBS:
+        parser.error(f"--store is for {', '.join(STORE_JOBS)}")
     if not args.store and (args.option or args.format != "parquet"):
         parser.error("--format and --option need --store")
     if args.location is None and args.format != "jdbc":
@@ -63,7 +73,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, app_name=f"nestsync-{args.job}", extra=extra)
     if args.store:
         options = dict(option.split("=", 1) for option in args.option)
-        result = sync_store(spark, args.store, SYNC_JOBS[args.job], args.location, args.format, options)
+        if args.job in SYNC_JOBS:
+            result = sync_store(spark, args.store, SYNC_JOBS[args.job], args.location, args.format, options)
+        else:
+            result = list_removals(spark, args.store, args.location, args.format, options)
     else:
         result = getattr(jobs, args.job)(spark, args.location)
     if args.output:

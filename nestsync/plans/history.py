@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestsync.plans.documents import documents
-from nestsync.plans.sync import INDEXES
+from nestsync.plans.sync import INDEX_ENTITY, INDEXES
 from nestsync.sources.tables import Catalog
 
-INDEX_ENTITY = {"movies": "film_work", "persons": "person", "genres": "genre"}
-
 
 def index_counts(cat: Catalog, stored: DataFrame) -> DataFrame:
     """(index, stored, valid, missing) for every index; missing are valid documents that aren't stored."""

@@ -18,6 +18,9 @@ Layout under one root folder, every table partitioned by `run`:
   those that are complete.
 - `stream_runs/`: the run number of every micro-batch of every stream. Batch runs and
   streams draw their numbers from one sequence, so the newest version always wins.
+- `removals/run=N/`: (index, id) of documents listed for removal before run N. They stay in
+  the index until a run removes them, which `removed/run=N/index=I/` records; a document
+  written by that run or a later one is current again.
 - `cursors/run=N/`: (index, source, cursor, through) saved as the last step of
   run N. A run is committed once its cursors are saved; a run that stopped
   before that is redone under the same number.
@@ -216,16 +219,34 @@ class IndexStore:
         log = self._read("documents", index)
         if log is not None and base is not None:
             log = log.where(F.col("run") > base)
+        gone = self._removed(index)
+        if gone is not None and base is not None:
+            gone = gone.where(F.col("_removed") > base)
+        if gone is not None and snapshot is not None:
+            snapshot = snapshot.join(gone, "id", "left_anti")
         if log is None and snapshot is None:
             return None if schema is None else self.spark.createDataFrame([], schema)
         if log is None:
             return snapshot
         latest = F.row_number().over(Window.partitionBy("id").orderBy(F.col("run").desc()))
-        recent = log.withColumn("_latest", latest).where(F.col("_latest") == 1).drop("_latest", "run")
+        recent = log.withColumn("_latest", latest).where(F.col("_latest") == 1).drop("_latest")
+        if gone is not None:
+            later = gone.withColumnRenamed("id", "_id")
+            recent = recent.join(later, (F.col("id") == F.col("_id")) & (F.col("run") < F.col("_removed")), "left_anti")
+        recent = recent.drop("run")
         if snapshot is None:
             return recent
         return upsert(snapshot, recent.select(*snapshot.columns))
 
+    def stored_ids(self, indexes: tuple[str, ...]) -> DataFrame:
+        """(index, id) of the current documents of these indexes."""
+        rows = self.spark.createDataFrame([], "index string, id string")
+        for index in indexes:
+            docs = self.documents(index)
+            if docs is not None:
+                rows = rows.union(docs.select(F.lit(index), "id"))
+        return rows
+
     def _snapshot(self, index: str) -> tuple[int | None, DataFrame | None]:
         """The newest snapshot recorded as complete, and its run."""
         log = self._read("snapshot_log")
@@ -260,10 +281,38 @@ class IndexStore:
         return run
 
     def write_removals(self, removals: DataFrame) -> DataFrame:
-        """Save (index, id) of documents to remove where the next run finds them; returns the list read back."""
+        """Save (index, id) of documents to remove where the next synchronisation finds them; returns the list read back."""
         run = self.last_run() + 1
         self._write_run(removals, run, "removals")
         return self._read("removals", f"run={run}")
 
+    def _removed(self, index: str, before: int | None = None) -> DataFrame | None:
+        """(id, _removed): the last run, of those before the given one, that removed each document of an index."""
+        log = self._read("removed")
+        if log is not None and before is not None:
+            log = log.where(F.col("run") < before)
+        return None if log is None else log.where(F.col("index") == index).groupBy("id").agg(F.max("run").alias("_removed"))
+
+    def listed_removals(self, index: str, run: int) -> DataFrame | None:
+        """Ids of an index that are listed for removal and that no run before N has removed since.
+
+        What run N itself removed is not read, so a repeated run can replace it.
+        """
+        log = self._read("removals")
+        if log is None:
+            return None
+        listed = log.where(F.col("index") == index).groupBy("id").agg(F.max("run").alias("_listed"))
+        gone = self._removed(index, before=run)
+        if gone is not None:
+            listed = listed.join(gone, "id", "left").where(F.col("_removed").isNull() | (F.col("_removed") < F.col("_listed")))
+        return listed.select("id")
+
+    def remove_documents(self, index: str, ids: DataFrame, run: int) -> bool:
+        """Remove documents from an index as part of run N; whether there were any."""
+        folder = ("removed", f"run={run}", f"index={index}")
+        ids.select("id").write.mode("overwrite").parquet(self.path(*folder))
+        written = self._read(*folder)
+        return written is not None and not written.isEmpty()
+
     def rejects(self) -> DataFrame | None:
         return self._read("rejects")

@@ -29,6 +29,7 @@ from nestsync.sources.tables import ENTITY_SOURCES, Catalog
 # Sources whose edits change each index's documents.
 INDEX_SOURCES = {"movies": ("film_work", "person", "genre"), "persons": ("person",), "genres": ("genre",)}
 INDEXES = tuple(INDEX_SOURCES)
+INDEX_ENTITY = {"movies": "film_work", "persons": "person", "genres": "genre"}  # the table with a row for each document
 
 
 def index_pairs(indexes=INDEXES) -> list[tuple[str, str]]:
@@ -110,6 +111,17 @@ def rebuild(spark: SparkSession, cat: Catalog, store: IndexStore, run: int,
     return written
 
 
+def remove_listed(cat: Catalog, store: IndexStore, run: int, indexes=INDEXES) -> bool:
+    """Remove the documents listed for removal whose source row is still missing; whether there were any."""
+    removed = False
+    for index in indexes:
+        listed = store.listed_removals(index, run)
+        if listed is not None:
+            gone = listed.join(cat.entity(INDEX_ENTITY[index]).select("id"), "id", "left_anti")
+            removed |= store.remove_documents(index, gone, run)
+    return removed
+
+
 def sync(spark: SparkSession, cat: Catalog, store: IndexStore, indexes=INDEXES,
          lookback_micros: int = 0, through_micros: int | None = None,
          compact_every: int | None = None, deliver: Callable[[DataFrame], None] | None = None) -> RunResult:
@@ -118,6 +130,8 @@ def sync(spark: SparkSession, cat: Catalog, store: IndexStore, indexes=INDEXES,
     `deliver` gets the written documents as (index, id, doc) before the cursors are
     saved: if it fails, the cursors stay and the next run delivers them again.
 
+    Documents that the store lists for removal leave its indexes, also if nothing else changed.
+
     With `compact_every=N`, every Nth committed run also snapshots the indexes
     it wrote, so reading an index never scans more than N runs of changes.
     """
@@ -125,8 +139,11 @@ def sync(spark: SparkSession, cat: Catalog, store: IndexStore, indexes=INDEXES,
     pairs = index_pairs(indexes)
     run = last + 1
     changes = store.write_changes(change_set(cat, cursors, pairs, lookback_micros, through_micros), run)
+    removed = remove_listed(cat, store, run, indexes)
     if changes is None:
-        return RunResult(run, False, {})
+        if removed:
+            store.save_cursors(cursor_frame(spark, {pair: cursors.get(pair) for pair in pairs}), run)
+        return RunResult(run, removed, {})
     written = rebuild(spark, cat, store, run, {index: affected_ids(cat, changes, index) for index in indexes})
     rows = written_json(RunResult(run, True, written), indexes)
     if deliver and rows is not None:

@@ -6,11 +6,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from nestsync.__main__ import list_removals, sync_store
 from nestsync.operators.changes import rank_changes
 from nestsync.operators.sinks import bulk_batches, bulk_export, read_bulk_export
 from nestsync.plans import history
 from nestsync.plans.store import IndexStore
-from nestsync.plans.sync import full_reindex, sync
+from nestsync.plans.sync import INDEXES, full_reindex, sync
 from nestsync.sources.tables import INDEX_DOCUMENTS, SYNC_REJECTS, SYNC_RUNS
 from nestsync.streaming import feed as streams
 from tests.catalogue import CREDITS, FILMS, GENRE_LINKS, catalogue, cursors, day
@@ -85,6 +86,29 @@ def test_an_unpaired_bulk_line_fails_the_read(spark):
         read_bulk_export(spark, folder).collect()
 
 
+def test_listed_documents_leave_the_index_with_the_next_sync(spark):
+    folder = tempfile.mkdtemp(prefix="removals-")
+    full, films = f"{folder}/full", [f for f in FILMS if f[0] != "f1"]
+    for name, cat in ((full, catalogue(spark)), (f"{folder}/less", catalogue(spark, films=films))):
+        for table in ("film_work", "person", "genre", "person_film_work", "genre_film_work"):
+            getattr(cat, table).write.parquet(f"{name}/{table}.parquet")
+    root = f"{folder}/store"
+    sync_store(spark, root, INDEXES, full)
+    store = IndexStore(spark, root)
+    before = titles(store)
+    store.compact("movies")
+    assert ("movies", "f1") in {tuple(r) for r in list_removals(spark, root, f"{folder}/less").collect()} and titles(store) == before
+    sync_store(spark, root, ("persons",), f"{folder}/less")
+    assert titles(store) == before
+    sync_store(spark, root, INDEXES, f"{folder}/less")
+    assert titles(store) == {k: v for k, v in before.items() if k != "f1"}
+    store.compact("movies")
+    assert "f1" not in titles(store)
+    back = [("f1", "Back", "first", 8.5, day("2030-01-01")), *films]
+    sync(spark, catalogue(spark, films=back), store)
+    assert titles(store) == before | {"f1": "Back"}
+
+
 def test_past_runs(spark):
     stored = spark.createDataFrame([("movies", "f1", 1), ("movies", "f1", 2), ("movies", "gone", 1), ("persons", "p9", 1)], INDEX_DOCUMENTS)
     counts = {r["index"]: tuple(r)[1:] for r in history.index_counts(catalogue(spark), stored).collect()}
