@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestsync.llm import decontamination, language, near_duplicates, packing, pseudonyms, quality, secret_scan, sharding, token_counts, toxicity
+from nestsync.llm import decontamination, language, near_duplicates, packing, pseudonyms, quality, secret_scan, sharding, source_divergence, token_counts, toxicity, vector_codes
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -88,3 +88,16 @@ def pseudonymised_documents(spark: SparkSession, location: str, key: str | None
     drawn, and pseudonyms are equal within this run only.
     """
     return pseudonyms.pseudonymise(table(spark, location, "documents"), key or os.environ.get("PSEUDONYM_KEY") or os.urandom(16).hex())
+
+
+def source_audit(spark: SparkSession, location: str) -> DataFrame:
+    """How far every source's vocabulary lies from the other sources of its language, and the terms that set it apart."""
+    return source_divergence.audit_sources(table(spark, location, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding as a code of 8 bytes, with its error, that of its label, and a digest of the codebooks."""
+    vectors = table(spark, location, "embeddings").select("vec_id", F.col("embedding").alias("vector"), "label")
+    coded, books = vector_codes.compress_vectors(vectors)
+    digest = F.lit(vector_codes.codebook_digest(books))
+    return vector_codes.with_label_error(coded).select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
