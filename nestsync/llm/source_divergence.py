@@ -59,14 +59,14 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def term_counts(docs: DataFrame, least_docs: int) -> DataFrame:
     """(lang, term, n, counts) of terms in at least `least_docs` texts of a language; counts lists (source, n) by source."""
     found = docs.select("lang", "source", "text").mapInArrow(_counted, "lang string, source string, term string, n long, docs long")
-    by_source = found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    by_source = found.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     return (by_source.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"), F.array_sort(F.collect_list(F.struct("source", "n"))).alias("counts"))
             .where(F.col("docs") >= least_docs).drop("docs"))
 
 
 def share(n: str, of: str) -> Column:
     """1 + floor(UNIT * (n + 1) / of), exact for all counts."""
-    return F.expr(f"1 + (cast({UNIT} as decimal(10)) * cast({n} + 1 as decimal(19))) div {of}")
+    return F.expr(f"1 + if({n} < {2**63 // UNIT - 1}, {UNIT}L * ({n} + 1) div {of}, (cast({UNIT} as decimal(10)) * cast({n} + 1 as decimal(19))) div {of})")
 
 
 def shares(n: np.ndarray, of: int) -> np.ndarray:
