@@ -20,6 +20,7 @@ from nestsync.llm.words import IS_LETTER_OR_DIGIT, hashed_words
 
 BUCKETS = 1 << 18
 FOLDS = 3
+STRENGTHS = (0.25, 0.08, 0.025)  # penalties to choose from, for one text; n texts need a penalty smaller by the root of n
 
 
 def word_sets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -51,12 +52,30 @@ class Link:
         return self.bias + sums(self.words[buckets], at) + earlier @ self.earlier
 
 
-def fit_link(buckets: np.ndarray, at: np.ndarray, earlier: np.ndarray, wanted: np.ndarray) -> Link:
+def fit_link(buckets: np.ndarray, at: np.ndarray, earlier: np.ndarray, wanted: np.ndarray, strength: float) -> Link:
     """Choose the words with a clear say under a strong penalty, then weigh those alone under a weak one."""
-    chosen = _descend(buckets, at, earlier, wanted, max(0.008, 0.25 / len(wanted) ** 0.5), 80).words[buckets] != 0
+    chosen = _descend(buckets, at, earlier, wanted, strength / len(wanted) ** 0.5, 80).words[buckets] != 0
     return _descend(buckets[chosen], np.r_[0, np.cumsum(chosen)][at], earlier, wanted, 0.00005, 400)
 
 
+def folds(n: int) -> np.ndarray:
+    """A fold for each of n texts, free of any order among them."""
+    return np.random.Generator(np.random.PCG64(n)).permutation(n) % FOLDS
+
+
+def best_strength(buckets: np.ndarray, at: np.ndarray, earlier: np.ndarray, wanted: np.ndarray) -> float:
+    """The strength whose model, fitted without the last fold, gives that fold's labels the highest likelihood."""
+    fold = folds(len(wanted))
+    if len(wanted) < 2 * FOLDS:
+        return STRENGTHS[0]
+    seen, rest = (np.flatnonzero(x) for x in (fold != FOLDS - 1, fold == FOLDS - 1))
+    loss = []
+    for strength in STRENGTHS:
+        odds = fit_link(*_rows(buckets, at, seen), earlier[seen], wanted[seen], strength).log_odds(*_rows(buckets, at, rest), earlier[rest])
+        loss.append(np.logaddexp(0, np.where(wanted[rest] > 0, -odds, odds)).mean())
+    return STRENGTHS[int(np.argmin(loss))]
+
+
 def _descend(buckets: np.ndarray, at: np.ndarray, earlier: np.ndarray, wanted: np.ndarray, penalty: float, steps: int) -> Link:
     """Logistic regression with an L1 penalty on the words' weights, by accelerated proximal steps."""
     names, buckets = np.unique(buckets, return_inverse=True)
@@ -85,15 +104,16 @@ def _descend(buckets: np.ndarray, at: np.ndarray, earlier: np.ndarray, wanted: n
 def fit_links(buckets: np.ndarray, at: np.ndarray, labels: np.ndarray) -> list[Link]:
     """One link for each column of `labels`, in order."""
     chain, earlier = [], np.zeros((len(labels), 0))
-    fold = np.arange(len(labels)) % FOLDS
+    fold = folds(len(labels))
     for k in range(labels.shape[1]):
-        chain.append(fit_link(buckets, at, earlier, labels[:, k]))
+        strength = best_strength(buckets, at, earlier, labels[:, k])
+        chain.append(fit_link(buckets, at, earlier, labels[:, k], strength))
         if k + 1 == labels.shape[1]:
             break
         unseen = np.zeros(len(labels))
         for f in range(FOLDS):
             seen, rest = (_rows(buckets, at, np.flatnonzero(x)) for x in (fold != f, fold == f))
-            unseen[fold == f] = fit_link(*seen, earlier[fold != f], labels[fold != f, k]).log_odds(*rest, earlier[fold == f])
+            unseen[fold == f] = fit_link(*seen, earlier[fold != f], labels[fold != f, k], strength).log_odds(*rest, earlier[fold == f])
         earlier = np.column_stack([earlier, unseen])
     return chain
 
