@@ -12,8 +12,11 @@ from __future__ import annotations
 import hashlib
 import ipaddress
 import re
+import string
+import unicodedata
 from collections.abc import Iterator
 from datetime import date
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,14 +27,15 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 
 EMAIL = re.compile(r"(?<![\w.%+-])([\w.%+-]+)(@[\w-]+(?:\.[\w-]+)+)")
 DIGITS = re.compile(r"[0-9+(][0-9 ().+/-]{6,}")  # where a number or date may be
-NUMBER = re.compile(r"""(?<![0-9A-Za-z.])(?:
-    (?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})
-  | (?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})
-  | (?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})
-  | (?P<phone>(?:\+[0-9]{1,3}[ ])?\([0-9]{3}\)[ ]?[0-9]{3}-[0-9]{4}|\+[0-9]{1,3}(?:[ -]?[0-9]{2,4}){2,4}
-      |[0-9]{3}-[0-9]{3}-[0-9]{4}(?!-[0-9]))
-  | (?P<card>[0-9](?:[ -]?[0-9]){12,18})
-  )(?![0-9A-Za-z]|\.[0-9])""", re.VERBOSE)
+END = r"(?![0-9A-Za-z]|\.[0-9])"
+NUMBER = re.compile(rf"""(?<![0-9A-Za-z.])(?:
+    (?P<date>[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{1,2}}(?P<sign>[/.])[0-9]{{1,2}}(?P=sign)[0-9]{{4}})(?:(?=T[0-9])|{END})
+  | (?P<ssn>[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}){END}
+  | (?P<ip>[0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{3}}){END}
+  | (?P<phone>(?:\+[0-9]{{1,3}}[ ])?\([0-9]{{3}}\)[ ]?[0-9]{{3}}[- .][0-9]{{4}}|\+[0-9]{{1,3}}(?:[ -]?[0-9]{{2,4}}){{2,4}}
+      |[0-9]{{3}}(?P<between>[-.])[0-9]{{3}}(?P=between)[0-9]{{4}}(?!-[0-9])){END}
+  | (?P<card>[0-9](?:[ -]?[0-9]){{12,18}}){END}
+  )""", re.VERBOSE)
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
@@ -70,27 +74,63 @@ def _permuted_digits(digits: str, key: bytes, kind: str) -> str:
     return str(permute(int(digits), 10 ** len(digits), key, kind)).zfill(len(digits))
 
 
-def _local_part(text: str, key: bytes) -> str:
-    """Letters become letters of the same case and digits digits; all else stays."""
-    value, size, places = 0, 1, []
+@cache
+def alphabet(c: str) -> str:
+    """What may stand for a character: digits for digits, letters of its case and script for letters, itself otherwise."""
+    if c.isascii():
+        return next((kind for kind in (string.digits, string.ascii_lowercase, string.ascii_uppercase) if c in kind), c)
+    kind = unicodedata.category(c)
+    if kind[0] not in "LN":
+        return c
+    near = ord(c) & ~15  # alphabets are laid out in columns of 16
+    return "".join(x for x in map(chr, range(near, near + 16)) if unicodedata.category(x) == kind)
+
+
+def _local_part(text: str, key: bytes) -> str | None:
+    """Every letter and digit becomes another of its alphabet; None if there is none to replace."""
+    value, size = 0, 1
     for c in text:
-        if c.isascii() and c.isalnum():
-            base, radix = (48, 10) if c.isdigit() else (65, 26) if c.isupper() else (97, 26)
-            places.append((base, radix))
-            value, size = value * radix + ord(c) - base, size * radix
+        letters = alphabet(c)
+        value, size = value * len(letters) + letters.index(c), size * len(letters)
+    if size == 1:
+        return None
     value, new = permute(value, size, key, "email"), []
-    for base, radix in reversed(places):
-        value, rest = divmod(value, radix)
-        new.append(chr(base + rest))
-    return "".join(new.pop() if c.isascii() and c.isalnum() else c for c in text)
+    for c in reversed(text):
+        value, place = divmod(value, len(alphabet(c)))
+        new.append(alphabet(c)[place])
+    return "".join(reversed(new))
 
 
 def valid_ssn(digits: str) -> bool:
     return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
 
 
-def _permuted_day(day: date, key: bytes) -> date:
-    return date.fromordinal(FIRST_DAY + permute(day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
+def read_date(value: str) -> date | None:
+    """The day that a date stands for: year first with hyphens, else day first, or month first if only that is valid."""
+    parts = [int(x) for x in re.split("[-/.]", value)]
+    orders = [(0, 1, 2)] if "-" in value else [(2, 1, 0), (2, 0, 1)] if "/" in value else [(2, 1, 0)]
+    for order in orders:
+        try:
+            return date(*(parts[k] for k in order))
+        except ValueError:
+            pass
+    return None
+
+
+def _permuted_date(value: str, key: bytes) -> str | None:
+    """Another date, written like this one so that `read_date` gives the same day for it in every format."""
+    day = read_date(value)
+    if day is None or not FIRST_DAY <= day.toordinal() <= LAST_DAY:
+        return None
+    new = date.fromordinal(FIRST_DAY + permute(day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
+    if "-" in value:
+        return new.isoformat()
+    first, second, _ = re.split("[/.]", value)
+    fields = [new.day, new.month]
+    if int(second) > 12 and new.day > 12:  # was month first, and can't be misread as such
+        fields.reverse()
+    width = 2 if len(first) == len(second) == 2 else 1
+    return value[len(first)].join([*(str(x).zfill(width) for x in fields), str(new.year)])
 
 
 def pseudonym(kind: str, value: str, key: bytes) -> str | None:
@@ -116,17 +156,7 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
             return str(ipaddress.IPv4Address(permute(int(ipaddress.IPv4Address(value)), 1 << 32, key, kind)))
         except ValueError:
             return None
-    month_first = "/" in value and int(value[3:5]) > 12
-    try:
-        day = date.fromisoformat(value if "-" in value else "-".join((value[6:], *((value[:2], value[3:5]) if month_first else (value[3:5], value[:2])))))
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
-        return None
-    new = _permuted_day(day, key)
-    while month_first and new.day <= 12:  # would read as day first, where another date may have this pseudonym
-        new = _permuted_day(new, key)
-    return new.isoformat() if "-" in value else new.strftime("%m/%d/%Y" if month_first else "%d/%m/%Y")
+    return _permuted_date(value, key)
 
 
 def pseudonymise_text(text: str, key: bytes) -> tuple[str, dict[str, int]]:
@@ -134,8 +164,9 @@ def pseudonymise_text(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     found = dict.fromkeys(KINDS, 0)
 
     def number(m: re.Match) -> str:
-        new = pseudonym(m.lastgroup, m[0], key)
-        found[m.lastgroup] += new is not None
+        kind = next(k for k in KINDS[1:] if m[k] is not None)
+        new = pseudonym(kind, m[0], key)
+        found[kind] += new is not None
         return m[0] if new is None else new
 
     def numbers(m: re.Match) -> str:
@@ -144,8 +175,9 @@ def pseudonymise_text(text: str, key: bytes) -> tuple[str, dict[str, int]]:
         return new[len(before):len(new) - len(after)]
 
     def email(m: re.Match) -> str:
-        found["email"] += 1
-        return _local_part(m[1], key) + m[2]
+        new = _local_part(m[1], key)
+        found["email"] += new is not None
+        return (new or m[1]) + m[2]
 
     text = DIGITS.sub(numbers, text)
     if "@" in text:
@@ -172,7 +204,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """doc_id, the text with pseudonyms, and the number of values replaced of each kind.
 
     Emails, payment cards, phone numbers, IPv4 addresses, social security numbers and dates
-    are found. A date with slashes is read day first, or month first if only that is valid. `docs` needs doc_id and text; other columns are ignored. A null text stays null with counts of 0.
+    are found. A date with dots or slashes is read day first, one with slashes month first if only that is valid. `docs` needs doc_id and text; other columns are ignored. A null text stays null with counts of 0.
     Repeated rows get the same text, since a value's pseudonym depends on value and key alone. No rows give no rows.
     """
     kinds = ", ".join(f"n_{k} long" for k in KINDS)

@@ -240,7 +240,7 @@ def test_month_first_dates_and_plain_phone_numbers_are_replaced():
     key = b"a key"
     new, found = pseudonyms.pseudonymise_text("on 12/31/1999 or 31/12/1999, not 13/13/1999 or 02/30/2000, 202-555-0143 202-555-0144, part 123-456-7890-12", key)
     assert (found["date"], found["phone"]) == (2, 2) and "13/13/1999 or 02/30/2000" in new and new.endswith("part 123-456-7890-12")
-    assert re.fullmatch(r"on (0\d|1[0-2])/(1[3-9]|[23]\d)/\d{4} or [0-3]\d/(0\d|1[0-2])/\d{4}, .*, \d{3}-\d{3}-\d{4} \d{3}-\d{3}-\d{4}, .*", new)
+    assert re.fullmatch(r"on (\d\d/\d\d/\d{4}) or \1, .*, \d{3}-\d{3}-\d{4} \d{3}-\d{3}-\d{4}, .*", new)
     assert not any(value in new for value in ("12/31/1999", "31/12/1999", "555-0143", "555-0144"))
     days = [f"{month:02}/{day}/{year}" for year in range(1990, 2000) for month in range(1, 13) for day in range(13, 29)]
     assert len({pseudonyms.pseudonym("date", day, key) for day in days}) == len(days)
