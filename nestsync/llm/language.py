@@ -55,8 +55,8 @@ class LanguageFilters:
         first, second = places(values, self.slots.shape[1])
         return np.stack([part[first] & part[second] for part in self.slots])
 
-    def decide(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Index of the best language of each text, and its share of the corrected hits."""
+    def hits(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many n-grams of each text each language contains, and how many there are."""
         data, offsets = text_bytes(column)
         hits = np.zeros((len(column), len(self.languages)))
         for first, last in slices(offsets):
@@ -65,11 +65,20 @@ class LanguageFilters:
             for k in range(len(self.languages)):
                 total = np.r_[0, np.cumsum((found[k // WORD] >> np.uint64(k % WORD) & np.uint64(1)).astype(np.int64))]
                 hits[first:last, k] = np.diff(total[at])
-        expected = np.diff(offsets)[:, None] * self.chance
-        corrected = np.maximum(hits - expected, 0) / np.maximum(1 - self.chance, 1e-9)
+        return hits, np.diff(offsets)
+
+    def decide(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Index of the best language of each text, and its share of the corrected hits."""
+        hits, n = self.hits(column)
+        corrected = np.maximum(hits - n[:, None] * self.chance, 0) / np.maximum(1 - self.chance, 1e-9)
         best = corrected.argmax(axis=1)
         return best, corrected[np.arange(len(best)), best] / np.maximum(corrected.sum(axis=1), 1e-9)
 
+    def familiar(self, column: pa.Array, least_share: float) -> np.ndarray:
+        """Whether some language contains at least this share of a text's n-grams, give or take two of them."""
+        hits, n = self.hits(column)
+        return hits.max(axis=1, initial=0) + 2 >= least_share * n
+
 
 def places(values: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
     """The two filter entries of each n-gram; `slots` is a power of two."""
@@ -89,13 +98,15 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_languages(labelled: DataFrame, texts_per_language: int = 3000, grams_per_language: int = 50_000,
-                    typical_share: float = 0.3, slots: int = 1 << 21) -> LanguageFilters:
+                    typical_share: float = 0.3, slots: int = 1 << 21, rare_below: int = 20_000) -> LanguageFilters:
     """Fit the filters on rows of (doc_id, text, lang), of which null ones are ignored.
 
     Of each language about `texts_per_language` texts are used, whole ones, chosen by a
     hash of doc_id; a language with fewer gives all. An n-gram is typical of a language
     that uses it at least `typical_share` times as often as the language that uses it
-    most; the `grams_per_language` most frequent are kept.
+    most; the `grams_per_language` most frequent are kept. N-grams seen once or twice are
+    left out where the language gives many: all count below `rare_below` n-grams, those seen
+    twice below the double.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").collect()}
@@ -104,7 +115,8 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 3000, grams_p
     share = F.element_at(F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n)))), F.col("lang"))
     drawn = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("language sample")), 11) / F.lit(float(1 << 53))) < share
     counts = (labelled.where(drawn).select("text", "lang").mapInArrow(_gram_counts, "lang string, gram long, n long")
-              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).where("n >= 3"))
+              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("size", F.sum("n").over(Window.partitionBy("lang")))
+              .where(F.col("n") >= F.least(F.lit(3), 1 + F.col("size") / rare_below)))
     rate = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
     typical = (counts.withColumn("rate", rate).withColumn("most", F.max("rate").over(Window.partitionBy("gram")))
                .where(F.col("rate") >= typical_share * F.col("most"))
@@ -144,21 +156,21 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, keep: tuple[str
     return rows.mapInArrow(_identified(docs.sparkSession.sparkContext.broadcast(filters)), f"{fields}lang_pred string, score double")
 
 
-def _with_language(filters, least_score: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            readable = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False).astype(bool)
-            if filters.value.languages:
-                readable &= filters.value.decide(batch.column("text"))[1] >= least_score
-            yield pa.RecordBatch.from_arrays(batch.columns[:-1], names=batch.schema.names[:-1]).filter(pa.array(readable))
+def keep_known_languages(docs: DataFrame, filters: LanguageFilters, least_share: float = 0.1) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose text is in a learned language.
 
-    return run
+    Null texts and those without a letter go, and so do those of which every learned language
+    contains less than `least_share` of the n-grams: noise, and languages that were not
+    learned. Texts of up to 20 bytes always stay, as do all if no language was learned.
+    """
+    if not filters.languages:
+        return docs.where(F.col("text").rlike("\\p{L}"))
+    known = docs.sparkSession.sparkContext.broadcast(filters)
 
+    def familiar(text: pa.Array) -> pa.Array:
+        return pa.array(known.value.familiar(text, least_share))
 
-def keep_known_languages(docs: DataFrame, filters: LanguageFilters, least_score: float = 0.0) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose language can be told with at least this score."""
-    readable = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False))
-    return docs.select("*", readable).mapInArrow(_with_language(docs.sparkSession.sparkContext.broadcast(filters), least_score), docs.schema)
+    return docs.where(F.col("text").rlike("\\p{L}")).where(F.arrow_udf(familiar, "boolean")("text"))
 
 
 def is_held_out(doc_id: Column) -> Column:

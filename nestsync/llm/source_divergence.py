@@ -22,7 +22,7 @@ from nestsync.llm.words import slices, text_bytes, word_bounds
 from nestsync.session import materialise
 
 UNIT = 1_000_000_000  # shares are given in billionths
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 32 << 20  # counted at once, so that fewer rows leave a task
 IS_TERM = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
