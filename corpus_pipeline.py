@@ -33,7 +33,7 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Drop texts whose language can't be told: null ones and those without a letter."""
+    """Drop texts in no language that most documents are in: null ones, those without a letter, and noise."""
     return keep_known_languages(docs, learn_languages(docs))
 
 
@@ -45,8 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) ->
     repeated = keys.where("stays")
     if repeated.isEmpty():
         return once
-    several = docs.alias("d").join(repeated.alias("r"), _same("d", "r")).select("d.*", "r.text_key")
-    return once.union(several.dropDuplicates(["doc_id", "text_key"]).drop("text_key"))
+    several = docs.alias("d").join(repeated.alias("r"), _same("d", "r")).select("d.*")
+    return once.union(several.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
