@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nestsync.llm.decontamination import find_passages
 from nestsync.llm.jobs import table, tokenizer_file
+from nestsync.llm.key_filter import split_by_key
 from nestsync.llm.language import keep_known_languages, learn_languages
 from nestsync.llm.near_duplicates import near_duplicates
 from nestsync.llm.packing import pack_documents
@@ -28,8 +29,10 @@ def _same(left: str, right: str):
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs` whose key is not among the rejected ones."""
-    return docs.alias("d").join(rejected.select(*KEY).alias("r"), _same("d", "r"), "left_anti")
+    """The rows of `docs` whose key is not among the rejected ones; few others are shuffled for it."""
+    rejected = materialise(rejected.select(*KEY), "rejected")
+    listed, others = split_by_key(docs, F.xxhash64("doc_id", F.xxhash64("text")), rejected, F.xxhash64("doc_id", "text_key"))
+    return others.union(listed.alias("d").join(rejected.alias("r"), _same("d", "r"), "left_anti"))
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
