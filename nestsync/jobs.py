@@ -9,6 +9,8 @@ in the session's checkpoint root and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -20,7 +22,7 @@ from nestsync.functions import columns
 from nestsync.operators.changes import changed_since, rank_changes, restrict
 from nestsync.operators.cursors import advance_cursors, read_cursors
 from nestsync.operators import sinks
-from nestsync.plans import history, reports
+from nestsync.plans import history, parts, reports, upkeep
 from nestsync.plans.documents import FIELDS, SCHEMAS, as_json, documents
 from nestsync.plans.store import IndexStore
 from nestsync.plans.sync import (
@@ -392,17 +394,45 @@ def bulk_batches(spark: SparkSession, location: str) -> DataFrame:
     return sinks.bulk_batches(actions, BATCH_SIZES).select("_index", "_id", "batch")
 
 
+def bulk_files(spark: SparkSession, folder: str) -> Callable[[DataFrame], None]:
+    """A delivery for synchronisation runs: each run's documents as bulk request files in a folder of its own."""
+    def deliver(rows: DataFrame) -> None:
+        sinks.bulk_export(sinks.bulk_batches(_materialised_actions(spark, rows), EXPORT_SIZES), f"{folder}/{uuid.uuid4().hex}")
+    return deliver
+
+
 def bulk_export(spark: SparkSession, location: str) -> DataFrame:
     """Run sync_all and deliver its documents as bulk request files; return the files read back."""
     folder = new_work_folder(spark, "bulk")
-
-    def deliver(rows: DataFrame) -> None:
-        sinks.bulk_export(sinks.bulk_batches(_materialised_actions(spark, rows), EXPORT_SIZES), folder)
-
-    result = sync(spark, _catalog(spark, location), _new_store(spark, location, "export"), deliver=deliver)
+    result = sync(spark, _catalog(spark, location), _new_store(spark, location, "export"), deliver=bulk_files(spark, folder))
     if not any(docs is not None for docs in result.documents.values()):
         return spark.createDataFrame([], "_index string, _id string, _source string")
-    return sinks.read_bulk_export(spark, folder)
+    return sinks.read_bulk_export(spark, f"{folder}/*")
+
+
+def document_parts(spark: SparkSession, location: str) -> DataFrame:
+    """Every valid person and genre document in parts of 100 films, so that no list of films is too long for a row."""
+    return parts.document_parts(_catalog(spark, location))
+
+
+# -- upkeep ------------------------------------------------------------------------
+def sync_removals(spark: SparkSession, location: str) -> DataFrame:
+    """Delete the rows named by the removal feed from the indexes and rebuild the documents that were linked to them."""
+    store = _new_store(spark, location, "sync-removals")
+    return upkeep.take_out_removed(spark, _catalog(spark, location), store, read_table(spark, location, "content_removals"))
+
+
+def repair_indexes(spark: SparkSession, location: str) -> DataFrame:
+    """Write the documents that past runs left missing or outdated, and delete those whose row is gone."""
+    stored, runs = (read_table(spark, location, name) for name in ("index_documents", "sync_runs"))
+    return upkeep.repair(spark, _catalog(spark, location), _new_store(spark, location, "repair"), stored, runs)
+
+
+def refresh_film_lists(spark: SparkSession, location: str) -> DataFrame:
+    """Rebuild the person and genre documents that list a film edited or relinked since the (movies, film_work) cursor."""
+    cursor = _cursors(spark, location).get(("movies", "film_work"))
+    store = _new_store(spark, location, "film-lists")
+    return upkeep.refresh_film_lists(spark, _catalog(spark, location), store, read_change_feed(spark, location), cursor)
 
 
 # -- past runs ---------------------------------------------------------------------
@@ -423,6 +453,12 @@ def reject_history(spark: SparkSession, location: str) -> DataFrame:
     return history.reject_history(read_table(spark, location, "sync_runs"), read_table(spark, location, "sync_rejects"))
 
 
+def search_delay(spark: SparkSession, location: str) -> DataFrame:
+    """For every edit, the run that first brought it into its index, and how long that took."""
+    ensure_job_conf(spark)
+    return history.search_delay(read_change_feed(spark, location), read_table(spark, location, "index_documents"), read_table(spark, location, "sync_runs"))
+
+
 # -- streaming ---------------------------------------------------------------------
 def _feed_stream(spark: SparkSession, location: str) -> DataFrame:
     return streams.read_feed_stream(spark, location, options={"pathGlobFilter": "content_changes.parquet"})
@@ -439,9 +475,9 @@ def stream_change_keys(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_affected_films(spark: SparkSession, location: str) -> DataFrame:
     """The change feed read as a stream until caught up: every film its records affect."""
-    cat = _catalog(spark, location)
+    ensure_job_conf(spark)
     folder = new_work_folder(spark, "stream-affected")
-    query = streams.stream_affected_films(cat, _feed_stream(spark, location), folder, f"{folder}/_checkpoint")
+    query = streams.stream_affected_films(lambda: Catalog.load(spark, location), _feed_stream(spark, location), folder, f"{folder}/_checkpoint")
     query.awaitTermination()
     return streams.affected_films(spark, folder)
 

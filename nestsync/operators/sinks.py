@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -64,36 +64,42 @@ def upsert(target: DataFrame, updates: DataFrame, key: str = "id") -> DataFrame:
     return kept.unionByName(checked.select(*target.columns))
 
 
+def action_line() -> Column:
+    """The action of a row of (_index, _id, _source): delete where there is no document, else index."""
+    target = F.struct("_index", "_id")
+    return F.when(F.col("_source").isNull(), F.to_json(F.struct(target.alias("delete")))).otherwise(F.to_json(F.struct(target.alias("index"))))
+
+
 def bulk_export(actions: DataFrame, folder: str) -> None:
     """Write newline-delimited bulk request files: one file per (index, batch).
 
     Each document is two adjacent lines, the action {"index": {"_index", "_id"}}
-    and then the document. Rows are hash-partitioned on (index, batch), so each
+    and then the document. A row without a document is one line, {"delete": {"_index", "_id"}}.
+    Rows are hash-partitioned on (index, batch), so each
     request lands in exactly one task and one file under index=/request=.
     """
-    action = F.to_json(F.struct(F.struct(F.col("_index"), F.col("_id")).alias("index")))
-    lines = F.concat(action, F.lit("\n"), F.col("_source"))
+    lines = F.concat_ws("\n", action_line(), "_source")
     (actions.select(F.col("_index").alias("index"), F.col("batch").alias("request"), lines.alias("value"))
      .repartition("index", "request")
      .write.mode("errorifexists").partitionBy("index", "request").text(folder))
 
 
 def read_bulk_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Read bulk files back as (_index, _id, _source), pairing each action with its document.
+    """Read bulk files back as (_index, _id, _source), pairing each action with its document; a deletion has none.
 
     An action without a document, or a document without an action, fails the read.
     """
-    lines = (spark.read.text(folder)
-             .select("value", F.col("index").alias("_folder_index"), F.col("_metadata.file_path").alias("_file")))
-    actions = (lines.where(F.get_json_object("value", "$.index._id").isNotNull())
-               .select("_file", F.get_json_object("value", "$.index._index").alias("_index"),
-                       F.get_json_object("value", "$.index._id").alias("_id")))
-    docs = (lines.where(F.get_json_object("value", "$.index._id").isNull())
+    lines = spark.read.text(folder).select(
+        "value", F.col("_metadata.file_path").alias("_file"), *(F.get_json_object("value", f"$.{action}._id").alias(action) for action in ("index", "delete")))
+    of = lambda action: F.get_json_object("value", f"$.{action}._index").alias("_index")
+    actions = lines.where(F.col("index").isNotNull()).select("_file", of("index"), F.col("index").alias("_id"))
+    docs = (lines.where(F.col("index").isNull() & F.col("delete").isNull())
             .select("_file", F.get_json_object("value", "$.id").alias("_id"), F.col("value").alias("_source")))
     paired = actions.join(docs, ["_file", "_id"], "full")
     broken = F.raise_error(F.concat(F.lit("unpaired bulk line for id "), F.coalesce("_id", F.lit("?"))))
     whole = F.col("_index").isNotNull() & F.col("_source").isNotNull()
-    return paired.select(F.when(whole, F.col("_index")).otherwise(broken.cast("string")).alias("_index"), "_id", "_source")
+    deletions = lines.where(F.col("delete").isNotNull()).select(of("delete"), F.col("delete").alias("_id"), F.lit(None).cast("string").alias("_source"))
+    return paired.select(F.when(whole, F.col("_index")).otherwise(broken.cast("string")).alias("_index"), "_id", "_source").union(deletions)
 
 
 def send_bulk(actions: DataFrame, send) -> None:
@@ -101,13 +107,12 @@ def send_bulk(actions: DataFrame, send) -> None:
 
     `actions` holds (_index, _id, _source, batch), as `bulk_batches` gives it.
     `send(index, lines)` is called on the executors once per request with the
-    request's newline-delimited lines (action, then document, per document);
+    request's newline-delimited lines (action, then document, per document; a deletion is its action alone);
     it should raise on failure so that Spark retries the task. Each request
     lands in exactly one task, and requests are keyed by id, so a retried task
     resends whole requests and the index is unchanged by the repeat.
     """
-    action = F.to_json(F.struct(F.struct(F.col("_index"), F.col("_id")).alias("index")))
-    rows = (actions.select("_index", "batch", action.alias("_action"), "_source")
+    rows = (actions.select("_index", "batch", action_line().alias("_action"), "_source")
             .repartition("_index", "batch").sortWithinPartitions("_index", "batch"))
 
     def deliver(partition) -> None:
@@ -118,7 +123,7 @@ def send_bulk(actions: DataFrame, send) -> None:
                 send(current[0], lines)
                 lines = []
             current = key
-            lines += [row["_action"], row["_source"]]
+            lines += [row["_action"]] if row["_source"] is None else [row["_action"], row["_source"]]
         if lines:
             send(current[0], lines)
 

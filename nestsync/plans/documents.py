@@ -165,7 +165,7 @@ def film_records(cat: Catalog, links: DataFrame, keep_unmatched: bool) -> DataFr
     return joined.withColumn("_title", F.coalesce("_title", F.lit("")))
 
 
-def person_aggregates(cat: Catalog, person_ids: DataFrame | None = None) -> DataFrame:
+def person_aggregates(cat: Catalog, person_ids: DataFrame | None = None, with_films: bool = True) -> DataFrame:
     """Per credited person: distinct roles, NULL-role flag and filmography.
 
     Roles come from every credit row; the filmography only from credits of
@@ -177,15 +177,17 @@ def person_aggregates(cat: Catalog, person_ids: DataFrame | None = None) -> Data
         links = restrict(links, person_ids, "person_id", "id")
     roles = links.groupBy("person_id").agg(
         collect_distinct("role").alias("roles"), has_null("role").alias("_null_role"))
+    if not with_films:
+        return roles.withColumn("films", F.lit(None).cast(T.ArrayType(FILM_RECORD)))
     films = collect_records_split(film_records(cat, links, keep_unmatched=False), "person_id",
                                   {"id": "film_work_id", "title": "_title"}, "films")
     return roles.join(films, "person_id", "left")
 
 
-def person_candidates(cat: Catalog, person_ids: DataFrame | None = None) -> DataFrame:
-    """Every person (or the given ones) as a person document plus its `errors`."""
+def person_candidates(cat: Catalog, person_ids: DataFrame | None = None, with_films: bool = True) -> DataFrame:
+    """Every person (or the given ones) as a person document plus its `errors`; without films the list is empty."""
     people = cat.person if person_ids is None else restrict(cat.person, person_ids)
-    agg = person_aggregates(cat, person_ids).withColumnRenamed("person_id", "id").withColumn("_credited", F.lit(True))
+    agg = person_aggregates(cat, person_ids, with_films).withColumnRenamed("person_id", "id").withColumn("_credited", F.lit(True))
     docs = people.join(agg, "id", "left").select(
         "id", "full_name", or_empty("roles", STRINGS).alias("roles"),
         or_empty("films", FILM_RECORD).alias("films"), "_credited", "_null_role")
@@ -204,11 +206,14 @@ def genre_aggregates_films(cat: Catalog, genre_ids: DataFrame | None = None) ->
     return collect_records_split(rows, "genre_id", {"id": "film_work_id", "title": "_title"}, "films")
 
 
-def genre_candidates(cat: Catalog, genre_ids: DataFrame | None = None) -> DataFrame:
-    """Every genre (or the given ones) as a genre document plus its `errors`."""
+def genre_candidates(cat: Catalog, genre_ids: DataFrame | None = None, with_films: bool = True) -> DataFrame:
+    """Every genre (or the given ones) as a genre document plus its `errors`; without films the list is empty."""
     genres = cat.genre if genre_ids is None else restrict(cat.genre, genre_ids)
-    agg = genre_aggregates_films(cat, genre_ids).withColumnRenamed("genre_id", "id")
-    docs = genres.join(agg, "id", "left").select(
+    if with_films:
+        genres = genres.join(genre_aggregates_films(cat, genre_ids).withColumnRenamed("genre_id", "id"), "id", "left")
+    else:
+        genres = genres.withColumn("films", F.lit(None).cast(T.ArrayType(FILM_RECORD)))
+    docs = genres.select(
         "id", "name", "description", or_empty("films", FILM_RECORD).alias("films"))
     return check(docs, [(NULL_NAME, F.col("name").isNull())])
 
@@ -226,6 +231,6 @@ def documents(cat: Catalog, index: str, ids: DataFrame | None = None) -> DataFra
     return candidates(cat, index, ids).where(F.size("errors") == 0).select(*FIELDS[index])
 
 
-def as_json(docs: DataFrame, index: str) -> DataFrame:
-    """(id, doc) with doc the document as a JSON object, explicit nulls, field order kept."""
-    return docs.select("id", to_document_json(*FIELDS[index]).alias("doc"))
+def as_json(docs: DataFrame, index: str, *carry: Column) -> DataFrame:
+    """(id, doc) with doc the document as a JSON object, explicit nulls, field order kept; and any `carry` columns."""
+    return docs.select("id", to_document_json(*FIELDS[index]).alias("doc"), *carry)

@@ -40,3 +40,20 @@ def reject_history(runs: DataFrame, rejects: DataFrame) -> DataFrame:
             .withColumn("share", F.col("documents") / F.col("candidates")))
     before = Window.partitionBy("index", "error").orderBy("started_at", "run")
     return rows.select("run", "index", "error", "started_at", "documents", "share", F.lag("share").over(before).alias("previous_share"))
+
+
+def search_delay(feed: DataFrame, stored: DataFrame, runs: DataFrame) -> DataFrame:
+    """(change_id, index, id, updated_at, run, delay_seconds) of every edit of a row; run is NULL if none has written it since.
+
+    Edits and writes of a document are put in one order, latest first, so each edit meets the
+    first write at or after it without being paired with all of them.
+    """
+    index = F.create_map(*(F.lit(x) for i, source in INDEX_ENTITY.items() for x in (source, i)))[F.col("source")]
+    edits = (feed.where("updated_at is not null").select("change_id", index.alias("index"), "id", F.col("updated_at").alias("at"))
+             .where("index is not null").dropDuplicates(["change_id"]).withColumn("run", F.lit(None).cast("long")))
+    writes = stored.join(runs, ["run", "index"]).select(F.lit(None).cast("long").alias("change_id"), "index", "id", F.col("started_at").alias("at"), "run")
+    latest_first = Window.partitionBy("index", "id").orderBy(F.desc("at"), F.col("change_id").asc_nulls_first(), F.desc("run"))
+    write = F.last(F.when(F.col("run").isNotNull(), F.struct("run", "at")), ignorenulls=True).over(latest_first.rowsBetween(Window.unboundedPreceding, 0))
+    delay = (F.unix_micros("write.at") - F.unix_micros("at")) / 1_000_000
+    return (edits.unionByName(writes).withColumn("write", write).where("change_id is not null")
+            .select("change_id", "index", "id", F.col("at").alias("updated_at"), "write.run", delay.alias("delay_seconds")))

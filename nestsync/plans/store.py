@@ -16,21 +16,22 @@ Layout under one root folder, every table partitioned by `run`:
   and the new cursors come from the same rows.
 - `staged/`: documents a backfill has built and not yet committed; `backfill_log` records
   those that are complete.
-- `stream_runs/`: the run number of every micro-batch of every stream. Batch runs and
-  streams draw their numbers from one sequence, so the newest version always wins.
+- `runs/`: the numbers that batch runs and streams have claimed, from one sequence, so the
+  newest version always wins, and which of these runs have finished (see `plans.runs`).
+- `stream_runs/`: the run number of every micro-batch of every stream.
+- `delivered/run=N/`: (index, id) of the documents that the search index accepted from run N.
 - `removals/run=N/`: (index, id) of documents listed for removal before run N. They stay in
   the index until a run removes them, which `removed/run=N/index=I/` records; a document
   written by that run or a later one is current again.
 - `cursors/run=N/`: (index, source, cursor, through) saved as the last step of
-  run N. A run is committed once its cursors are saved; a run that stopped
-  before that is redone under the same number.
+  run N. What a run wrote that stopped before is never read; the next run starts from the same cursors.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -38,6 +39,7 @@ from pyspark.sql.window import Window
 
 from nestsync.operators.cursors import MAX_CURSOR_ROWS
 from nestsync.operators.sinks import assert_unique, upsert
+from nestsync.plans.runs import RunLog
 
 CURSOR_LOG = T.StructType([
     T.StructField("index", T.StringType()), T.StructField("source", T.StringType()),
@@ -52,6 +54,7 @@ class IndexStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.runs = RunLog(spark, self.path("runs"))
 
     # -- paths and raw reads -------------------------------------------------
     def path(self, *parts: str) -> str:
@@ -126,13 +129,17 @@ class IndexStore:
     def last_run(self) -> int:
         return self.state()[1]
 
+    def claim_run(self, count: int = 1) -> int:
+        """A number for a new run, or the first of `count` successive ones; no other run can get them."""
+        return self.runs.claim(self.last_run(), count)
+
     def run_of_batch(self, stream: str, batch: int) -> int:
         """The run number of a stream's micro-batch: a new one after all others, or its own if it is replayed."""
         log = self._read("stream_runs")
         known = None if log is None else log.where((F.col("stream") == stream) & (F.col("batch") == batch)).agg(F.max("run")).first()[0]
         if known is not None:
             return known
-        run = self.last_run() + 1
+        run = self.claim_run()
         self.spark.createDataFrame([(stream, batch, run)], "stream string, batch long, run long").write.mode("append").parquet(self.path("stream_runs"))
         return run
 
@@ -142,10 +149,12 @@ class IndexStore:
         return None if log is None else log.where(F.col("index") == index).agg(F.max(F.unix_micros("through"))).first()[0]
 
     def save_cursors(self, cursors: DataFrame, run: int | None, through=None) -> None:
-        """Commit run N by saving its cursors; pairs not given keep their value.
+        """Commit run N: show what it wrote, then save its cursors; pairs not given keep their value.
 
         With run=None, `cursors` carries `run` and `through` columns and commits several runs.
         """
+        for finished in [run] if run is not None else [row["run"] for row in cursors.select("run").distinct().collect()]:
+            self.runs.finish(finished)
         if run is None:
             self._write_run(cursors.select("index", "source", "cursor", "through", "run"), None, "cursors")
             return
@@ -215,28 +224,35 @@ class IndexStore:
 
     def documents(self, index: str, schema: T.StructType | None = None) -> DataFrame | None:
         """Current documents of an index: the newest snapshot upserted with each id's latest later run."""
-        base, snapshot = self._snapshot(index)
+        current = self.versions(index)
+        if current is None:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        return current.drop("run")
+
+    def versions(self, index: str, unfinished: list[int] | None = None) -> DataFrame | None:
+        """Current documents of an index with the `run` that wrote each; what unfinished runs wrote doesn't count."""
+        unfinished = self.runs.unfinished() if unfinished is None else unfinished
+        base, pending, snapshot = self._snapshot(index)
+        since = F.lit(True) if base is None else (F.col("run") > base) | F.col("run").isin(pending)
         log = self._read("documents", index)
-        if log is not None and base is not None:
-            log = log.where(F.col("run") > base)
-        gone = self._removed(index)
-        if gone is not None and base is not None:
-            gone = gone.where(F.col("_removed") > base)
-        if gone is not None and snapshot is not None:
-            snapshot = snapshot.join(gone, "id", "left_anti")
+        if log is not None:
+            log = log.where(since & ~F.col("run").isin(unfinished))
+        gone = self._removed(index, since & ~F.col("run").isin(unfinished))
         if log is None and snapshot is None:
-            return None if schema is None else self.spark.createDataFrame([], schema)
+            return None
         if log is None:
-            return snapshot
-        latest = F.row_number().over(Window.partitionBy("id").orderBy(F.col("run").desc()))
-        recent = log.withColumn("_latest", latest).where(F.col("_latest") == 1).drop("_latest")
-        if gone is not None:
-            later = gone.withColumnRenamed("id", "_id")
-            recent = recent.join(later, (F.col("id") == F.col("_id")) & (F.col("run") < F.col("_removed")), "left_anti")
-        recent = recent.drop("run")
-        if snapshot is None:
-            return recent
-        return upsert(snapshot, recent.select(*snapshot.columns))
+            current = snapshot
+        else:
+            latest = F.row_number().over(Window.partitionBy("id").orderBy(F.col("run").desc()))
+            if snapshot is not None and pending:  # such a run may have finished with older versions than the snapshot's
+                log, snapshot = snapshot.unionByName(log.select(*snapshot.columns)), None
+            current = log.withColumn("_latest", latest).where(F.col("_latest") == 1).drop("_latest")
+            if snapshot is not None:
+                current = upsert(snapshot, current.select(*snapshot.columns))
+        if gone is None:
+            return current
+        gone = gone.withColumnRenamed("id", "_id")
+        return current.join(gone, (F.col("id") == F.col("_id")) & (F.col("run") < F.col("_removed")), "left_anti")
 
     def stored_ids(self, indexes: tuple[str, ...]) -> DataFrame:
         """(index, id) of the current documents of these indexes."""
@@ -247,15 +263,13 @@ class IndexStore:
                 rows = rows.union(docs.select(F.lit(index), "id"))
         return rows
 
-    def _snapshot(self, index: str) -> tuple[int | None, DataFrame | None]:
-        """The newest snapshot recorded as complete, and its run."""
+    def _snapshot(self, index: str) -> tuple[int | None, list[int], DataFrame | None]:
+        """The newest snapshot recorded as complete: its run, earlier runs that it lacks, and its documents."""
         log = self._read("snapshot_log")
-        if log is None:
-            return None, None
-        base = log.where(F.col("index") == index).agg(F.max("upto")).first()[0]
-        if base is None:
-            return None, None
-        return int(base), self._read("snapshots", index, f"upto={base}")
+        newest = None if log is None else log.where(F.col("index") == index).orderBy(F.desc("upto")).first()
+        if newest is None:
+            return None, [], None
+        return newest["upto"], list(newest["pending"]), self._read("snapshots", index, f"upto={newest['upto']}")
 
     def compact(self, index: str) -> int | None:
         """Write the current index as a snapshot at the last committed run; returns that run.
@@ -267,31 +281,30 @@ class IndexStore:
 
     def compact_at(self, index: str, run: int) -> int | None:
         """Snapshot the index as of `run` (the newest run written, e.g. a micro-batch id)."""
-        current = self.documents(index)
+        unfinished = self.runs.unfinished()
+        current = self.versions(index, unfinished)
         if current is None or run < 0:
             return None
-        base, _ = self._snapshot(index)
+        base, _, _ = self._snapshot(index)
         if base is not None and base >= run:
             return base
         # The snapshot folder is only trusted once the log records it, so a retry
         # may overwrite a folder left by an attempt that stopped half way.
         current.write.mode("overwrite").parquet(self.path("snapshots", index, f"upto={run}"))
-        marker = self.spark.createDataFrame([(index, run)], "index string, upto bigint")
+        marker = self.spark.createDataFrame([(index, run, [r for r in unfinished if r <= run])], "index string, upto bigint, pending array<bigint>")
         marker.write.mode("append").parquet(self.path("snapshot_log"))
         return run
 
     def write_removals(self, removals: DataFrame) -> DataFrame:
         """Save (index, id) of documents to remove where the next synchronisation finds them; returns the list read back."""
-        run = self.last_run() + 1
+        run = self.claim_run()
         self._write_run(removals, run, "removals")
         return self._read("removals", f"run={run}")
 
-    def _removed(self, index: str, before: int | None = None) -> DataFrame | None:
-        """(id, _removed): the last run, of those before the given one, that removed each document of an index."""
+    def _removed(self, index: str, runs: Column) -> DataFrame | None:
+        """(id, _removed): the last run, of those given by a condition, that removed each document of an index."""
         log = self._read("removed")
-        if log is not None and before is not None:
-            log = log.where(F.col("run") < before)
-        return None if log is None else log.where(F.col("index") == index).groupBy("id").agg(F.max("run").alias("_removed"))
+        return None if log is None else log.where((F.col("index") == index) & runs).groupBy("id").agg(F.max("run").alias("_removed"))
 
     def listed_removals(self, index: str, run: int) -> DataFrame | None:
         """Ids of an index that are listed for removal and that no run before N has removed since.
@@ -302,7 +315,7 @@ class IndexStore:
         if log is None:
             return None
         listed = log.where(F.col("index") == index).groupBy("id").agg(F.max("run").alias("_listed"))
-        gone = self._removed(index, before=run)
+        gone = self._removed(index, (F.col("run") < run) & ~F.col("run").isin(self.runs.unfinished()))
         if gone is not None:
             listed = listed.join(gone, "id", "left").where(F.col("_removed").isNull() | (F.col("_removed") < F.col("_listed")))
         return listed.select("id")
@@ -314,5 +327,20 @@ class IndexStore:
         written = self._read(*folder)
         return written is not None and not written.isEmpty()
 
+    def removed_by(self, run: int) -> DataFrame | None:
+        """(id, index) of the documents that run N removed; None if it removed none."""
+        removed = self._read("removed", f"run={run}")
+        return None if removed is None or removed.isEmpty() else removed
+
     def rejects(self) -> DataFrame | None:
         return self._read("rejects")
+
+    # -- delivery ------------------------------------------------------------
+    def write_delivered(self, accepted: DataFrame, run: int) -> None:
+        """Record (index, id) of the documents that the search index accepted from run N."""
+        self._write_run(accepted.select("index", "id"), run, "delivered")
+
+    def delivered(self) -> DataFrame:
+        """(index, id, run) of every document that the search index has accepted."""
+        log = self._read("delivered")
+        return self.spark.createDataFrame([], "index string, id string, run int") if log is None else log

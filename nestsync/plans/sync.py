@@ -3,8 +3,8 @@
 A run reads the stored cursors once, scans each source once from the oldest
 cursor on it, writes that change set, and derives both the rebuilt documents
 and the new cursors from the written rows. It writes documents, then rejects,
-then cursors; a failure before the cursors are saved leaves them unmoved, and
-the rerun rewrites the same run, so nothing is lost or held twice.
+then cursors; a failure before the cursors are saved leaves them unmoved and
+hides what the run wrote, so the next run does the same work and nothing is lost or held twice.
 """
 
 from __future__ import annotations
@@ -127,27 +127,28 @@ def sync(spark: SparkSession, cat: Catalog, store: IndexStore, indexes=INDEXES,
          compact_every: int | None = None, deliver: Callable[[DataFrame], None] | None = None) -> RunResult:
     """One synchronisation run of the given indexes from their stored cursors.
 
-    `deliver` gets the written documents as (index, id, doc) before the cursors are
-    saved: if it fails, the cursors stay and the next run delivers them again.
+    `deliver` gets the written documents as (index, id, doc), and removed ones with doc NULL, before the
+    cursors are saved. If it fails, so does the run: the cursors stay and the next run delivers the same again.
 
     Documents that the store lists for removal leave its indexes, also if nothing else changed.
 
     With `compact_every=N`, every Nth committed run also snapshots the indexes
     it wrote, so reading an index never scans more than N runs of changes.
     """
-    cursors, last = store.state()
+    run = store.claim_run()
+    cursors = store.cursors()
     pairs = index_pairs(indexes)
-    run = last + 1
     changes = store.write_changes(change_set(cat, cursors, pairs, lookback_micros, through_micros), run)
     removed = remove_listed(cat, store, run, indexes)
+    if changes is None and not removed:
+        store.runs.finish(run)
+        return RunResult(run, False, {})
+    written = {} if changes is None else rebuild(spark, cat, store, run, {index: affected_ids(cat, changes, index) for index in indexes})
+    if deliver:
+        deliver_run(store, RunResult(run, True, written), indexes, deliver)
     if changes is None:
-        if removed:
-            store.save_cursors(cursor_frame(spark, {pair: cursors.get(pair) for pair in pairs}), run)
-        return RunResult(run, removed, {})
-    written = rebuild(spark, cat, store, run, {index: affected_ids(cat, changes, index) for index in indexes})
-    rows = written_json(RunResult(run, True, written), indexes)
-    if deliver and rows is not None:
-        deliver(rows)
+        store.save_cursors(cursor_frame(spark, {pair: cursors.get(pair) for pair in pairs}), run)
+        return RunResult(run, True, {})
     old = cursor_frame(spark, {pair: cursors.get(pair) for pair in pairs})
     through = None if through_micros is None else datetime.fromtimestamp(through_micros / 1e6, timezone.utc)
     store.save_cursors(advance_cursors(old, changes), run, through)
@@ -157,6 +158,26 @@ def sync(spark: SparkSession, cat: Catalog, store: IndexStore, indexes=INDEXES,
     return RunResult(run, True, written)
 
 
+class DeliveryFailed(OSError):
+    """The search index did not take what a run had to deliver."""
+
+
+def deliver_run(store: IndexStore, result: RunResult, indexes: tuple[str, ...], deliver: Callable[[DataFrame], None]) -> None:
+    """Hand a run's documents and deletions over, and record those accepted."""
+    rows, removed = written_json(result, indexes), store.removed_by(result.run)
+    if removed is not None:
+        removed = removed.select("index", "id", F.lit(None).cast("string").alias("doc"))
+        rows = removed if rows is None else rows.union(removed)
+    if rows is None:
+        return
+    try:
+        deliver(rows)
+    except Exception as refused:
+        store.runs.fail(result.run)
+        raise DeliveryFailed(f"run {result.run} was not delivered") from refused
+    store.write_delivered(rows, result.run)
+
+
 def written_json(result: RunResult, indexes=INDEXES) -> DataFrame | None:
     """(index, id, doc) of the documents a run wrote."""
     frames = [as_json(docs, index).select(F.lit(index).alias("index"), "id", "doc")
@@ -172,7 +193,7 @@ def full_reindex(spark: SparkSession, cat: Catalog, store: IndexStore) -> RunRes
     """
     if store.last_run() >= 0:
         raise ValueError(f"full reindex needs a fresh target, {store.root} is in use")
-    run = 0
+    run = store.claim_run()
     newest = reduce(DataFrame.unionByName, [
         cat.entity(source).agg(F.max("updated_at").alias("cursor")).select(F.lit(source).alias("source"), "cursor")
         for source in ENTITY_SOURCES])
@@ -186,8 +207,8 @@ def full_reindex(spark: SparkSession, cat: Catalog, store: IndexStore) -> RunRes
 def reindex_ids(spark: SparkSession, cat: Catalog, store: IndexStore, ids: DataFrame,
                 index: str = "movies") -> RunResult:
     """Rebuild and upsert the documents of the given ids on demand; cursors keep their values."""
-    cursors, last = store.state()
-    run = last + 1
+    run = store.claim_run()
+    cursors = store.cursors()
     written = rebuild(spark, cat, store, run, {index: ids.select("id").distinct()})
     store.save_cursors(cursor_frame(spark, cursors), run)
     return RunResult(run, True, written)
@@ -230,10 +251,10 @@ def windowed_backfill(spark: SparkSession, cat: Catalog, store: IndexStore, firs
     if not ends:
         return 0
     cursors, last_run = store.state()
-    base = last_run + 1
     pairs = index_pairs((index,))
-    folder = store.staged_backfill(index, micros(ends[-1]), len(ends), last_run)
+    folder, base = store.staged_backfill(index, micros(ends[-1]), len(ends), last_run), last_run + 1
     if folder is None:
+        base = store.claim_run(len(ends))
         folder = stage_backfill(cat, store, cursors, ends, base, index)
     cand = store.staged(folder, "candidates")
 

@@ -32,6 +32,8 @@ INDEX_DOCUMENTS = _schema(("index", S), ("id", S), ("run", L))
 SYNC_REJECTS = _schema(("run", L), ("index", S), ("id", S), ("error", S))
 CHANGE_FEED = _schema(("change_id", L), ("source", S), ("id", S), ("updated_at", TS), ("ingested_at", TS))
 
+REMOVALS = _schema(("source", S), ("id", S), ("removed_at", TS))
+
 SCHEMAS: dict[str, T.StructType] = {
     "film_work": FILM_WORK,
     "person": PERSON,
@@ -40,6 +42,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "genre_film_work": GENRE_FILM_WORK,
     "sync_state": CURSORS,
     "content_changes": CHANGE_FEED,
+    "content_removals": REMOVALS,
     "sync_runs": SYNC_RUNS,
     "index_documents": INDEX_DOCUMENTS,
     "sync_rejects": SYNC_REJECTS,
