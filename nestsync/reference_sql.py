@@ -390,7 +390,76 @@ GENRE_NAME_VARIANTS = """SELECT lower(trim(name)) AS key, list_sort(list(DISTINC
 FROM genre WHERE name IS NOT NULL GROUP BY lower(trim(name)) HAVING count(DISTINCT name) >= 2"""
 
 # Query name -> reference SQL.
+_EVERY_DOCUMENT = "(SELECT * FROM movie_json UNION ALL SELECT * FROM person_json UNION ALL SELECT * FROM genre_json)"
+_GONE = """(("index" = 'movies' AND id NOT IN (SELECT id FROM film_work)) OR ("index" = 'persons' AND id NOT IN (SELECT id FROM person))
+  OR ("index" = 'genres' AND id NOT IN (SELECT id FROM genre)))"""
+
+DOCUMENT_PARTS = f"""WITH {_PERSON_CANDIDATES}, {_GENRE_CANDIDATES},
+p AS (SELECT *, greatest(1, ceil(len(films) / 100))::BIGINT AS parts FROM person_candidates WHERE len(errors) = 0),
+g AS (SELECT *, greatest(1, ceil(len(films) / 100))::BIGINT AS parts FROM genre_candidates WHERE len(errors) = 0)
+SELECT 'persons' AS "index", id, part, parts,
+  to_json({{'id': id, 'full_name': full_name, 'roles': roles, 'films': films[part * 100 - 99:part * 100]}})::VARCHAR AS doc
+FROM (SELECT *, unnest(range(1, parts + 1)) AS part FROM p)
+UNION ALL
+SELECT 'genres', id, part, parts,
+  to_json({{'id': id, 'name': name, 'description': description, 'films': films[part * 100 - 99:part * 100]}})::VARCHAR
+FROM (SELECT *, unnest(range(1, parts + 1)) AS part FROM g)"""
+
+# The link tables are replaced by what is left of them once removed rows are gone.
+SYNC_REMOVALS = f"""WITH
+gone AS (SELECT * FROM (SELECT DISTINCT CASE source WHEN 'film_work' THEN 'movies' WHEN 'person' THEN 'persons' WHEN 'genre' THEN 'genres' END AS "index", id
+  FROM content_removals) WHERE {_GONE}),
+gone_film AS (SELECT id FROM gone WHERE "index" = 'movies'),
+gone_person AS (SELECT id FROM gone WHERE "index" = 'persons'),
+gone_genre AS (SELECT id FROM gone WHERE "index" = 'genres'),
+linked AS (
+  SELECT 'movies' AS "index", film_work_id AS id FROM main.person_film_work WHERE person_id IN (FROM gone_person)
+  UNION SELECT 'movies', film_work_id FROM main.genre_film_work WHERE genre_id IN (FROM gone_genre)
+  UNION SELECT 'persons', person_id FROM main.person_film_work WHERE film_work_id IN (FROM gone_film)
+  UNION SELECT 'genres', genre_id FROM main.genre_film_work WHERE film_work_id IN (FROM gone_film)),
+person_film_work AS (SELECT * FROM main.person_film_work WHERE person_id NOT IN (FROM gone_person) AND film_work_id NOT IN (FROM gone_film)),
+genre_film_work AS (SELECT * FROM main.genre_film_work WHERE genre_id NOT IN (FROM gone_genre) AND film_work_id NOT IN (FROM gone_film)),
+{_DOCUMENTS}
+SELECT "index", id, 'delete' AS action, NULL AS doc FROM gone
+UNION ALL SELECT d."index", d.id, 'index', d.doc FROM {_EVERY_DOCUMENT} d SEMI JOIN linked l ON l."index" = d."index" AND l.id = d.id"""
+
+REPAIR_INDEXES = f"""WITH {_DOCUMENTS},
+written AS (SELECT d."index", d.id, max(r.started_at) AS written
+  FROM index_documents d LEFT JOIN sync_runs r ON r.run = d.run AND r."index" = d."index" GROUP BY ALL),
+shown AS (
+  SELECT 'movies' AS "index", id, updated_at FROM film_work
+  UNION ALL SELECT 'movies', film_work_id, updated_at FROM person_film_work JOIN person ON id = person_id
+  UNION ALL SELECT 'movies', film_work_id, updated_at FROM genre_film_work JOIN genre ON id = genre_id
+  UNION ALL SELECT 'persons', id, updated_at FROM person
+  UNION ALL SELECT 'persons', person_id, updated_at FROM person_film_work JOIN film_work ON id = film_work_id
+  UNION ALL SELECT 'genres', id, updated_at FROM genre
+  UNION ALL SELECT 'genres', genre_id, updated_at FROM genre_film_work JOIN film_work ON id = film_work_id),
+edited AS (SELECT "index", id, max(updated_at) AS edited FROM shown GROUP BY ALL)
+SELECT "index", id, 'index' AS action, doc FROM {_EVERY_DOCUMENT} LEFT JOIN written USING ("index", id) LEFT JOIN edited USING ("index", id)
+WHERE written IS NULL OR written < edited
+UNION ALL SELECT "index", id, 'delete', NULL FROM written WHERE {_GONE}"""
+
+REFRESH_FILM_LISTS = f"""WITH {_DOCUMENTS},
+since AS (SELECT max(cursor) AS c FROM sync_state WHERE "index" = 'movies' AND source = 'film_work'),
+edited AS (
+  SELECT id FROM film_work, since WHERE c IS NULL OR updated_at > c
+  UNION SELECT id FROM content_changes, since WHERE source IN ('person_film_work', 'genre_film_work') AND (c IS NULL OR updated_at > c)),
+listing AS (
+  SELECT 'persons' AS "index", person_id AS id FROM person_film_work WHERE film_work_id IN (FROM edited)
+  UNION SELECT 'genres', genre_id FROM genre_film_work WHERE film_work_id IN (FROM edited))
+SELECT d.* FROM {_EVERY_DOCUMENT} d SEMI JOIN listing l ON l."index" = d."index" AND l.id = d.id"""
+
+SEARCH_DELAY = """WITH
+edit AS (SELECT DISTINCT change_id, CASE source WHEN 'film_work' THEN 'movies' WHEN 'person' THEN 'persons' WHEN 'genre' THEN 'genres' END AS "index", id, updated_at
+  FROM content_changes WHERE updated_at IS NOT NULL AND source IN ('film_work', 'person', 'genre')),
+write AS (SELECT d."index", d.id, d.run, r.started_at FROM index_documents d JOIN sync_runs r ON r.run = d.run AND r."index" = d."index"),
+met AS (SELECT e.*, w.run, w.started_at, row_number() OVER (PARTITION BY e.change_id ORDER BY w.started_at, w.run) AS nth
+  FROM edit e LEFT JOIN write w ON w."index" = e."index" AND w.id = e.id AND w.started_at >= e.updated_at)
+SELECT change_id, "index", id, updated_at, run, (epoch_us(started_at) - epoch_us(updated_at)) / 1000000 AS delay_seconds FROM met WHERE nth = 1"""
+
 BY_QUERY = {
+    "document_parts": DOCUMENT_PARTS, "sync_removals": SYNC_REMOVALS, "repair_indexes": REPAIR_INDEXES,
+    "refresh_film_lists": REFRESH_FILM_LISTS, "search_delay": SEARCH_DELAY,
     "source_scan": SOURCE_SCAN,
     "changed_films": CHANGED_FILMS,
     "changed_persons": CHANGED_PERSONS,

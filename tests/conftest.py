@@ -8,7 +8,8 @@ import pytest
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ("film_work", "person", "genre", "person_film_work", "genre_film_work", "sync_state", "content_changes")
+TABLES = ("film_work", "person", "genre", "person_film_work", "genre_film_work", "sync_state", "content_changes",
+          "content_removals", "index_documents", "sync_runs")
 
 
 def data_dir(name: str) -> str:

@@ -36,6 +36,8 @@ JOBS = {
     "full_reindex": jobs.full_reindex, "continuous_sync": jobs.continuous_sync,
     "movies_to_reindex": jobs.movies_to_reindex, "bulk_export": jobs.bulk_export,
     "role_variants": jobs.role_variants, "genre_name_variants": jobs.genre_name_variants,
+    "document_parts": jobs.document_parts, "sync_removals": jobs.sync_removals, "repair_indexes": jobs.repair_indexes,
+    "refresh_film_lists": jobs.refresh_film_lists, "search_delay": jobs.search_delay,
 }
 
 
