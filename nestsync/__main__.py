@@ -6,6 +6,7 @@
         --option url=jdbc:postgresql://host/films --option dbtable=content.{name}
 
 Without --output the first rows are shown; with it the result is written as parquet.
+With --every, it looks for new edits until it is stopped, as a service does.
 With --store, a synchronisation goes on from where the last one on that store stopped, and
 deleted_documents lists that store's documents without a source row, which its next synchronisation removes.
 """
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nestsync import jobs
 from nestsync.plans import history
+from nestsync.plans.service import follow
 from nestsync.plans.store import IndexStore
 from nestsync.plans.sync import INDEXES, sync, written_json
 from nestsync.session import build_session, ensure_job_conf
@@ -34,11 +36,16 @@ def job_names() -> list[str]:
                   and list(inspect.signature(fn).parameters)[:2] == ["spark", "location"])
 
 
+def load_tables(spark: SparkSession, location: str | None, fmt: str, options: dict[str, str] | None) -> Catalog:
+    """The source tables; those of a database are read in parallel."""
+    return Catalog.load_in_ranges(spark, options or {}) if fmt == "jdbc" else Catalog.load(spark, location, fmt, options)
+
+
 def sync_store(spark: SparkSession, folder: str, indexes: tuple[str, ...], location: str | None, fmt: str = "parquet",
                options: dict[str, str] | None = None) -> DataFrame:
     """Bring the indexes kept in `folder` up to date; (index, id, doc) of what changed."""
     ensure_job_conf(spark)
-    result = sync(spark, Catalog.load(spark, location, fmt, options), IndexStore(spark, folder), indexes)
+    result = sync(spark, load_tables(spark, location, fmt, options), IndexStore(spark, folder), indexes)
     rows = written_json(result, indexes)
     return spark.createDataFrame([], "index string, id string, doc string") if rows is None else rows
 
@@ -47,7 +54,7 @@ def list_removals(spark: SparkSession, folder: str, location: str | None, fmt: s
     """(index, id) of documents kept in `folder` whose source row is gone, saved there for the next synchronisation."""
     ensure_job_conf(spark)
     store = IndexStore(spark, folder)
-    return store.write_removals(history.deleted_documents(Catalog.load(spark, location, fmt, options), store.stored_ids(INDEXES)))
+    return store.write_removals(history.deleted_documents(load_tables(spark, location, fmt, options), store.stored_ids(INDEXES)))
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -55,6 +62,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=job_names())
     parser.add_argument("location", nargs="?", help="folder holding the source tables as <table>.<format>; not needed for jdbc")
     parser.add_argument("--store", help="folder that keeps indexes and cursors between runs; for " + ", ".join(STORE_JOBS))
+    parser.add_argument("--every", type=float, metavar="SECONDS", help="with --store, keep synchronising and look for new edits this often")
+    parser.add_argument("--deliver", metavar="FOLDER", help="with --every, write each run's bulk request files to a new folder in this one")
     parser.add_argument("--format", default="parquet", help="format of the source tables, or jdbc; needs --store")
     parser.add_argument("--option", action="append", default=[], metavar="KEY=VALUE",
                         help="reader option, where {name} stands for the table's name; needs --store")
@@ -73,6 +82,12 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, app_name=f"nestsync-{args.job}", extra=extra)
     if args.store:
         options = dict(option.split("=", 1) for option in args.option)
+        if args.job in SYNC_JOBS and args.every is not None:
+            ensure_job_conf(spark)
+            deliver = jobs.bulk_files(spark, args.deliver.rstrip("/")) if args.deliver else None
+            for run in follow(spark, lambda: load_tables(spark, args.location, args.format, options), IndexStore(spark, args.store), SYNC_JOBS[args.job],
+                              interval=args.every, deliver=deliver):
+                print(f"run {run.run} is done", flush=True)
         if args.job in SYNC_JOBS:
             result = sync_store(spark, args.store, SYNC_JOBS[args.job], args.location, args.format, options)
         else:

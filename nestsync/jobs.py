@@ -29,6 +29,7 @@ from nestsync.plans.sync import (
     INDEXES, RunResult, affected_ids, as_of_cursors, change_set, document_drift, full_reindex as reindex_all,
     legacy_documents, reindex_ids, sync, windowed_backfill as backfill, written_json)
 from nestsync.session import ensure_job_conf, materialise, new_work_folder
+from nestsync.sources.ranges import RANGE_KEYS, key_ranges
 from nestsync.sources.tables import ENTITY_SOURCES, Catalog, read_change_feed, read_cursor_table, read_table
 from nestsync.streaming import feed as streams
 
@@ -82,6 +83,13 @@ def source_scan(spark: SparkSession, location: str) -> DataFrame:
     return _catalog(spark, location).film_work
 
 
+def split_source_reads(spark: SparkSession, location: str) -> DataFrame:
+    """Each source table in at most 16 key ranges of similar size, for reading it from a database in parallel."""
+    cat = _catalog(spark, location)
+    return reduce(DataFrame.union, [key_ranges(getattr(cat, name), key).select(F.lit(name).alias("source"), "part", "lower", "upper", "row_count")
+                                    for name, key in RANGE_KEYS.items()])
+
+
 def changed_films(spark: SparkSession, location: str) -> DataFrame:
     """Films edited since the (movies, film_work) cursor: id and updated_at."""
     cat, cursors = _catalog(spark, location), _cursors(spark, location)

@@ -54,7 +54,7 @@ def change_set(cat: Catalog, cursors: dict[tuple[str, str], int | None], pairs:
         if all(b is not None for b in bounds):
             scan = scan.where(after_cursor("updated_at", min(bounds), lookback_micros))
         if through_micros is not None:
-            scan = scan.where(F.col("updated_at") <= F.timestamp_micros(F.lit(through_micros)))
+            scan = scan.where((F.col("updated_at") <= F.timestamp_micros(F.lit(through_micros))) | F.col("updated_at").isNull())
         tags = F.array_compact(F.array(*[
             F.when(after_cursor("updated_at", cursors.get((index, source)), lookback_micros), F.lit(index))
             for index in on_source]))

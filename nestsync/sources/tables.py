@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nestsync.sources.ranges import RANGE_KEYS, key_ranges, range_predicates
+
 S, D, TS, L = T.StringType(), T.DoubleType(), T.TimestampType(), T.LongType()
 
 
@@ -159,6 +161,15 @@ class Catalog:
         return cls(read("film_work"), read("person"), read("genre"),
                    read("person_film_work"), read("genre_film_work"))
 
+    @classmethod
+    def load_in_ranges(cls, spark: SparkSession, options: dict, parts: int = 16) -> "Catalog":
+        """Read all five tables from a database in parallel, each in ranges of its key found by reading the keys first."""
+        predicates = {}
+        for name, key in RANGE_KEYS.items():
+            keys = read_table(spark, None, name, "jdbc", options, schema=_schema((key, S)))
+            predicates[name] = range_predicates(key_ranges(keys, key, parts), key)
+        return cls.load(spark, None, "jdbc", options, predicates)
+
     def entity(self, source: str) -> DataFrame:
         """The entity table named by a cursor's source: film_work, person or genre."""
         if source not in ENTITY_SOURCES:
