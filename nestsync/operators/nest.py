@@ -1,9 +1,8 @@
 """Following links and collecting nested arrays.
 
-`lookup_join` attaches a keyed table (persons, genres, films) to link rows. It
-broadcasts the keyed side only after counting it, and otherwise shuffles both
-sides, splitting keys that hold very many link rows (a placeholder person
-credited on a tenth of all films) over several tasks.
+`lookup_join` attaches a keyed table (persons, genres, films) to link rows. Spark
+broadcasts the keyed side where its size in bytes allows. For a large one, keys that hold very
+many link rows (a placeholder person credited on a tenth of all films) are split over several tasks.
 """
 
 from __future__ import annotations
@@ -11,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keyed tables up to this many rows are broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
+# Keyed tables up to this many rows are joined without looking for hot keys first.
+SMALL_TABLE_ROWS = 1_000_000
 # A key with at least this many link rows is hot and is split over tasks.
 HOT_KEY_ROWS = 1_000_000
 # At most this many hot keys are broadcast; beyond, adaptive skew handling splits them.
@@ -27,13 +26,13 @@ def bounded_count(df: DataFrame, bound: int) -> int:
 
 
 def lookup_join(facts: DataFrame, keyed: DataFrame, key: str, how: str = "left",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS, hot_key_rows: int | None = HOT_KEY_ROWS,
+                small_table_rows: int = SMALL_TABLE_ROWS, hot_key_rows: int | None = HOT_KEY_ROWS,
                 max_hot_keys: int = MAX_HOT_KEYS, salt_buckets: int = SALT_BUCKETS,
                 keyed_rows: int | None = None) -> DataFrame:
     """Join link rows `facts` to `keyed`, a table with at most one row per `key`.
 
-    1. If `keyed` has at most `max_broadcast_rows` rows it is broadcast (its
-       size is counted first, so the broadcast is bounded).
+    1. If `keyed` has at most `small_table_rows` rows it is left to Spark, which
+       broadcasts it if its bytes are few enough and splits skewed partitions otherwise.
     2. Otherwise keys holding at least `hot_key_rows` fact rows are found with
        a map-side combined count. Their fact rows get a salt from a hash of the
        row (deterministic, so a retried task sees the same salt), and their
@@ -46,9 +45,9 @@ def lookup_join(facts: DataFrame, keyed: DataFrame, key: str, how: str = "left",
     `keyed_rows`, when the caller already knows it, saves counting `keyed`.
     """
     if keyed_rows is None:
-        keyed_rows = bounded_count(keyed, max_broadcast_rows)
-    if keyed_rows <= max_broadcast_rows:
-        return facts.join(F.broadcast(keyed), key, how)
+        keyed_rows = bounded_count(keyed, small_table_rows)
+    if keyed_rows <= small_table_rows:
+        return facts.join(keyed, key, how)
     if hot_key_rows is None:
         return facts.join(keyed, key, how)
     hot = (facts.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))

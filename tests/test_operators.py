@@ -79,7 +79,7 @@ def test_salted_lookup_join_equals_plain_join(spark):
         "film string, person string")
     keyed = spark.createDataFrame([("hot", "Placeholder"), ("cold", "Someone")], "person string, name string")
     plain = sorted(tuple(r) for r in facts.join(keyed, "person", "left").collect())
-    salted = lookup_join(facts, keyed, "person", "left", max_broadcast_rows=0, hot_key_rows=10, salt_buckets=7)
+    salted = lookup_join(facts, keyed, "person", "left", small_table_rows=0, hot_key_rows=10, salt_buckets=7)
     assert sorted(tuple(r) for r in salted.select("person", "film", "name").collect()) == plain
     assert "_salt" not in salted.columns
 
