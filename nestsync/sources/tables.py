@@ -165,9 +165,10 @@ class Catalog:
     def load_in_ranges(cls, spark: SparkSession, options: dict, parts: int = 16) -> "Catalog":
         """Read all five tables from a database in parallel, each in ranges of its key found by reading the keys first."""
         predicates = {}
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(options["url"])
         for name, key in RANGE_KEYS.items():
             keys = read_table(spark, None, name, "jdbc", options, schema=_schema((key, S)))
-            predicates[name] = range_predicates(key_ranges(keys, key, parts), key)
+            predicates[name] = range_predicates(key_ranges(keys, key, parts), dialect.quoteIdentifier(key))
         return cls.load(spark, None, "jdbc", options, predicates)
 
     def entity(self, source: str) -> DataFrame:
