@@ -22,7 +22,7 @@ from nestsync.functions import columns
 from nestsync.operators.changes import changed_since, rank_changes, restrict
 from nestsync.operators.cursors import advance_cursors, read_cursors
 from nestsync.operators import sinks
-from nestsync.plans import history, parts, reports, upkeep
+from nestsync.plans import history, parts, related, reports, upkeep
 from nestsync.plans.documents import FIELDS, SCHEMAS, as_json, documents
 from nestsync.plans.store import IndexStore
 from nestsync.plans.sync import (
@@ -455,6 +455,12 @@ def deleted_documents(spark: SparkSession, location: str) -> DataFrame:
     return store.write_removals(history.deleted_documents(_catalog(spark, location), read_table(spark, location, "index_documents")))
 
 
+def compact_store(spark: SparkSession, location: str) -> DataFrame:
+    """The stored documents reduced to the version that readers see, written whole beside the old ones."""
+    ensure_job_conf(spark)
+    return materialise(history.latest_versions(read_table(spark, location, "index_documents"), read_table(spark, location, "sync_runs")), "compacted")
+
+
 def reject_history(spark: SparkSession, location: str) -> DataFrame:
     """Per past run, index and error code: documents rejected, their share of the run, and the share in the run before."""
     ensure_job_conf(spark)
@@ -528,6 +534,11 @@ def largest_documents(spark: SparkSession, location: str) -> DataFrame:
     return reports.largest_documents(_catalog(spark, location))
 
 
+def related_films(spark: SparkSession, location: str) -> DataFrame:
+    """The ten films closest to each film by shared people and genres."""
+    return related.related_films(_catalog(spark, location))
+
+
 def role_variants(spark: SparkSession, location: str) -> DataFrame:
     """Credit roles that match a document role only after trimming blanks and case."""
     return reports.role_variants(_catalog(spark, location))

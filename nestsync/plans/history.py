@@ -57,3 +57,15 @@ def search_delay(feed: DataFrame, stored: DataFrame, runs: DataFrame) -> DataFra
     delay = (F.unix_micros("write.at") - F.unix_micros("at")) / 1_000_000
     return (edits.unionByName(writes).withColumn("write", write).where("change_id is not null")
             .select("change_id", "index", "id", F.col("at").alias("updated_at"), "write.run", delay.alias("delay_seconds")))
+
+
+def latest_versions(stored: DataFrame, runs: DataFrame) -> DataFrame:
+    """(index, id, run, removed): the version of each document that readers see, and how many older ones can go.
+
+    The latest version is that of the run that started last. Runs without a known start count as the oldest;
+    of runs that started together the greatest number wins.
+    """
+    started = runs.groupBy("run", "index").agg(F.max("started_at").alias("started_at"))
+    newest = F.max(F.struct("started_at", "run"))["run"]
+    return (stored.join(started, ["run", "index"], "left").groupBy("index", "id")
+            .agg(newest.alias("run"), (F.count("*") - 1).alias("removed")))

@@ -23,6 +23,7 @@ Layout under one root folder, every table partitioned by `run`:
 - `removals/run=N/`: (index, id) of documents listed for removal before run N. They stay in
   the index until a run removes them, which `removed/run=N/index=I/` records; a document
   written by that run or a later one is current again.
+- `source/<table>/run=N/`: the source tables as run N compared them; `source_log` lists the complete ones.
 - `cursors/run=N/`: (index, source, cursor, through) saved as the last step of
   run N. What a run wrote that stopped before is never read; the next run starts from the same cursors.
 """
@@ -40,11 +41,13 @@ from pyspark.sql.window import Window
 from nestsync.operators.cursors import MAX_CURSOR_ROWS
 from nestsync.operators.sinks import assert_unique, upsert
 from nestsync.plans.runs import RunLog
+from nestsync.sources.tables import Catalog
 
 CURSOR_LOG = T.StructType([
     T.StructField("index", T.StringType()), T.StructField("source", T.StringType()),
     T.StructField("cursor", T.TimestampType()), T.StructField("through", T.TimestampType()),
 ])
+SOURCE_TABLES = ("film_work", "person", "genre", "person_film_work", "genre_film_work")
 BACKFILLS = "index string, through long, final_run long, folder string"
 
 
@@ -335,6 +338,23 @@ class IndexStore:
     def rejects(self) -> DataFrame | None:
         return self._read("rejects")
 
+    # -- snapshots of the source ----------------------------------------------
+    def keep_source(self, cat: Catalog, run: int) -> Catalog:
+        """Keep the source tables as run N sees them; returns the kept tables."""
+        for name in SOURCE_TABLES:
+            self._write_run(getattr(cat, name), run, "source", name)
+        self.spark.createDataFrame([(run,)], "run long").write.mode("append").parquet(self.path("source_log"))
+        return self._source_of(run)
+
+    def _source_of(self, run: int) -> Catalog:
+        return Catalog(*(self.spark.read.parquet(self.path("source", name, f"run={run}")) for name in SOURCE_TABLES))
+
+    def source_snapshot(self) -> Catalog | None:
+        """The source tables that the last finished run has kept."""
+        log = self._read("source_log")
+        run = None if log is None else log.where(~F.col("run").isin(self.runs.unfinished())).agg(F.max("run")).first()[0]
+        return None if run is None else self._source_of(run)
+
     # -- delivery ------------------------------------------------------------
     def write_delivered(self, accepted: DataFrame, run: int) -> None:
         """Record (index, id) of the documents that the search index accepted from run N."""

@@ -457,7 +457,19 @@ met AS (SELECT e.*, w.run, w.started_at, row_number() OVER (PARTITION BY e.chang
   FROM edit e LEFT JOIN write w ON w."index" = e."index" AND w.id = e.id AND w.started_at >= e.updated_at)
 SELECT change_id, "index", id, updated_at, run, (epoch_us(started_at) - epoch_us(updated_at)) / 1000000 AS delay_seconds FROM met WHERE nth = 1"""
 
+COMPACT_STORE = """SELECT "index", id, arg_max(run, (coalesce(epoch_us(started_at), -9e18::BIGINT), run)) AS run, count(*) - 1 AS removed
+FROM index_documents LEFT JOIN (SELECT DISTINCT run, "index", started_at FROM sync_runs) USING (run, "index") GROUP BY ALL"""
+
+# Every pair of related films; ties may be ranked in any order, so only scores compare.
+RELATED_FILMS = """WITH link AS (
+  SELECT film_work_id AS film, 'p' || person_id AS key FROM person_film_work WHERE film_work_id IN (SELECT id FROM film_work)
+  UNION SELECT film_work_id, 'g' || genre_id FROM genre_film_work WHERE film_work_id IN (SELECT id FROM film_work)),
+weight AS (SELECT key, 1 / count(*) AS w FROM link GROUP BY key)
+SELECT a.film AS film_id, b.film AS related_id, sum(w) AS score
+FROM link a JOIN link b ON a.key = b.key AND a.film <> b.film JOIN weight ON weight.key = a.key GROUP BY ALL"""
+
 BY_QUERY = {
+    "compact_store": COMPACT_STORE,
     "document_parts": DOCUMENT_PARTS, "sync_removals": SYNC_REMOVALS, "repair_indexes": REPAIR_INDEXES,
     "refresh_film_lists": REFRESH_FILM_LISTS, "search_delay": SEARCH_DELAY,
     "source_scan": SOURCE_SCAN,

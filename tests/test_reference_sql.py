@@ -38,6 +38,7 @@ JOBS = {
     "role_variants": jobs.role_variants, "genre_name_variants": jobs.genre_name_variants,
     "document_parts": jobs.document_parts, "sync_removals": jobs.sync_removals, "repair_indexes": jobs.repair_indexes,
     "refresh_film_lists": jobs.refresh_film_lists, "search_delay": jobs.search_delay,
+    "compact_store": jobs.compact_store,
 }
 
 
