@@ -31,6 +31,7 @@ from nestsync.session import materialise
 
 BANDS, ROWS, KEPT_BITS = 32, 5, 2
 BLOCK = 1000  # sets of each side that are compared in one go
+SALTS = 32  # tasks that share the members of one group when they learn its smallest document
 FILTER_WORDS = 1 << 19  # longs in the bitmap that picks texts before they are joined
 MINIMA = BANDS * ROWS
 LONGS = MINIMA * KEPT_BITS // 64
@@ -255,9 +256,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     more = _missing_links(placed, nodes, docs, shingle_words, percent)
     joined = connected_components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
-    groups = equal.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = groups.groupBy("component").agg(F.min("least").alias("least"))
-    groups = groups.drop("least").join(least, "component").select("set_a", "set_b", F.col("least.doc_id").alias("component_id"), F.col("least.row").alias("first_row"))
+    groups = equal.join(joined, "node", "left")
+    least = groups.where("component is not null").groupBy("component").agg(F.min("least").alias("group_least"))
+    least = least.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    groups = groups.withColumn("component", F.coalesce("component", "node")).withColumn("salt", F.pmod(F.hash("node"), F.lit(SALTS)))
+    groups = groups.join(least, ["component", "salt"], "left").withColumn("least", F.coalesce("group_least", "least"))
+    groups = groups.select("set_a", "set_b", F.col("least.doc_id").alias("component_id"), F.col("least.row").alias("first_row"))
     found = rows.select("row", "doc_id", "text_key", "n_shingles", "set_a", "set_b").join(groups, ["set_a", "set_b"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return found.select("doc_id", "text_key", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"),
