@@ -4,16 +4,20 @@ Every run of ten words of a benchmark item is a window. A window is seen as the
 its three-word shingles with their places. A document that contains the window contains
 all of them, hence also the rarest: only that one, the prefix, is joined with the
 documents. Its place tells where the window would have to begin; windows that would
-stick out of the text are dropped, and the rest are confirmed shingle by shingle.
-Rarity is counted over the whole corpus.
+stick out of the text are dropped, and the rest are compared word by word.
+Rarity is counted over the whole corpus first, each task adding up its own texts. A window
+with a shingle that no document has is dropped there.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestsync.llm.columns import NOT_ALPHANUMERIC, ascii_lower, run_hashes, words
+from nestsync.llm.key_filter import split_by_key
 from nestsync.session import materialise
 
 WINDOW_WORDS = 10
@@ -48,41 +52,36 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
     windows = materialise(benchmark_windows(benchmark, window_words), "windows")
     size = F.least(F.col("n"), F.lit(SHINGLE_WORDS))
     sizes = sorted(r.size for r in windows.select(size.alias("size")).distinct().collect())  # 1 to 3
-    parts = windows.select("window", "n", F.posexplode(_by_size("words", "n", sizes)).alias("place", "shingle"))
-    parts = materialise(parts, "window-shingles")
-
-    key = [F.col("doc_id"), F.xxhash64("text").alias("text_key")]
-    texts = docs.select(*key, words(ascii_lower(F.col("text")), NOT_ALPHANUMERIC).alias("words")).withColumn("n_words", F.size("words"))
-    shingles = [texts.select("doc_id", "text_key", "n_words", F.posexplode(run_hashes(F.col("words"), F.col("n_words"), s)).alias("at", "shingle"))
-                for s in sizes or [SHINGLE_WORDS]]
-    found = shingles[0]
-    for more in shingles[1:]:
-        found = found.union(more)
-    wanted = materialise(parts.select("shingle").distinct(), "wanted")
-    found = materialise(found.join(wanted, "shingle").select("doc_id", "text_key", "n_words", "at", "shingle").distinct(), "found")
-
-    seen = found.groupBy("shingle").agg(F.count("*").alias("seen"))
-    rated = parts.join(seen, "shingle", "left")
-    prefixes = (rated.groupBy("window", "n").agg(F.min(F.struct(F.coalesce("seen", F.lit(0)).alias("seen"), "shingle", "place")).alias("rarest"), F.count("*").alias("parts"))
-                .where("rarest.seen > 0").select("window", "n", "parts", "rarest.shingle", "rarest.place"))
-    begun = (found.join(prefixes, "shingle").withColumn("start", F.col("at") - F.col("place"))
-             .where("start >= 0 and start + n <= n_words").select("doc_id", "text_key", "window", "n", "parts", "start"))
-    expected = begun.join(parts.select("window", "place", "shingle"), "window").withColumn("at", F.col("start") + F.col("place")).alias("e")
-    there = found.select("doc_id", "text_key", "at", "shingle").alias("f")
-    same = [F.col("e.doc_id").eqNullSafe(F.col("f.doc_id")), *(F.col(f"e.{c}") == F.col(f"f.{c}") for c in ("text_key", "at", "shingle"))]
-    whole = (expected.join(there, same).groupBy("e.doc_id", "e.text_key", "e.window", "e.n", "e.start", "e.parts").agg(F.count("*").alias("matched"))
-             .where("matched = parts"))
-    hits = (whole.join(windows.select("window", "items"), "window").groupBy("doc_id", "text_key").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set(F.sequence(F.col("start"), F.col("start") + F.col("n") - 1))))).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
-    hits = materialise(hits, "hits").alias("h")
-
-    rows = docs.select(*key, F.size(words(F.col("text"), NOT_ALPHANUMERIC)).cast("long").alias("n_words")).alias("d")
-    both = rows.join(hits, F.col("d.doc_id").eqNullSafe(F.col("h.doc_id")) & (F.col("d.text_key") == F.col("h.text_key")), "left")
-    items = F.coalesce("items", F.array().cast("array<string>"))
-    n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return both.select("d.doc_id", "d.text_key", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
-                       items.alias("items"), (n_hit > 0).alias("contaminated"))
+    parts = materialise(windows.select("window", "n", F.posexplode(_by_size("words", "n", sizes)).alias("place", "shingle")), "window-shingles")
+
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    text_words = words(ascii_lower(F.col("text")), NOT_ALPHANUMERIC)
+    texts = docs.select("doc_id", "text_key", text_words.alias("words")).withColumn("n_words", F.size("words"))
+    shingles = reduce(DataFrame.union, [
+        texts.select("doc_id", "text_key", "n_words", F.posexplode(run_hashes(F.col("words"), F.col("n_words"), s)).alias("at", "shingle"))
+        for s in sizes or [SHINGLE_WORDS]])
+
+    seen = shingles.join(parts.select("shingle").distinct(), "shingle").groupBy("shingle").agg(F.count("*").alias("seen"))
+    prefixes = (parts.join(seen, "shingle", "left").groupBy("window", "n")
+                .agg(F.min(F.struct("seen", "shingle", "place")).alias("rarest"), F.every(F.col("seen").isNotNull()).alias("possible"))
+                .where("possible").select("window", "n", "rarest.shingle", "rarest.place"))
+    begun = (shingles.join(materialise(prefixes, "prefixes"), "shingle").withColumn("start", F.col("at") - F.col("place"))
+             .where("start >= 0 and start + n <= n_words").select("doc_id", "text_key", "window", "start"))
+    begun = materialise(begun.join(windows.select("window", F.struct("words", "items").alias("passage")), "window").groupBy("doc_id", "text_key")
+                        .agg(F.collect_set(F.struct("start", "passage.words", "passage.items")).alias("begun")), "begun")
+
+    key = F.xxhash64("doc_id", "text_key")
+    listed, others = split_by_key(docs, key, begun, key)
+    same = F.col("d.doc_id").eqNullSafe(F.col("b.doc_id")) & (F.col("d.text_key") == F.col("b.text_key"))
+    there = F.filter("begun", lambda x: F.slice("words", x["start"] + 1, F.size(x["words"])) == x["words"])
+    hit = F.transform("there", lambda x: F.sequence(x["start"], x["start"] + F.size(x["words"]) - 1))
+    listed = (listed.alias("d").join(begun.alias("b"), same, "left").select("d.doc_id", "d.text_key", text_words.alias("words"), F.coalesce("begun", F.array()).alias("begun"))
+              .select("doc_id", "text_key", F.size("words").alias("n_words"), there.alias("there"))
+              .select("doc_id", "text_key", "n_words", F.size(F.array_distinct(F.flatten(hit))).alias("n_hit"),
+                      F.array_sort(F.array_distinct(F.flatten("there.items"))).alias("items")))
+    others = others.select("doc_id", "text_key", F.size(words(F.col("text"), NOT_ALPHANUMERIC)), F.lit(0), F.array().cast("array<string>"))
+    return listed.union(others).select("doc_id", "text_key", F.col("n_words").cast("long"), F.col("n_hit").cast("long"),
+                                       F.size("items").cast("long").alias("n_items"), "items", (F.col("n_hit") > 0).alias("contaminated"))
 
 
 def _by_size(column: str, n: str, sizes: list[int]):

@@ -150,6 +150,38 @@ def test_benchmark_passages(docs, spark):
     assert by_id(decontamination.find_passages(docs, items.limit(0)))[12]["n_hit"] == 0
 
 
+def passages_by_hand(text, items, size=10):
+    """(words, words hit, sorted ids) by comparing every run of words."""
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    own, hit, ids = split(text), set(), set()
+    for item_id, item in items:
+        item = split(item)
+        n = min(size, len(item))
+        windows = {tuple(item[i:i + n]) for i in range(len(item) - n + 1)} if n else set()
+        for i in range(len(own) - n + 1):
+            if tuple(own[i:i + n]) in windows:
+                hit |= set(range(i, i + n))
+                ids.add(item_id)
+    return len(own), len(hit), sorted(ids)
+
+
+def test_passages_match_a_comparison_of_every_run(spark):
+    """Texts of two words repeat shingles in all ways, so most windows are nearly but not quite there."""
+    draw = random.Random(5)
+    make = lambda n: " ".join(draw.choice(["\u00c9f", "7"]) for _ in range(n))
+    items = [(f"i{k}", make(n)) for k, n in enumerate([1, 2, 3, 9, 10, 11, 14, 30, 0, 12])] + [("i10", None), ("i11", "never seen here")]
+    items[0] = ("i0", "rare")
+    items[1], items[2] = ("i1", "7 rare"), ("i2", "rare 7 rare")
+    texts = [make(draw.randrange(0, 60)) for _ in range(60)] + [items[7][1], f"{make(5)}, {items[6][1].upper()}!", "7 rare 7 rare", "RARE", "", None]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, items string")
+    found = decontamination.find_passages(docs.union(docs.where("doc_id = 60")), spark.createDataFrame(items, "item_id string, text string")).collect()
+    assert len(found) == len(texts) + 1
+    for row in found:
+        assert (row["n_words"], row["n_hit"], row["items"]) == passages_by_hand(texts[row["doc_id"]], items)
+        assert row["n_items"] == len(row["items"]) and row["contaminated"] == (row["n_hit"] > 0)
+    assert sum(0 < row["n_hit"] for row in found) > 20
+
+
 def test_languages_of_unseen_texts(spark):
     draw = random.Random(5)
     words = {"aa": ["lorem", "ipsum", "dolor", "amet"], "bb": ["kaksi", "yksi", "kolme", "nelja"]}
