@@ -65,7 +65,7 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, location: str) -> DataFrame:
     """Text statistics of every document, and whether it is worth keeping."""
-    return quality.apply_quality_rules(table(spark, location, "documents")).drop("text")
+    return quality.apply_quality_rules(table(spark, location, "documents"), with_text=False)
 
 
 def secret_spans(spark: SparkSession, location: str) -> DataFrame:

@@ -68,7 +68,7 @@ def text_statistics(docs: DataFrame, host: str) -> DataFrame:
         F.transform("lines", lambda x: F.struct(normal(x["text"]).alias("line"), F.size(words(x["text"])).alias("words"), x["place"].alias("place"))).alias("lines"))
 
 
-def apply_quality_rules(docs: DataFrame, host: str = "source", least_texts: int = 20, least_left: float = 0.3) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, host: str = "source", least_texts: int = 20, least_left: float = 0.3, with_text: bool = True) -> DataFrame:
     """Every text without its host's boilerplate, with statistics and a verdict.
 
     `docs` needs doc_id, text and the column `host`; other columns are ignored. A line is
@@ -79,19 +79,21 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", least_texts: int
     half of them in repeated three-word runs), n_boilerplate_words, kept (not
     base_failed, and at least `least_left` of the words are left without boilerplate) and
     text: the whole text without its boilerplate lines, all else as it was. The statistics
-    up to base_failed are those of the text before that.
+    up to base_failed are those of the text before that. Without `with_text`, the column text is
+    left out, and no text is written on the way.
 
     A null or empty text has no words, fails and stays as it is. A null host is a host of its own. Repeated
     rows are judged alike. No rows give no rows.
     """
-    rows = materialise(text_statistics(docs, host).withColumn("row", F.monotonically_increasing_id()), "statistics")
+    rows = text_statistics(docs, host).withColumn("row", F.monotonically_increasing_id())
+    rows = materialise(rows if with_text else rows.drop("text"), "statistics")
     lines = rows.select("row", "host", "text_key", F.explode("lines").alias("x")).select("row", "host", "text_key", "x.*")
     common = lines.select("host", "line", "text_key").distinct().groupBy("host", "line").agg(F.count("*").alias("texts"))
     common = materialise(common.where(F.col("texts") > least_texts).select("host", "line"), "common-lines")
     removed = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_boilerplate_words"), F.collect_list("place").alias("places"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     gone = F.coalesce("n_boilerplate_words", F.lit(0)).cast("long")
+    text = [F.when(F.col("places").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("places"))).alias("text")] if with_text else []
     return rows.join(removed, "row", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), gone.alias("n_boilerplate_words"),
-        (~failed & (F.col("n_words") - gone >= least_left * F.col("n_words"))).alias("kept"),
-        F.when(F.col("places").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("places"))).alias("text"))
+        (~failed & (F.col("n_words") - gone >= least_left * F.col("n_words"))).alias("kept"), *text)
