@@ -484,7 +484,7 @@ def stream_change_keys(spark: SparkSession, location: str) -> DataFrame:
     folder = new_work_folder(spark, "change-keys")
     query = streams.stream_change_keys(_feed_stream(spark, location), folder, f"{folder}/_checkpoint")
     query.awaitTermination()
-    return streams.change_keys(spark, folder)
+    return streams.change_keys(spark, f"{folder}/_checkpoint")
 
 
 def stream_affected_films(spark: SparkSession, location: str) -> DataFrame:

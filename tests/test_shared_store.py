@@ -46,7 +46,7 @@ def test_late_first_deliveries_are_counted(spark):
     root = tempfile.mkdtemp(prefix="late-")
     folder = land(spark, f"{root}/landing", [[record(1, "person", "p1", 20)], [record(2, "person", "p1", 2)], [record(2, "person", "p1", 2)]])
     streams.stream_change_keys(streams.read_feed_stream(spark, folder, options=NESTED, max_files_per_trigger=1), f"{root}/out", f"{root}/ck").awaitTermination()
-    assert [tuple(r) for r in streams.change_keys(spark, f"{root}/out").collect()] == [("person", "p1", datetime(2021, 6, 20), 2)]
+    assert [tuple(r) for r in streams.change_keys(spark, f"{root}/ck").collect()] == [("person", "p1", datetime(2021, 6, 20), 2)]
 
 
 def test_failed_delivery_leaves_the_cursors_and_is_repeated(spark):

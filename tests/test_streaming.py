@@ -75,7 +75,7 @@ def test_change_keys_count_redelivered_copies_once_and_quarantine_missing_times(
     folder = land(spark, f"{root}/landing", FEED)
     streams.stream_change_keys(streams.read_feed_stream(spark, folder, options=NESTED, max_files_per_trigger=1), f"{root}/out",
                                f"{root}/ck").awaitTermination()
-    keys = {(r["source"], r["id"]): (r["updated_at"], r["records"]) for r in streams.change_keys(spark, f"{root}/out").collect()}
+    keys = {(r["source"], r["id"]): (r["updated_at"], r["records"]) for r in streams.change_keys(spark, f"{root}/ck").collect()}
     assert keys[("person", "p2")] == (datetime(2021, 6, 3), 1)
     assert ("person_film_work", "f4") not in keys and ("film_work", "f7") not in keys
     assert keys[("film_work", "f4")][1] == 1
