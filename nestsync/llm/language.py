@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestsync.llm.words import IS_LETTER_OR_DIGIT, mix, slices, text_bytes
+from nestsync.llm.words import IS_LETTER_OR_DIGIT, limit_batches, mix, slices, text_bytes
 
 UNKNOWN = "und"
 WORD = 64  # bits of each number in a filter entry
@@ -165,6 +165,7 @@ def keep_known_languages(docs: DataFrame, filters: LanguageFilters, least_share:
     """
     if not filters.languages:
         return docs.where(F.col("text").rlike("\\p{L}"))
+    limit_batches(docs.sparkSession)
     known = docs.sparkSession.sparkContext.broadcast(filters)
 
     def familiar(text: pa.Array) -> pa.Array:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestsync.llm.components import connected_components
-from nestsync.llm.words import hashed_words, mix, shingles
+from nestsync.llm.words import hashed_words, limit_batches, mix, shingles
 from nestsync.session import materialise
 
 BANDS, ROWS, KEPT_BITS = 32, 5, 2
@@ -225,6 +225,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     doc_id is linked like others and kept only if nothing it reaches has a doc_id.
     Repeated rows are all returned alike. No rows give no rows.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     rows = materialise(docs.mapInArrow(
         _signatures(shingle_words), "doc_id long, text_key long, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestsync.llm.ranks import RunningRanks, first_ranks
+from nestsync.llm.words import limit_batches
 from nestsync.session import materialise
 
 CACHE_BYTES = 64 << 20  # of words and their ids that a task remembers
@@ -194,6 +195,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
     A null or empty text is the end id alone. Rows without a doc_id and repeated rows
     are packed like others. No rows give no rows.
     """
+    limit_batches(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
     fields = "doc_id {}, piece int, start long, length long, ids_crc32 long".format(docs.schema["doc_id"].dataType.simpleString())

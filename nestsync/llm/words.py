@@ -10,7 +10,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SLICE_BYTES = 1 << 20  # texts are hashed this many bytes at a time (a longer text alone)
 WHITE_SPACE = b" \t\n\r\v\f"
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -25,6 +27,15 @@ IS_LETTER_OR_DIGIT = np.array([chr(b).isalnum() if b < 128 else True for b in ra
 _powers: dict[np.uint64, np.ndarray] = {}
 
 
+def limit_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Hand texts to Python about `size` at a time from now on, unless the session has a limit of its own.
+
+    Ten thousand texts, the usual batch, can be any number of bytes, and both sides hold several copies of a batch.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, size)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit result."""
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
