@@ -83,6 +83,24 @@ def test_change_keys_count_redelivered_copies_once_and_quarantine_missing_times(
     assert [r["change_id"] for r in quarantined] == [5]
 
 
+def test_state_of_the_feed_grows_with_changed_rows_and_survives_a_restart(spark):
+    root = tempfile.mkdtemp(prefix="keys-")
+    edits = [[record(10 * day + k, "person", f"p{k % 3}", day) for k in range(6)] for day in (1, 2, 3)]
+    for n in range(len(edits)):  # each call resumes from the checkpoint with one more file
+        land(spark, f"{root}/landing/{n}", edits[n:n + 1])
+        streams.stream_change_keys(streams.read_feed_stream(spark, f"{root}/landing", options=NESTED), f"{root}/out", f"{root}/ck").awaitTermination()
+    kept = spark.read.format("statestore").load(f"{root}/ck")
+    assert kept.count() == 3
+    assert {tuple(r) for r in streams.change_keys(spark, f"{root}/ck").collect()} == {("person", f"p{k}", datetime(2021, 6, 3), 6) for k in range(3)}
+
+
+def test_a_feed_without_records_has_no_keys(spark):
+    root = tempfile.mkdtemp(prefix="keys-")
+    folder = land(spark, f"{root}/landing", [[]])
+    streams.stream_change_keys(streams.read_feed_stream(spark, folder, options=NESTED), f"{root}/out", f"{root}/ck").awaitTermination()
+    assert streams.change_keys(spark, f"{root}/ck").collect() == []
+
+
 def test_streaming_sync_with_compaction_gives_the_same_indexes(spark):
     cat = catalogue(spark)
     root = tempfile.mkdtemp(prefix="stream-")
