@@ -19,8 +19,8 @@ from nestsync.operators.cursors import cursor_frame
 from nestsync.operators.nest import collect_distinct, collect_records_split, lookup_join
 from nestsync.operators.validate import rejects as reject_rows
 from nestsync.plans.documents import (
-    FIELDS, FILM_RECORD, PERSON_RECORD, STRINGS, candidates, credit_aggregates, credits,
-    genre_aggregates, genre_aggregates_films, lookup, person_aggregates)
+    ACTOR, FIELDS, FILM_RECORD, PERSON_RECORD, STRINGS, WRITER, candidates, credit_aggregates, credits,
+    genre_aggregates, genre_aggregates_films, genre_candidates, lookup, person_aggregates, person_candidates)
 from nestsync.sources.tables import ENTITY_SOURCES, Catalog
 
 ENTITY_LABEL = {"film_work": "title", "person": "full_name", "genre": "name"}
@@ -125,12 +125,24 @@ def namesakes(cat: Catalog) -> DataFrame:
 
 
 def document_sizes(cat: Catalog) -> DataFrame:
-    """(index, id, elements) of every valid document: actors plus writers, or films."""
-    sizes = {"movies": F.size("actors") + F.size("writers"), "persons": F.size("films"), "genres": F.size("films")}
-    return reduce(DataFrame.unionByName, [
-        candidates(cat, index).where(F.size("errors") == 0)
-        .select(F.lit(index).alias("index"), "id", sizes[index].cast("bigint").alias("elements"))
-        for index in FIELDS])
+    """(index, id, elements) of every valid document: actors plus writers, or films.
+
+    Distinct linked rows are counted; the arrays themselves are never built.
+    """
+    cast = cat.person_film_work.where(F.col("role").isin(ACTOR, WRITER)).distinct()
+    filmographies = cat.person_film_work.select("person_id", "film_work_id").distinct()
+    members = {"movies": ("film_work_id", lookup(cat, cast, "person", "person_id", "inner")),
+               "persons": ("person_id", lookup(cat, filmographies, "film_work", "film_work_id", "inner")),
+               "genres": ("genre_id", lookup(cat, cat.genre_film_work.distinct(), "film_work", "film_work_id", "inner"))}
+    valid = {"movies": candidates(cat, "movies"), "persons": person_candidates(cat, with_films=False), "genres": genre_candidates(cat, with_films=False)}
+
+    def sizes(index: str) -> DataFrame:
+        key, linked = members[index]
+        counts = linked.groupBy(F.col(key).alias("id")).agg(F.count("*").alias("elements"))
+        return (valid[index].where(F.size("errors") == 0).select("id").join(counts, "id", "left")
+                .select(F.lit(index).alias("index"), "id", F.coalesce("elements", F.lit(0).cast("bigint")).alias("elements")))
+
+    return reduce(DataFrame.unionByName, map(sizes, FIELDS))
 
 
 def largest_documents(cat: Catalog, k: int = 10) -> DataFrame:
