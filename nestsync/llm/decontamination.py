@@ -61,7 +61,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
         texts.select("doc_id", "text_key", "n_words", F.posexplode(run_hashes(F.col("words"), F.col("n_words"), s)).alias("at", "shingle"))
         for s in sizes or [SHINGLE_WORDS]])
 
-    seen = shingles.join(parts.select("shingle").distinct(), "shingle").groupBy("shingle").agg(F.count("*").alias("seen"))
+    wanted = materialise(parts.select("shingle").distinct(), "wanted")  # its size is known once written, so a small one is broadcast
+    seen = shingles.join(wanted, "shingle").groupBy("shingle").agg(F.count("*").alias("seen"))
     prefixes = (parts.join(seen, "shingle", "left").groupBy("window", "n")
                 .agg(F.min(F.struct("seen", "shingle", "place")).alias("rarest"), F.every(F.col("seen").isNotNull()).alias("possible"))
                 .where("possible").select("window", "n", "rarest.shingle", "rarest.place"))
