@@ -1,9 +1,14 @@
 """Streaming over a landed change feed: equal to the batch result, resumable, copies counted once."""
 
+import glob
 import json
+import shutil
 import tempfile
 from datetime import datetime, timedelta
 
+import pytest
+
+from nestsync import jobs
 from nestsync.plans.documents import as_json, documents
 from nestsync.plans.store import IndexStore
 from nestsync.sources.tables import CHANGE_FEED
@@ -111,3 +116,13 @@ def test_streaming_sync_with_compaction_gives_the_same_indexes(spark):
                             store, f"{root}/{ck}", available_now=True, compact_every=every).awaitTermination()
     assert spark.read.parquet(f"{root}/compacted/snapshot_log").count() > 0
     assert docs_of(spark, compacted) == docs_of(spark, plain)
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_the_feed_is_streamed_from_one_file_or_a_folder_of_files(spark, as_folder):
+    root = tempfile.mkdtemp(prefix="keys-")
+    written = land(spark, f"{root}/landing", FEED[:1])
+    shutil.copytree(f"{written}/part000", f"{root}/content_changes.parquet") if as_folder else shutil.copy(
+        *glob.glob(f"{written}/part000/*.parquet"), f"{root}/content_changes.parquet")
+    keys = jobs.stream_change_keys(spark, root).collect()
+    assert {(r["source"], r["id"], r["records"]) for r in keys} == {("film_work", "f1", 1), ("person", "p2", 1)}
