@@ -57,6 +57,13 @@ def assert_unique(df: DataFrame, key: str = "id") -> DataFrame:
     return df.withColumn("_copies", copies).where(broken.isNull()).drop("_copies")
 
 
+def check_unique(df: DataFrame, *keys: str) -> None:
+    """Fail if any key occurs twice. Only the keys are read and shuffled, so wide rows cost no more than narrow ones."""
+    copies = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1").select(F.concat_ws("/", *(F.col(key).cast("string") for key in keys))).first()
+    if copies is not None:
+        raise ValueError(f"key occurs more than once: {copies[0]}")
+
+
 def upsert(target: DataFrame, updates: DataFrame, key: str = "id") -> DataFrame:
     """Target after inserting or wholly replacing the update rows by key; nothing deleted."""
     checked = assert_unique(updates, key)
@@ -70,17 +77,18 @@ def action_line() -> Column:
     return F.when(F.col("_source").isNull(), F.to_json(F.struct(target.alias("delete")))).otherwise(F.to_json(F.struct(target.alias("index"))))
 
 
-def bulk_export(actions: DataFrame, folder: str) -> None:
+def bulk_export(actions: DataFrame, folder: str, placed: bool = False) -> None:
     """Write newline-delimited bulk request files: one file per (index, batch).
 
     Each document is two adjacent lines, the action {"index": {"_index", "_id"}}
     and then the document. A row without a document is one line, {"delete": {"_index", "_id"}}.
     Rows are hash-partitioned on (index, batch), so each
-    request lands in exactly one task and one file under index=/request=.
+    request lands in exactly one task and one file under index=/request=. With `placed`
+    they lie so already, as `bulk_batches` leaves them if every index has a size.
     """
     lines = F.concat_ws("\n", action_line(), "_source")
-    (actions.select(F.col("_index").alias("index"), F.col("batch").alias("request"), lines.alias("value"))
-     .repartition("index", "request")
+    requests = actions.select(F.col("_index").alias("index"), F.col("batch").alias("request"), lines.alias("value"))
+    ((requests if placed else requests.repartition("index", "request"))
      .write.mode("errorifexists").partitionBy("index", "request").text(folder))
 
 

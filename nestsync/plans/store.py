@@ -39,8 +39,9 @@ from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 from nestsync.operators.cursors import MAX_CURSOR_ROWS
-from nestsync.operators.sinks import assert_unique, upsert
+from nestsync.operators.sinks import check_unique, upsert
 from nestsync.plans.runs import RunLog
+from nestsync.session import COMPRESSION
 from nestsync.sources.tables import Catalog
 
 CURSOR_LOG = T.StructType([
@@ -80,9 +81,9 @@ class IndexStore:
         name is rewritten. `by` adds partition columns below `run`.
         """
         if run is not None:
-            df.write.mode("overwrite").parquet(self.path(*parts, f"run={run}"))
+            df.write.mode("overwrite").option("compression", COMPRESSION).parquet(self.path(*parts, f"run={run}"))
             return
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
          .partitionBy("run", *by).parquet(self.path(*parts)))
 
     # -- cursors -------------------------------------------------------------
@@ -204,10 +205,10 @@ class IndexStore:
         With run=None the documents carry a `run` column naming the run of each.
         """
         if run is None:
-            checked = assert_unique(docs.withColumn("_key", F.concat_ws("/", F.col("run").cast("string"), "id")), "_key")
-            self._write_run(checked.drop("_key"), None, "documents", index)
+            check_unique(docs, "run", "id")
         else:
-            self._write_run(assert_unique(docs, "id"), run, "documents", index)
+            check_unique(docs, "id")
+        self._write_run(docs, run, "documents", index)
 
     def write_rejects(self, rejects: DataFrame, run: int | None, index: str | None = None) -> None:
         """Write (index, id, error) rows; the (run, index) partition is replaced as a whole.
@@ -246,17 +247,29 @@ class IndexStore:
         if log is None:
             current = snapshot
         else:
-            latest = F.row_number().over(Window.partitionBy("id").orderBy(F.col("run").desc()))
-            if snapshot is not None and pending:  # such a run may have finished with older versions than the snapshot's
-                log, snapshot = snapshot.unionByName(log.select(*snapshot.columns)), None
-            current = log.withColumn("_latest", latest).where(F.col("_latest") == 1).drop("_latest")
-            if snapshot is not None:
-                current = upsert(snapshot, current.select(*snapshot.columns))
+            if snapshot is None and log.select("run").distinct().limit(2).count() < 2:
+                current = log  # ids are unique within a run, so there is nothing to choose from
+            else:
+                current = self._newest(log, snapshot, pending)
         if gone is None:
             return current
         gone = gone.withColumnRenamed("id", "_id")
         return current.join(gone, (F.col("id") == F.col("_id")) & (F.col("run") < F.col("_removed")), "left_anti")
 
+    def without_written(self, index: str, ids: DataFrame, runs: list[int]) -> DataFrame:
+        """The ids whose current document is not from one of these runs."""
+        current = self.versions(index)
+        return ids if current is None else ids.join(current.where(F.col("run").isin(runs)).select("id"), "id", "left_anti")
+
+    @staticmethod
+    def _newest(log: DataFrame, snapshot: DataFrame | None, pending: list[int]) -> DataFrame:
+        """Each id's document of the latest run, from the log of runs and the snapshot before them."""
+        latest = F.row_number().over(Window.partitionBy("id").orderBy(F.col("run").desc()))
+        if snapshot is not None and pending:  # such a run may have finished with older versions than the snapshot's
+            log, snapshot = snapshot.unionByName(log.select(*snapshot.columns)), None
+        current = log.withColumn("_latest", latest).where(F.col("_latest") == 1).drop("_latest")
+        return current if snapshot is None else upsert(snapshot, current.select(*snapshot.columns))
+
     def stored_ids(self, indexes: tuple[str, ...]) -> DataFrame:
         """(index, id) of the current documents of these indexes."""
         rows = self.spark.createDataFrame([], "index string, id string")

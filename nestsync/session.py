@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+COMPRESSION = "zstd"  # of the tables that jobs write: documents take much less room than with Parquet's usual codec
+
 # Settings every job assumes: UTC timestamps and adaptive execution, which
 # coalesces small shuffles and splits skewed join partitions at run time.
 JOB_CONF = {
@@ -78,5 +80,5 @@ def materialise(df: DataFrame, name: str = "materialised") -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_work_folder(spark, name)
-    df.write.parquet(folder)
+    df.write.option("compression", COMPRESSION).parquet(folder)
     return spark.read.parquet(folder)

@@ -56,3 +56,12 @@ def test_periodic_compaction_during_sync_keeps_documents(spark):
     sync(spark, catalogue(spark, films=films), store, compact_every=1)
     assert spark.read.parquet(f"{store.root}/snapshot_log").count() == 6
     assert sorted(r["id"] for r in store.documents("movies").collect()) == ["f1", "f2", "f4"]
+
+
+def test_an_index_written_by_one_run_is_read_without_a_shuffle(spark):
+    store = IndexStore(spark, tempfile.mkdtemp(prefix="store-"))
+    docs = spark.createDataFrame([("f1", "A"), ("f2", "B")], "id string, title string")
+    store.write_documents("movies", docs, 1)
+    assert "Exchange" not in store.documents("movies")._jdf.queryExecution().executedPlan().toString()
+    store.write_documents("movies", docs.where("id = 'f2'").withColumn("title", F.lit("C")), 2)
+    assert {tuple(r) for r in store.documents("movies").collect()} == {("f1", "A"), ("f2", "C")}
