@@ -126,3 +126,15 @@ def test_the_feed_is_streamed_from_one_file_or_a_folder_of_files(spark, as_folde
         *glob.glob(f"{written}/part000/*.parquet"), f"{root}/content_changes.parquet")
     keys = jobs.stream_change_keys(spark, root).collect()
     assert {(r["source"], r["id"], r["records"]) for r in keys} == {("film_work", "f1", 1), ("person", "p2", 1)}
+
+
+def test_documents_of_one_catalogue_are_built_once_by_a_stream(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    folder = land(spark, f"{root}/landing", [[record(1, "film_work", "f1", 2)], [record(2, "film_work", "f1", 3), record(3, "film_work", "f4", 3)]])
+    feed = lambda: streams.read_feed_stream(spark, folder, options=NESTED, max_files_per_trigger=1)
+    written = {}
+    for name, cat in (("fixed", catalogue(spark)), ("loaded", lambda: catalogue(spark))):
+        store = IndexStore(spark, f"{root}/{name}")
+        streams.sync_stream(cat, feed(), store, f"{root}/ck-{name}", available_now=True).awaitTermination()
+        written[name] = sorted(r["id"] for r in spark.read.parquet(store.path("documents", "movies")).collect())
+    assert written == {"fixed": ["f1", "f4"], "loaded": ["f1", "f1", "f4"]}
