@@ -91,17 +91,18 @@ def credit_aggregates(cat: Catalog, film_ids: DataFrame | None = None) -> DataFr
     rows = credits(cat, film_ids)
     dangling = F.col("_present").isNull() | F.col("full_name").isNull()
     record = {"id": "person_id", "name": "full_name"}
-    return rows.groupBy("film_work_id").agg(
+    # Names come from the collected records, so that each is shuffled once.
+    names = lambda records: F.array_sort(F.array_distinct(F.array_compact(F.col(records)["name"])))
+    grouped = rows.groupBy("film_work_id").agg(
         F.max(F.when(_is(DIRECTOR), F.col("full_name"))).alias("director"),
         collect_distinct("full_name", _is(DIRECTOR)).alias("director_names"),
-        collect_distinct("full_name", _is(ACTOR)).alias("actors_names"),
-        collect_distinct("full_name", _is(WRITER)).alias("writers_names"),
         collect_records(record, _is(ACTOR) & F.col("_present")).alias("actors"),
         collect_records(record, _is(WRITER) & F.col("_present")).alias("writers"),
         F.bool_or(_is(DIRECTOR) & dangling).alias("_bad_director"),
         F.bool_or(_is(ACTOR) & dangling).alias("_bad_actor"),
         F.bool_or(_is(WRITER) & dangling).alias("_bad_writer"),
     )
+    return grouped.withColumns({"actors_names": names("actors"), "writers_names": names("writers")})
 
 
 def genre_aggregates(cat: Catalog, film_ids: DataFrame | None = None) -> DataFrame:

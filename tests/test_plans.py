@@ -3,6 +3,8 @@
 import pytest
 
 from nestsync import jobs
+from nestsync.plans.documents import credit_aggregates
+from tests.catalogue import catalogue
 from tests.conftest import data_dir
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -34,3 +36,8 @@ def test_top_k_is_limited_before_the_shuffle(spark):
 def test_movie_branches_are_aggregated_before_joining_the_film(spark):
     plan = physical(jobs.movie_documents(spark, data_dir("sf0.001")))
     assert plan.count("ObjectHashAggregate") + plan.count("SortAggregate") >= 2
+
+
+def test_names_of_a_film_are_shuffled_once(spark):
+    plan = credit_aggregates(catalogue(spark)).select("actors", "actors_names")._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("partial_collect_set") == 1
