@@ -1,17 +1,20 @@
 """Run numbers, deletions in bulk files, and jobs that mend the indexes; rows are made up for the tests."""
 
+import glob
 import json
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
+from nestsync import jobs
 from nestsync.operators.sinks import bulk_batches, bulk_export, read_bulk_export, send_bulk
 from nestsync.plans import upkeep
 from nestsync.plans.parts import positions
 from nestsync.plans.service import follow
 from nestsync.plans.store import IndexStore
 from nestsync.plans.sync import micros, sync
+from nestsync.session import checkpoint_root
 from nestsync.sources.ranges import key_ranges, range_predicates
 from tests.catalogue import FILMS, catalogue, cursors, day
 
@@ -107,3 +110,12 @@ def test_each_row_falls_into_one_range(spark):
     assert sum(counts) == 4003 and len(counts) <= 16 and max(counts) <= 2 * 4003 / 16 + 1000
     assert [rows.where(p).count() for p in range_predicates(ranges, "k")] == counts
     assert [tuple(r) for r in key_ranges(rows.limit(0), "k").collect()] == [(0, None, None, 0)]
+
+
+def test_delivery_writes_each_request_once_and_nothing_else(spark):
+    folder = tempfile.mkdtemp(prefix="bulk-")
+    others = lambda: {path for path in glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/actions-*")}
+    before = others()
+    jobs.bulk_files(spark, folder)(spark.range(250).selectExpr("'movies' AS index", "concat('f', id) AS id", "to_json(struct(concat('f', id) AS id)) AS doc"))
+    assert len(glob.glob(f"{folder}/*/index=movies/request=*/*.txt")) == 3
+    assert others() == before
