@@ -406,7 +406,7 @@ def bulk_files(spark: SparkSession, folder: str) -> Callable[[DataFrame], None]:
     """A delivery for synchronisation runs: each run's documents as bulk request files in a folder of its own."""
     def deliver(rows: DataFrame) -> None:
         actions = rows.select(F.col("index").alias("_index"), F.col("id").alias("_id"), F.col("doc").alias("_source"))
-        sinks.bulk_export(sinks.bulk_batches(actions, EXPORT_SIZES), f"{folder}/{uuid.uuid4().hex}", placed=True)
+        sinks.bulk_export(sinks.requests_in_place(actions, EXPORT_SIZES), f"{folder}/{uuid.uuid4().hex}", placed=True)
     return deliver
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,23 @@ def bulk_batches(actions: DataFrame, batch_sizes: dict[str, int | None],
     return staged.withColumn("batch", batch.cast("bigint")).drop("_buckets", "_bucket", "_size")
 
 
+def requests_in_place(actions: DataFrame, batch_sizes: dict[str, int], rows_per_task: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add `batch` as `bulk_batches` does, cutting requests from the rows as they lie, so that no document is moved.
+
+    Each index is read by as many tasks as hold about `rows_per_task` of its documents, and a request never
+    takes documents of two tasks. Which documents share a request depends on how they are stored.
+    """
+    counts = {r["_index"]: r["n"] for r in actions.groupBy("_index").agg(F.count(F.lit(1)).alias("n")).collect()}
+    parts = [actions.limit(0).withColumn("batch", F.lit(0).cast("bigint"))]
+    for index, n in counts.items():
+        tasks = math.ceil(n / rows_per_task)
+        place = F.monotonically_increasing_id()  # the task in the upper bits, the row in the lower 33
+        rows = actions.where(F.col("_index") == index).coalesce(tasks).withColumn("_place", place)
+        task, row = F.shiftright("_place", 33), F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+        parts.append(rows.withColumn("batch", task + tasks * F.floor(row / batch_sizes[index])).drop("_place"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def assert_unique(df: DataFrame, key: str = "id") -> DataFrame:
     """Fail the job if any key occurs twice; otherwise pass the rows through.
 
@@ -84,7 +102,7 @@ def bulk_export(actions: DataFrame, folder: str, placed: bool = False) -> None:
     and then the document. A row without a document is one line, {"delete": {"_index", "_id"}}.
     Rows are hash-partitioned on (index, batch), so each
     request lands in exactly one task and one file under index=/request=. With `placed`
-    they lie so already, as `bulk_batches` leaves them if every index has a size.
+    they lie so already, as `requests_in_place` leaves them.
     """
     lines = F.concat_ws("\n", action_line(), "_source")
     requests = actions.select(F.col("_index").alias("index"), F.col("batch").alias("request"), lines.alias("value"))

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import functions as F
 
 from nestsync import jobs
-from nestsync.operators.sinks import bulk_batches, bulk_export, read_bulk_export, send_bulk
+from nestsync.operators.sinks import bulk_batches, bulk_export, read_bulk_export, requests_in_place, send_bulk
 from nestsync.plans import upkeep
 from nestsync.plans.parts import positions
 from nestsync.plans.service import follow
@@ -119,3 +119,13 @@ def test_delivery_writes_each_request_once_and_nothing_else(spark):
     jobs.bulk_files(spark, folder)(spark.range(250).selectExpr("'movies' AS index", "concat('f', id) AS id", "to_json(struct(concat('f', id) AS id)) AS doc"))
     assert len(glob.glob(f"{folder}/*/index=movies/request=*/*.txt")) == 3
     assert others() == before
+
+
+def test_requests_are_cut_without_moving_documents(spark):
+    rows = spark.range(0, 1050, 1, 8).selectExpr("if(id < 1000, 'movies', 'genres') AS _index", "concat('f', id) AS _id", "'{}' AS _source")
+    requests = requests_in_place(rows, {"movies": 100, "genres": 20}, rows_per_task=400)
+    assert "Exchange" not in requests._jdf.queryExecution().executedPlan().toString()
+    sizes = {(r["_index"], r["batch"]): r["count"] for r in requests.groupBy("_index", "batch").count().collect()}
+    assert sum(sizes.values()) == 1050 and requests.select("_id").distinct().count() == 1050
+    assert max(n for (index, _), n in sizes.items() if index == "movies") <= 100 and max(n for (index, _), n in sizes.items() if index == "genres") <= 20
+    assert len(sizes) <= 10 + 3 + 3
