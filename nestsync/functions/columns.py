@@ -72,3 +72,24 @@ def coerce(value: Column | str, dtype: T.DataType) -> tuple[Column, Column]:
     source = _col(value)
     cast = source.try_cast(dtype)
     return cast, source.isNotNull() & cast.isNull()
+
+
+_LONGER = " " * 17  # before an id that is no UUID, so that it never takes 16 bytes
+
+
+def _uuid(data: Column) -> Column:
+    """16 bytes as the text of a UUID."""
+    digits = F.lower(F.hex(data))
+    return F.concat_ws("-", *(F.substring(digits, start, length) for start, length in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))))
+
+
+def short_id(name: str) -> Column:
+    """An id as bytes, a UUID in 16 instead of 36, so that joins and groups by id move less. `long_id` gives it back."""
+    text = F.col(name)
+    data = F.unhex(F.when(F.length(text) == 36, F.replace(text, F.lit("-"), F.lit(""))))
+    return F.when((F.length(data) == 16) & (_uuid(data) == text), data).otherwise(F.concat(F.lit(_LONGER), text).cast("binary")).alias(name)
+
+
+def long_id(data: Column) -> Column:
+    """The id that `short_id` has made bytes of."""
+    return F.when(F.length(data) == 16, _uuid(data)).otherwise(F.substring(data.cast("string"), len(_LONGER) + 1, 2**31 - 1))

@@ -100,21 +100,17 @@ def collect_records(fields: dict[str, Column | str], where: Column | None = None
     return F.array_sort(F.collect_set(record))
 
 
-GROUP_PIECES = 64  # tasks over which one group's records are spread at most
-
-
 def collect_records_split(rows: DataFrame, group_key: str, fields: dict[str, Column | str], name: str,
                           where: Column | None = None) -> DataFrame:
     """(group_key, name): sorted distinct records per group, with the heavy work split.
 
     One group may hold a large share of all rows (a genre listing a fifth of
-    all films). Records are first de-duplicated per group and hash of the record,
-    which spreads a hot group over many tasks however alike its ids are; the last
-    step sorts what is left of each group.
+    all films). Repeated records are dropped first, which spreads a hot group over many
+    tasks, and without moving rows that a join on one of the fields has brought together;
+    the last step sorts what is left of each group.
     """
-    record = F.struct(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in fields.items()])
     if where is not None:
         rows = rows.where(where)
-    pieces = (rows.select(group_key, F.pmod(F.xxhash64(record), F.lit(GROUP_PIECES)).alias("_piece"), record.alias("_record"))
-              .groupBy(group_key, "_piece").agg(F.collect_set("_record").alias("_records")))
-    return pieces.groupBy(group_key).agg(F.array_sort(F.flatten(F.collect_list("_records"))).alias(name))
+    distinct = rows.select(group_key, *[(F.col(v) if isinstance(v, str) else v).alias(f"_{k}") for k, v in fields.items()]).distinct()
+    record = F.struct(*[F.col(f"_{k}").alias(k) for k in fields])
+    return distinct.groupBy(group_key).agg(F.array_sort(F.collect_list(record)).alias(name))

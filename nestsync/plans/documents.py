@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nestsync.functions.columns import or_empty, to_document_json
+from nestsync.functions.columns import long_id, or_empty, short_id, to_document_json
 from nestsync.operators.changes import restrict
 from nestsync.operators.nest import (
     collect_distinct, collect_records, collect_records_split, has_null, lookup_join)
@@ -69,6 +69,19 @@ def lookup(cat: Catalog, facts: DataFrame, source: str, key: str, how: str = "le
     return lookup_join(facts, keyed, key, how, keyed_rows=cat.rows(source))
 
 
+def _with_short_ids(cat: Catalog, ids: DataFrame | None) -> tuple[Catalog, DataFrame | None]:
+    """The catalogue and a set of ids with every id as `short_id` gives it."""
+    def shorten(table: DataFrame) -> DataFrame:
+        return table.select(*(short_id(c) if c == "id" or c.endswith("_id") else c for c in table.columns))
+    tables = (cat.film_work, cat.person, cat.genre, cat.person_film_work, cat.genre_film_work)
+    return Catalog(*map(shorten, tables), cat._row_bounds), None if ids is None else ids.select(short_id("id"))
+
+
+def _long_records(records: str, label: str) -> Column:
+    """Records of (id, label) with their ids as text again, in the order of that text."""
+    return F.array_sort(F.transform(records, lambda r: F.struct(long_id(r["id"]).alias("id"), r[label].alias(label))))
+
+
 def _is(role: str) -> Column:
     return F.col("role") == F.lit(role)
 
@@ -130,19 +143,20 @@ def movie_candidates(cat: Catalog, film_ids: DataFrame | None = None, legacy: bo
     director is NULL when any director credit is dangling or unnamed, as the
     documents were built when records were packed as comma-separated text.
     """
+    cat, film_ids = _with_short_ids(cat, film_ids)
     films = cat.film_work if film_ids is None else restrict(cat.film_work, film_ids)
     people = credit_aggregates(cat, film_ids).withColumnRenamed("film_work_id", "id")
     genres = (genre_aggregates(cat, film_ids).withColumnRenamed("film_work_id", "id")
               .withColumn("_has_genre", F.lit(True)))
     joined = films.join(people, "id", "left").join(genres, "id", "left")
-    actors = or_empty("actors", PERSON_RECORD)
-    writers = or_empty("writers", PERSON_RECORD)
+    actors = or_empty(_long_records("actors", "name"), PERSON_RECORD)
+    writers = or_empty(_long_records("writers", "name"), PERSON_RECORD)
     director = F.col("director")
     if legacy:
         actors, writers = _truncate_labels(actors), _truncate_labels(writers)
         director = F.when(F.coalesce(F.col("_bad_director"), F.lit(False)), F.lit(None)).otherwise(director)
     docs = joined.select(
-        "id", F.col("rating").alias("imdb_rating"), or_empty("genre", STRINGS).alias("genre"),
+        long_id(F.col("id")).alias("id"), F.col("rating").alias("imdb_rating"), or_empty("genre", STRINGS).alias("genre"),
         "title", "description", director.alias("director"),
         or_empty("actors_names", STRINGS).alias("actors_names"),
         or_empty("writers_names", STRINGS).alias("writers_names"),
@@ -187,11 +201,13 @@ def person_aggregates(cat: Catalog, person_ids: DataFrame | None = None, with_fi
 
 def person_candidates(cat: Catalog, person_ids: DataFrame | None = None, with_films: bool = True) -> DataFrame:
     """Every person (or the given ones) as a person document plus its `errors`; without films the list is empty."""
+    cat, person_ids = _with_short_ids(cat, person_ids)
     people = cat.person if person_ids is None else restrict(cat.person, person_ids)
     agg = person_aggregates(cat, person_ids, with_films).withColumnRenamed("person_id", "id").withColumn("_credited", F.lit(True))
+    films = _long_records("films", "title") if with_films else "films"
     docs = people.join(agg, "id", "left").select(
-        "id", "full_name", or_empty("roles", STRINGS).alias("roles"),
-        or_empty("films", FILM_RECORD).alias("films"), "_credited", "_null_role")
+        long_id(F.col("id")).alias("id"), "full_name", or_empty("roles", STRINGS).alias("roles"),
+        or_empty(films, FILM_RECORD).alias("films"), "_credited", "_null_role")
     return check(docs, [
         (NULL_FULL_NAME, F.col("full_name").isNull()),
         (INVALID_ROLES, F.col("_credited").isNull() | F.col("_null_role")),
@@ -209,13 +225,15 @@ def genre_aggregates_films(cat: Catalog, genre_ids: DataFrame | None = None) ->
 
 def genre_candidates(cat: Catalog, genre_ids: DataFrame | None = None, with_films: bool = True) -> DataFrame:
     """Every genre (or the given ones) as a genre document plus its `errors`; without films the list is empty."""
+    cat, genre_ids = _with_short_ids(cat, genre_ids)
     genres = cat.genre if genre_ids is None else restrict(cat.genre, genre_ids)
     if with_films:
         genres = genres.join(genre_aggregates_films(cat, genre_ids).withColumnRenamed("genre_id", "id"), "id", "left")
     else:
         genres = genres.withColumn("films", F.lit(None).cast(T.ArrayType(FILM_RECORD)))
+    films = _long_records("films", "title") if with_films else "films"
     docs = genres.select(
-        "id", "name", "description", or_empty("films", FILM_RECORD).alias("films"))
+        long_id(F.col("id")).alias("id"), "name", "description", or_empty(films, FILM_RECORD).alias("films"))
     return check(docs, [(NULL_NAME, F.col("name").isNull())])
 
 

@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from nestsync.functions.columns import format_cursor, pack_pair, parse_cursor, unpack_pairs
+from nestsync.functions.columns import format_cursor, long_id, pack_pair, parse_cursor, short_id, unpack_pairs
 from nestsync.operators.changes import rank_changes
 from nestsync.operators.cursors import advance_cursors
 from nestsync.operators.nest import lookup_join
@@ -262,3 +262,13 @@ def test_unpack_pair_array_round_trip(spark):
     assert [(r["id"], r["name"]) for r in rows[0]["whole"]] == [("p1", "Ann Lee"), ("p2", "Bob Ray, Jr."), ("p3", "")]
     assert [r["name"] for r in rows[0]["cut"]] == ["Ann Lee", "Bob Ray", ""]
     assert rows[1]["whole"] == [] and rows[1]["cut"] == []
+
+
+def test_short_ids_take_little_room_and_give_every_id_back(spark):
+    uuid = "66c5de44-dfa8-4d58-9fbc-ce70bf083d79"
+    ids = [uuid, uuid.upper(), uuid.replace("-", ""), uuid[:-1] + "x", "-" * 36, "", " ", " " * 16, "sixteen letters!", "Юрий", "f1", None]
+    rows = spark.createDataFrame([(i, i) for i in ids], "text string, id string").select("text", short_id("id"))
+    back = {r["text"]: (r["n"], r["id"]) for r in rows.select("text", F.length("id").alias("n"), long_id(F.col("id")).alias("id")).collect()}
+    assert {text: found for text, (_, found) in back.items()} == {i: i for i in ids}
+    assert [text for text, (n, _) in back.items() if n == 16] == [uuid]
+    assert rows.select("id").distinct().count() == len(ids)

@@ -3,7 +3,7 @@
 import pytest
 
 from nestsync import jobs
-from nestsync.plans.documents import credit_aggregates
+from nestsync.plans.documents import credit_aggregates, documents
 from tests.catalogue import catalogue
 from tests.conftest import data_dir
 
@@ -41,3 +41,19 @@ def test_movie_branches_are_aggregated_before_joining_the_film(spark):
 def test_names_of_a_film_are_shuffled_once(spark):
     plan = credit_aggregates(catalogue(spark)).select("actors", "actors_names")._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("partial_collect_set") == 1
+
+
+def test_records_are_ordered_by_the_text_of_their_ids(spark):
+    people = ["66c5de44-dfa8-4d58-9fbc-ce70bf083d79", "06c5de44-dfa8-4d58-9fbc-ce70bf083d79", "1", "7", "Z", "-"]
+    made_up = catalogue(spark, people=[(p, "Ann Lee", None) for p in people], credits=[("f1", p, "actor") for p in people * 2])
+    film = documents(made_up, "movies").where("id = 'f1'").first()
+    assert [a["id"] for a in film["actors"]] == sorted(people)
+
+
+def test_films_of_a_genre_are_shuffled_once_after_their_join(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        plan = physical(documents(catalogue(spark), "genres"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 4  # links, films, film lists, genres
