@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -27,6 +28,7 @@ from nestsync.session import materialise
 
 CACHE_BYTES = 64 << 20  # of words and their ids that a task remembers
 AT_ONCE = 100  # words encoded in one call
+CLOSING = ".,;:!?#*$%&|<>)"  # characters that may end a word and have ids of their own
 
 
 class OpenSequences:
@@ -96,7 +98,8 @@ class WordIds:
 
     Where a vocabulary drops white space, ignores case and takes punctuation apart from
     letters, a text's ids are those of its words and their closing punctuation in turn.
-    With other vocabularies whole texts are encoded.
+    With other vocabularies whole texts are encoded. Words of ASCII letters alone go straight to
+    the vocabulary's model where it gives the same ids, since there is nothing to normalise or to take apart.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -107,12 +110,23 @@ class WordIds:
         self.known: dict[bytes, bytes] = {}
         self.bytes = 0
         self.by_word = bool(self.special) and self._whole("Some Wordings, one.") == b"".join(map(self._whole, ["some", "wordings", ",", "one", "."]))
+        self.closing = "".join(c for c in CLOSING if self._whole(f"one{c}") == self._whole("one") + self._whole(c)).encode()
+        self.model = self.tokenizer.model
+        self.by_letters = self.by_word and all(self._letters(word) == self._whole(word.decode()) for word in (b"some", b"wordings", b"qzxwvkjy"))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
+    def _letters(self, word: bytes) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(word.decode())]).tobytes()
+
     def _learn(self, words: list[bytes]) -> None:
         """Encode words together: a special token between them keeps them apart, which is faster than a call for each."""
+        if self.by_letters:
+            plain = {word: self._letters(word) for word in words if word.isalpha()}
+            self.known.update(plain)
+            self.bytes += sum(map(len, plain.values())) + sum(map(len, plain)) + 150 * len(plain)
+            words = [word for word in words if word not in plain]
         mark = self.tokenizer.token_to_id(self.special[0])
         for k in range(0, len(words), AT_ONCE):
             part = words[k:k + AT_ONCE]
@@ -132,8 +146,8 @@ class WordIds:
             self.bytes, new = 0, set(words)
         closed = {}
         for word in new:
-            bare = word.rstrip(b".,;:!?")
-            if bare != word and bare[-1:].isalnum():
+            bare = word.rstrip(self.closing)
+            if bare != word and (bare[-1:].isalnum() or bare.decode()[-1:].isalpha()):
                 closed[word] = bare, word[len(bare):]
         self._learn(list(new.difference(closed).union(*closed.values()).difference(self.known)))
         for word, (bare, closing) in closed.items():

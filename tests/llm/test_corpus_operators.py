@@ -114,6 +114,16 @@ def test_packing_covers_every_id_in_order(docs, tokenizer):
         assert g.offset.tolist() == [0, *np.cumsum(g.length)[:-1]] and g.length.sum() <= 64
 
 
+def test_plain_words_skip_normalising(tokenizer):
+    with open(tokenizer, encoding="utf-8") as file:
+        word_ids = packing.WordIds(file.read())
+    text = "Some café*** wordings, 5% (of) ciónjaos&&& it's a_b... don't|> «so»!? x<> Ünd) e\u0301#"
+    assert word_ids(text) == word_ids._whole(text)
+    expected = word_ids._whole("Plain Unseen wordings")
+    word_ids._whole = None  # a call would fail
+    assert word_ids("Plain Unseen wordings") == expected
+
+
 def test_plan_needs_as_many_sequences_as_best_fit_one_by_one():
     lengths = random.Random(3).choices(range(1, 101), k=3000)
     rooms = []
