@@ -1,6 +1,7 @@
 """Batch runs and streams that share one store, and runs that fail or are repeated."""
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -118,3 +119,13 @@ def test_past_runs(spark):
     rejects = spark.createDataFrame([(1, "movies", "a", "null_title")] * 2 + [(1, "movies", "b", "null_title")], SYNC_REJECTS)
     rows = {r["run"]: (r["documents"], r["share"], r["previous_share"]) for r in history.reject_history(runs, rejects).collect()}
     assert rows == {1: (2, 0.2, None), 3: (0, 0.0, 0.2)}
+
+
+def test_streams_log_their_runs_at_the_same_time(spark):
+    root = tempfile.mkdtemp(prefix="streams-")
+    spark.createDataFrame([("old", 0, 3)], "stream string, batch long, run long").write.parquet(f"{root}/stream_runs")  # a log in one folder
+    number = lambda k: IndexStore(spark, root).run_of_batch(f"stream-{k}", 0)
+    with ThreadPoolExecutor(8) as pool:
+        runs = list(pool.map(number, range(16)))
+    assert sorted(runs) == list(range(4, 20))
+    assert [number(k) for k in range(3)] == runs[:3] and IndexStore(spark, root).run_of_batch("old", 0) == 3
